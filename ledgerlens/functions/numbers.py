@@ -49,11 +49,6 @@ def sample_deviation(count: Column, total: Column, squares: Column) -> Column:
     return F.when(n > 1, F.sqrt((n * squares - total * total) / (n * (n - 1))))
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN and both infinities, null for null."""
-    return F.abs(value) < float("inf")
-
-
 def as_fraction(value: float) -> Fraction:
     """The fraction that a setting such as 0.2 stands for, free of binary rounding."""
     return Fraction(value).limit_denominator(10**6)
@@ -62,7 +57,7 @@ def as_fraction(value: float) -> Fraction:
 def ratio_sort_key(numerator: Column, denominator: Column) -> Column:
     """A struct that sorts and ties exactly like ``numerator / denominator``, for a positive whole divisor.
 
-    Doubles round distinct ratios of large numbers to one value, and equal ratios of decimals to two.
+    As doubles, distinct ratios of large numbers can come out equal, and equal ratios of decimals distinct.
     This is the long division carried to 36 places, which separates any divisors below 10**16.
     """
     rest = numerator % denominator

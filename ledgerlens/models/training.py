@@ -57,8 +57,7 @@ def laid_out_for_fitting(examples: DataFrame, features: Sequence[str]) -> DataFr
 
 
 def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    labelled = examples.withColumn(label, F.col(label).cast("double")).withMetadata(label, _TWO_CLASSES)
-    classifier = estimator.setLabelCol(label).fit(laid_out_for_fitting(labelled, features))
+    classifier = estimator.setLabelCol(label).fit(laid_out_for_fitting(examples, features))
     return PipelineModel([assembler(features), classifier])
 
 
@@ -117,7 +116,7 @@ def train_random_forest(
     )
     # The hash of the whole row spreads customers with equal features over the tasks.
     examples = train.select(F.xxhash64(*train.columns).alias("_row"), *features, label)
-    return _fit(estimator, examples, features, label)
+    return _fit(estimator, examples.withMetadata(label, _TWO_CLASSES), features, label)
 
 
 def features_of(model: PipelineModel) -> list[str]:

@@ -1,8 +1,8 @@
 """Broad product categories, taken from the first dictionary keyword in a description."""
 
-from itertools import chain
+import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import matches, tokens
@@ -60,15 +60,16 @@ class CategoryDictionary:
         return matched.withColumn("broad_category", F.coalesce(category, F.lit(OTHERS)))
 
     def _match_inline(self, rows: DataFrame) -> DataFrame:
-        keywords = F.filter(tokens("description"), lambda token: token.isin(list(self._inline)))
-        return rows.withColumn("matched_keyword", F.get(keywords, 0)).withColumn(
-            "broad_category", F.try_element_at(self._as_map(), "matched_keyword")
+        # Keywords consist of letters only, so they need no escaping; NULL keeps an empty list valid.
+        listed = ", ".join(f"'{keyword}'" for keyword in self._inline) or "NULL"
+        category_of = F.from_json(F.lit(json.dumps(self._inline)), "map<string,string>")
+        return (
+            rows.withColumn("_tokens", tokens("description"))
+            .withColumn("matched_keyword", F.expr(f"get(filter(_tokens, token -> token IN ({listed})), 0)"))
+            .withColumn("broad_category", F.try_element_at(category_of, "matched_keyword"))
+            .drop("_tokens")
         )
 
-    def _as_map(self) -> Column:
-        pairs = [F.lit(text) for text in chain.from_iterable(self._inline.items())]
-        return F.create_map(*pairs).cast("map<string,string>")
-
     def _match_by_join(self, rows: DataFrame) -> DataFrame:
         latest = self._entries.groupBy("keyword").agg(F.max_by("category", "entry_no").alias("category"))
         first_matches = (

@@ -7,7 +7,7 @@ that the guest account and wholesale buyers are no hot keys.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import days, whole_days
+from ledgerlens.functions.dates import days, period_start, whole_days
 from ledgerlens.functions.flags import unflagged
 from ledgerlens.functions.numbers import (
     as_fraction,
@@ -20,7 +20,7 @@ from ledgerlens.functions.numbers import (
 )
 from ledgerlens.operators.cleaning import registered_only, valid_transactions
 from ledgerlens.operators.ranking import top_list, value_ranks
-from ledgerlens.operators.sales import order_totals
+from ledgerlens.operators.sales import order_totals, sales_totals
 from ledgerlens.runtime import materialize
 
 CHURN_DAYS = 180
@@ -125,7 +125,7 @@ def top_rfm_customers(ledger: DataFrame, k: int = 10) -> DataFrame:
     return top_list(rfm(ledger, with_guests=True).drop("churn"), [F.desc("monetary_value"), "customer_id"], k)
 
 
-def top_customers_by_orders(ledger: DataFrame, k: int = 1) -> DataFrame:
+def top_customers_by_orders(ledger: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` registered customers who placed the most orders."""
     customers = order_totals(registered_only(ledger), ["customer_id"])
     return top_list(customers, [F.desc("order_count"), "customer_id"], k)
@@ -156,6 +156,11 @@ def customer_lifetime_value(ledger: DataFrame, min_lifespan_days: int = MIN_LIFE
     )
 
 
+def top_clv_customers(lifetime_values: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` highest lifetime values, all guests counting as one customer."""
+    return top_list(lifetime_values, [F.desc("clv"), "customer_id"], k)
+
+
 def top_clv_bracket(lifetime_values: DataFrame, fraction: float = 0.1) -> DataFrame:
     """The registered customers ranked within the top ``fraction`` by lifetime value, with all ties."""
     customers = materialize(
@@ -217,3 +222,20 @@ def rfm_segment_revenue(customers: DataFrame) -> DataFrame:
         )
         .withColumn("revenue_share", ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy())))
     )
+
+
+def cohort_retention(ledger: DataFrame) -> DataFrame:
+    """Of the registered customers who first bought in a month, the share that buys in each month after.
+
+    Sales are reduced to one row per customer and month first, which bounds both windows by the calendar.
+    """
+    month = period_start("invoice_date", "month").alias("month")
+    months = sales_totals(registered_only(ledger), ["customer_id", month]).withColumn(
+        "cohort_month", F.min("month").over(Window.partitionBy("customer_id"))
+    )
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (
+        months.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("active_customers"), sum_money("revenue").alias("revenue"))
+        .withColumn("retention_rate", ratio(F.col("active_customers"), cohort_size))
+    )

@@ -79,6 +79,14 @@ def class_metrics(scored: DataFrame, threshold: float = 0.5, by: Sequence[str] =
     return counts.select(*by, F.inline(lines), ratio(tn + tp, total).alias("accuracy"))
 
 
+def calibration(scored: DataFrame, bands: int = 10, by: Sequence[str] = ()) -> DataFrame:
+    """Per equally wide ``score_band``, numbered from 1, the mean score beside the share that really churned."""
+    band = F.least(F.floor(F.col(SCORE) * bands) + 1, F.lit(bands)).cast("int")
+    return scored.groupBy(*by, band.alias("score_band")).agg(
+        F.count("*").alias("row_count"), F.avg(SCORE).alias("mean_score"), F.avg(LABEL).alias("churn_rate")
+    )
+
+
 def threshold_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """What happens at each distinct score, taken as the ``threshold``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import whole_days
-from ledgerlens.functions.numbers import EPSILON, is_finite, money, ratio, relative_change, sample_deviation
+from ledgerlens.functions.numbers import EPSILON, money, ratio, relative_change, sample_deviation
 from ledgerlens.operators.categories import CategoryDictionary
 from ledgerlens.operators.cleaning import registered_only
 from ledgerlens.operators.customers import latest_time
@@ -23,7 +23,6 @@ from ledgerlens.operators.visits import (
     LINE_KEY,
     VISIT_KEY,
     category_columns,
-    days_since_previous_visit,
     line_measures,
     spread_over_lines,
     visit_totals,
@@ -51,11 +50,11 @@ def select_features(features: Sequence[str] = FEATURES, drop: Iterable[str] = ()
 
 LEAN_FEATURES = select_features(drop=NOISY_FEATURES)
 
+# A visit's invoices, less one that merely goes on from the visit before.
+_ORDERS_STARTED = "invoice_count - if(first_invoice = previous_last_invoice, 1, 0)"
+_GAP_DAYS = "coalesce(bigint(extract(DAY FROM invoice_date - previous_invoice_date)), 0)"
 
-def _orders_started() -> Column:
-    """The visit's invoices, less one that merely goes on from the visit before."""
-    goes_on = F.col("first_invoice") == previous("last_invoice")
-    return F.col("invoice_count") - F.when(goes_on, 1).otherwise(0)
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
 
 def _order_features() -> dict[str, Column]:
@@ -82,10 +81,10 @@ def _frame_figures() -> dict[str, Column]:
 def _category_features(categories: Sequence[str]) -> dict[str, Column]:
     if not categories:
         return {}
-    per_category, units = [F.col(f"recent_{name}") for name in categories], F.col("recent_units")
+    units = [f"recent_{name}" for name in categories]
     return {
-        "category_diversity_90d": sum((bought > 0).cast("double") for bought in per_category),
-        "top_category_share_90d": F.when(units > 0, F.greatest(*per_category, F.lit(0)) / units).otherwise(0.0),
+        "category_diversity_90d": F.expr(" + ".join(f"double({bought} > 0)" for bought in units)),
+        "top_category_share_90d": F.expr(f"if(recent_units > 0, greatest(0, {', '.join(units)}) / recent_units, 0)"),
     }
 
 
@@ -108,12 +107,15 @@ def rolling_features(
     """
     categories = category_columns(measures)
     summed = ["line_count", "return_lines", "units", "spend", "returned_units", *categories]
-    trailing = {f"recent_{name}": F.col(name) for name in summed} | {"recent_orders": _orders_started()}
-
-    gap = F.zeroifnull(days_since_previous_visit())
-    gaps_before_visit = previous(TIME).isNotNull().cast("long")
-    gaps_in_visit = F.col("line_count") - 1 if grain == "line" else 0
-    intervals = {"gap_count": gaps_before_visit + gaps_in_visit, "gap_days": gap, "gap_squares": gap * gap}
+    trailing = {f"recent_{name}": name for name in summed} | {"recent_orders": _ORDERS_STARTED}
+
+    # Every line or visit follows a gap, except for the customer's very first.
+    steps = {"line": "line_count", "visit": "1"}[grain]
+    intervals = {
+        "gap_count": f"{steps} - if(previous_invoice_date IS NULL, 1, 0)",
+        "gap_days": _GAP_DAYS,
+        "gap_squares": f"{_GAP_DAYS} * {_GAP_DAYS}",
+    }
 
     sums = with_history_sums(
         visit_totals(measures),
@@ -155,6 +157,11 @@ def labelled_visit_features(
     return with_labels(visits, label_days).select(*VISIT_KEY, "line_count", "orders_90d", *FEATURES, "churn_label")
 
 
+def _is_finite(feature: str) -> str:
+    """SQL that is false for both infinities and for NaN, which Spark sorts above them."""
+    return f"(abs({feature}) < double('infinity'))"
+
+
 def feature_profile(visits: DataFrame) -> DataFrame:
     """Per feature of `labelled_visit_features`: the lines on which it is missing or infinite, and its range.
 
@@ -166,17 +173,13 @@ def feature_profile(visits: DataFrame) -> DataFrame:
         .withColumns(_trends_on_line(first) | {"lines": F.when(first, 1).otherwise(F.col("line_count") - 1)})
         .where(F.col("lines") > 0)
     )
-
-    def lines_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("lines"))))
-
     figures = {
         name: {
-            "total_rows": lines_where(F.lit(True)),
-            "missing_rows": lines_where(F.isnull(name)),
-            "infinite_rows": lines_where(~is_finite(F.col(name))),
-            "min_value": F.min(name),
-            "max_value": F.max(name),
+            "total_rows": "coalesce(sum(lines), 0)",
+            "missing_rows": f"coalesce(sum(lines) FILTER (WHERE {name} IS NULL), 0)",
+            "infinite_rows": f"coalesce(sum(lines) FILTER (WHERE NOT {_is_finite(name)}), 0)",
+            "min_value": f"min({name})",
+            "max_value": f"max({name})",
         }
         for name in FEATURES
     }
@@ -185,14 +188,25 @@ def feature_profile(visits: DataFrame) -> DataFrame:
 
 def sanitize_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Turn null, NaN and infinite features into 0."""
-    return rows.withColumns({name: F.when(is_finite(F.col(name)), F.col(name)).otherwise(0.0) for name in features})
+    return rows.withColumns({name: F.expr(f"if({_is_finite(name)}, {name}, 0)") for name in features})
+
+
+def narrow_numerics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shrink the doubles among ``columns`` to single precision, and integers to the smallest type that fits."""
+    types = {name: data_type for name, data_type in rows.dtypes if name in columns}
+    narrowed = {name: "float" for name in columns if types[name] == "double"}
+    if integers := [name for name in columns if types[name] in _INTEGER_BITS]:
+        # The complement of a negative number needs exactly as many bits as the number itself.
+        extents = rows.selectExpr(*(f"coalesce(max(greatest({name}, ~{name})), 0)" for name in integers)).first()
+        for name, extent in zip(integers, extents, strict=True):
+            narrowed[name] = next(kind for kind, bits in _INTEGER_BITS.items() if extent.bit_length() < bits)
+    return rows.withColumns({name: F.col(name).cast(data_type) for name, data_type in narrowed.items()})
 
 
 def churn_feature_table(visits: DataFrame) -> DataFrame:
-    """From `labelled_visit_features`, the training table: one row per line, filled, in the narrowest types."""
-    return sanitize_features(per_line(visits)).select(
-        *LINE_KEY, *(F.col(name).cast("float") for name in FEATURES), F.col("churn_label").cast("tinyint")
-    )
+    """From stored `labelled_visit_features`, the training table: one filled row per line, in narrow types."""
+    lines = per_line(narrow_numerics(visits, ["churn_label"]))
+    return narrow_numerics(sanitize_features(lines), FEATURES).select(*LINE_KEY, *FEATURES, "churn_label")
 
 
 def point_in_time_features(

@@ -14,17 +14,18 @@ day's number in `DAY`.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import days
-
 CUSTOMER = "customer_id"
 TIME = "invoice_date"
 DAY = "visit_day"
-NEXT_TIME = "next_invoice_date"
+NEXT_TIME = f"next_{TIME}"
 
-_OPENS, _CLOSES, _EXPIRY = "_opens_day", "_closes_day", "_is_expiry"
+_WITHIN_DAY = f"PARTITION BY {CUSTOMER}, {DAY} ORDER BY {TIME}"
+# All edges of a customer form one partition, while every inner visit is left in one of its own.
+_ACROSS_DAYS = f"PARTITION BY {CUSTOMER}, _inner_time ORDER BY {DAY}"
+_HELPERS = ("_opens_day", "_closes_day", "_inner_time")
 
 
 def previous(name: str) -> Column:
@@ -32,50 +33,56 @@ def previous(name: str) -> Column:
     return F.col(f"previous_{name}")
 
 
-def _within_day() -> WindowSpec:
-    return Window.partitionBy(CUSTOMER, DAY).orderBy(TIME)
-
-
-def _is_inner() -> Column:
-    return ~(F.col(_OPENS) | F.col(_CLOSES))
-
-
-def _across_edges() -> WindowSpec:
-    """All edges of a customer form one partition, while every inner visit is left in one of its own."""
-    return Window.partitionBy(CUSTOMER, "_inner_time")
+def _with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
 def _link_within_days(visits: DataFrame, carry: Sequence[str]) -> DataFrame:
-    day = _within_day()
-    links = {f"previous_{name}": F.lag(name).over(day) for name in (TIME, *carry)}
-    return (
-        visits.withColumns(links | {NEXT_TIME: F.lead(TIME).over(day)})
-        .withColumns({_OPENS: previous(TIME).isNull(), _CLOSES: F.isnull(NEXT_TIME)})
-        .withColumn("_inner_time", F.when(_is_inner(), F.col(TIME)))
+    links = {f"previous_{name}": f"lag({name}) OVER ({_WITHIN_DAY})" for name in (TIME, *carry)}
+    linked = _with_sql(visits, links | {NEXT_TIME: f"lead({TIME}) OVER ({_WITHIN_DAY})"})
+    opens, closes = f"previous_{TIME} IS NULL", f"{NEXT_TIME} IS NULL"
+    return _with_sql(
+        linked, {"_opens_day": opens, "_closes_day": closes, "_inner_time": f"if({opens} OR {closes}, NULL, {TIME})"}
     )
 
 
 def _link_across_days(visits: DataFrame, carry: Sequence[str]) -> DataFrame:
-    edges = _across_edges().orderBy(DAY, TIME)
+    edges = f"({_ACROSS_DAYS}, {TIME})"
     links = {
-        f"previous_{name}": F.when(F.col(_OPENS), F.lag(name).over(edges)).otherwise(previous(name))
-        for name in (TIME, *carry)
+        f"previous_{name}": f"if(_opens_day, lag({name}) OVER {edges}, previous_{name})" for name in (TIME, *carry)
     }
-    return visits.withColumns(links | {NEXT_TIME: F.coalesce(NEXT_TIME, F.lead(TIME).over(edges))})
+    return _with_sql(visits, links | {NEXT_TIME: f"if(_closes_day, lead({TIME}) OVER {edges}, {NEXT_TIME})"})
 
 
 def with_neighbours(visits: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Add the time of the customer's next visit, and the time and ``carry`` columns of the previous one."""
-    return _link_across_days(_link_within_days(visits, carry), carry).drop(_OPENS, _CLOSES, "_inner_time")
+    return _link_across_days(_link_within_days(visits, carry), carry).drop(*_HELPERS)
+
+
+def _with_expiries(visits: DataFrame, days: int) -> DataFrame:
+    """Repeat visits, marked in ``_is_expiry``, at the moment ``days`` later when they leave a trailing frame.
+
+    Edges can see that the customer does not come on that later day, and then spare the row.
+    """
+    visits_then = f"count(*) OVER ({_ACROSS_DAYS} RANGE BETWEEN {days} FOLLOWING AND {days} FOLLOWING)"
+    copies = f"if(_inner_time IS NOT NULL OR {visits_then} > 0, array(false, true), array(false))"
+    repeated = _with_sql(visits, {"_is_expiry": copies}).withColumn("_is_expiry", F.explode("_is_expiry"))
+    return _with_sql(
+        repeated,
+        {
+            DAY: f"if(_is_expiry, {DAY} + {days}, {DAY})",
+            TIME: f"if(_is_expiry, {TIME} + INTERVAL {days} DAYS, {TIME})",
+        },
+    )
 
 
 def with_history_sums(
     visits: DataFrame,
     *,
     carry: Sequence[str] = (),
-    trailing: Mapping[str, Column] | None = None,
-    to_date: Mapping[str, Column] | None = None,
-    lifetime: Mapping[str, Column] | None = None,
+    trailing: Mapping[str, str] | None = None,
+    to_date: Mapping[str, str] | None = None,
+    lifetime: Mapping[str, str] | None = None,
     trailing_days: int = 90,
 ) -> DataFrame:
     """`with_neighbours`, plus one column per named measure with its sum over a frame of visits.
@@ -87,61 +94,39 @@ def with_history_sums(
     ``lifetime``
         All visits of the customer, later ones too.
 
-    A measure may refer to the visit's neighbours. It must be an exact number and never null; an empty
-    frame sums to 0. The work is linear in the visits, whereas a sliding frame would add up all of a
-    busy customer's last 90 days again at every visit.
+    A measure is a SQL expression, which may refer to the visit's neighbours. It must give an exact
+    number and never null; an empty frame sums to 0. The work is linear in the visits, whereas a sliding
+    frame would add up all of a busy customer's last 90 days again at every visit.
     """
     trailing, to_date, lifetime = dict(trailing or {}), dict(to_date or {}), dict(lifetime or {})
     measures = trailing | to_date | lifetime
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
 
     # Within a day: inner visits already know their neighbours, so the closing visit can take their total.
-    so_far_today, inner = _within_day().rowsBetween(start, 0), _is_inner()
-    rows = _link_within_days(visits, carry).withColumns(
-        {f"_inner_{name}": F.sum(F.when(inner, m).otherwise(0)).over(so_far_today) for name, m in measures.items()}
-    )
+    so_far_today = f"({_WITHIN_DAY} ROWS UNBOUNDED PRECEDING)"
+    inner_totals = {
+        f"_inner_{name}": f"sum(if(_inner_time IS NULL, 0, {measure})) OVER {so_far_today}"
+        for name, measure in measures.items()
+    }
+    rows = _with_sql(_link_within_days(visits, carry), inner_totals)
 
-    # Across days: the opening visit learns the balance that the frame has at the start of its day.
-    by_day, closes = _across_edges().orderBy(DAY), F.col(_CLOSES)
+    # Across days: the opening visit learns the balance that each frame has at the start of its day.
     frames = (
-        dict.fromkeys(trailing, by_day.rangeBetween(-trailing_days, -1))
-        | dict.fromkeys(to_date, by_day.rangeBetween(start, -1))
-        | dict.fromkeys(lifetime, by_day.rangeBetween(start, end))
-    )
-    balances = {
-        f"_balance_{name}": F.sum(F.col(name) + F.when(closes, F.col(f"_inner_{name}")).otherwise(0)).over(frame)
-        for name, frame in frames.items()
-    }
-    rows = _link_across_days(rows, carry).withColumns(measures).withColumns(balances)
-
-    # A visit leaves the trailing frame in the course of a later day, to which an expiry row is sent.
-    # Edges can see that the customer does not come on that day, and then spare it.
-    visits_on_expiry_day = F.count("*").over(by_day.rangeBetween(trailing_days, trailing_days))
-    expires = F.lit(bool(trailing)) & (inner | (visits_on_expiry_day > 0))
-    expiry = F.col(_EXPIRY)
-    rows = (
-        rows.withColumn(_EXPIRY, F.when(expires, F.lit([False, True])).otherwise(F.lit([False])))
-        .withColumn(_EXPIRY, F.explode(_EXPIRY))
-        .withColumns(
-            {
-                DAY: F.when(expiry, F.col(DAY) + trailing_days).otherwise(F.col(DAY)),
-                TIME: F.when(expiry, F.col(TIME) + days(trailing_days)).otherwise(F.col(TIME)),
-            }
-        )
+        dict.fromkeys(trailing, f"{trailing_days} PRECEDING AND 1 PRECEDING")
+        | dict.fromkeys(to_date, "UNBOUNDED PRECEDING AND 1 PRECEDING")
+        | dict.fromkeys(lifetime, "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
     )
+    balances = {}
+    for name, frame in frames.items():
+        whole_days = f"sum({name} + if(_closes_day, _inner_{name}, 0)) OVER ({_ACROSS_DAYS} RANGE BETWEEN {frame})"
+        balances[f"_balance_{name}"] = f"if(_opens_day, coalesce({whole_days}, 0), 0)"
+    rows = _with_sql(_with_sql(_link_across_days(rows, carry), measures), balances)
 
     # Within a day again: start from the balance, add each visit and take off each expiry.
-    so_far = Window.partitionBy(CUSTOMER, DAY).orderBy(TIME, _EXPIRY).rowsBetween(start, 0)
-    opens = F.col(_OPENS)
-
-    def running(name: str, on_visit: Column | int, on_expiry: Column | int) -> Column:
-        balance = F.when(opens, F.zeroifnull(f"_balance_{name}")).otherwise(0)
-        return F.sum(F.when(expiry, on_expiry).otherwise(balance + on_visit)).over(so_far)
-
+    in_order = f"({_WITHIN_DAY}, _is_expiry ROWS UNBOUNDED PRECEDING)"
     sums = (
-        {name: running(name, F.col(name), -F.col(name)) - F.col(name) for name in trailing}
-        | {name: running(name, F.col(name), 0) for name in to_date}
-        | {name: running(name, 0, 0) for name in lifetime}
+        {name: f"sum(if(_is_expiry, -{name}, _balance_{name} + {name})) OVER {in_order} - {name}" for name in trailing}
+        | {name: f"sum(if(_is_expiry, 0, _balance_{name} + {name})) OVER {in_order}" for name in to_date}
+        | {name: f"sum(if(_is_expiry, 0, _balance_{name})) OVER {in_order}" for name in lifetime}
     )
-    helpers = [f"_{part}_{name}" for part in ("inner", "balance") for name in measures]
-    return rows.withColumns(sums).where(~expiry).drop(_OPENS, _CLOSES, _EXPIRY, "_inner_time", *helpers)
+    summed = _with_sql(_with_expiries(rows, trailing_days), sums)
+    return summed.where("NOT _is_expiry").drop("_is_expiry", *_HELPERS, *inner_totals, *balances)

@@ -9,46 +9,44 @@ from ledgerlens.errors import DataQualityError
 from ledgerlens.functions.flags import decode_flag, flag_rules
 from ledgerlens.functions.numbers import line_value, money, ratio, sum_money
 from ledgerlens.operators.cleaning import DEFAULTS, clean, fill_defaults, standardize, valid_transactions
-from ledgerlens.operators.ranking import top_list
+from ledgerlens.operators.ranking import top_list, value_ranks
+from ledgerlens.runtime import broadcast_if_small
 from ledgerlens.schemas import FLAG_COLUMNS, LINE_COLUMNS, UNKNOWN_DESCRIPTION
 
 HIGH_PRICE = 1000
 BULK_QUANTITY = 1000
 
 
-def profile(rows: DataFrame, key: str, figures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """One row per subject in ``figures``, named in ``key``, with its aggregates. All take a single pass."""
-    subjects = [
-        F.struct(F.lit(subject).alias(key), *(value.alias(name) for name, value in values.items()))
-        for subject, values in figures.items()
-    ]
-    return rows.agg(F.array(*subjects).alias("subjects")).select(F.inline("subjects"))
+def profile(rows: DataFrame, key: str, figures: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One row per column in ``figures``, named in ``key``, with its SQL aggregates. All take a single pass."""
+
+    def row(subject: str) -> str:
+        aggregates = ", ".join(f"{sql} AS {name}" for name, sql in figures[subject].items())
+        return f"struct({subject!r} AS {key}, {aggregates})"
+
+    return rows.selectExpr(f"array({', '.join(map(row, figures))}) AS subjects").select(F.inline("subjects"))
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """Filled and missing values of every column. Empty text counts as filled."""
-    total = F.count("*")
-    return profile(
-        rows,
-        "column_name",
-        {
-            name: {"total_rows": total, "filled_rows": F.count(name), "missing_rows": total - F.count(name)}
-            for name in rows.columns
-        },
-    )
+    figures = {
+        name: {
+            "total_rows": "count(*)",
+            "filled_rows": f"count(`{name}`)",
+            "missing_rows": f"count(*) - count(`{name}`)",
+        }
+        for name in rows.columns
+    }
+    return profile(rows, "column_name", figures)
 
 
 def filling_report(raw_lines: DataFrame) -> DataFrame:
     """The nulls in every line column before and after the defaults are filled in."""
-    both = fill_defaults(raw_lines.withColumn("raw", F.struct(*LINE_COLUMNS)))
-    return profile(
-        both,
-        "column_name",
-        {
-            name: {"missing_before": F.count_if(F.isnull(f"raw.{name}")), "missing_after": F.count_if(F.isnull(name))}
-            for name in LINE_COLUMNS
-        },
-    )
+    figures = {
+        name: {"missing_before": f"count_if(raw.{name} IS NULL)", "missing_after": f"count_if({name} IS NULL)"}
+        for name in LINE_COLUMNS
+    }
+    return profile(fill_defaults(raw_lines.withColumn("raw", F.struct(*LINE_COLUMNS))), "column_name", figures)
 
 
 def duplicate_report(raw_lines: DataFrame) -> DataFrame:
@@ -127,19 +125,17 @@ def require_clean(lines: DataFrame) -> None:
 
 def flag_audit(ledger: DataFrame) -> DataFrame:
     """Per flag, the lines on which it is true, false or unreadable, and those where its rule disagrees."""
-    return profile(
-        ledger,
-        "flag_name",
-        {
-            name: {
-                "true_lines": F.count_if(name),
-                "false_lines": F.count_if(~F.col(name)),
-                "undecoded_lines": F.count_if(F.isnull(name)),
-                "contradicted_lines": F.count_if(F.col(name) != rule),
-            }
-            for name, rule in flag_rules().items()
-        },
-    )
+    figures = {
+        name: {
+            "true_lines": f"count_if({name})",
+            "false_lines": f"count_if(NOT {name})",
+            "undecoded_lines": f"count_if({name} IS NULL)",
+            "contradicted_lines": f"count_if({name} != {name}_by_rule)",
+        }
+        for name in FLAG_COLUMNS
+    }
+    by_rule = {f"{name}_by_rule": rule for name, rule in flag_rules().items()}
+    return profile(ledger.withColumns(by_rule), "flag_name", figures)
 
 
 def doubtful_flags(export: DataFrame) -> DataFrame:
@@ -266,3 +262,22 @@ def stockcode_price_spread(ledger: DataFrame) -> DataFrame:
         )
         .where(F.col("price_count") > 1)
     )
+
+
+def mistyped_price_lines(ledger: DataFrame, factor: int = 10, min_lines: int = 10) -> DataFrame:
+    """Sales priced at least ``factor`` times above or below their stock code's median, as by a slipped point.
+
+    The median is the lower one, over the code's sales at a positive price, and needs ``min_lines`` of them.
+    """
+    sales = valid_transactions(ledger).where(F.col("price") > 0)
+    lines, price, usual = F.col("total_rows"), F.col("price"), F.col("usual_price")
+    medians = (
+        value_ranks(sales, "price", by=["stockcode"])
+        .where((lines >= min_lines) & (2 * F.col("rows_below") < lines) & (lines <= 2 * F.col("rows_up_to")))
+        .select("stockcode", price.alias("usual_price"))
+    )
+    return (
+        sales.join(broadcast_if_small(medians), "stockcode")
+        .where((price >= usual * factor) | (price * factor <= usual))
+        .select(*LINE_COLUMNS, usual, ratio(price, usual).alias("price_ratio"))
+    )

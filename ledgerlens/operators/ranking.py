@@ -16,13 +16,18 @@ from ledgerlens.runtime import materialize
 RANGE = "_range"
 
 
-def sorted_ranges(rows: DataFrame, order: Sequence[Column | str], keep: Sequence[str] = ("*",)) -> DataFrame:
-    """The columns ``keep``, and in `RANGE` the number of the row's range in ``order``.
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `RANGE`, the number of the row's range in ``order``.
 
     Spark draws the range bounds from a sample, differently on every evaluation. The result is
     materialized so that all its readers, and all retried tasks, see the same ranges.
     """
-    return materialize(rows.repartitionByRange(*order).select(*keep, F.spark_partition_id().alias(RANGE)))
+    return materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+
+
+def one_range_per_task(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Partition ``rows`` by the `RANGE` of ``ranges``. Hashing it would pile several ranges on some tasks."""
+    return rows.repartitionById(max(1, ranges.rdd.getNumPartitions()), RANGE)
 
 
 def running_totals(
@@ -55,7 +60,7 @@ def running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        ranges.unionByName(openings, allowMissingColumns=True)
+        one_range_per_task(ranges.unionByName(openings, allowMissingColumns=True), ranges)
         .withColumns(
             {f"running_{m}": F.sum(m).over(so_far) for m in measures}
             | {f"total_{m}": F.first(f"total_{m}").over(so_far) for m in measures}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import whole_days
 from ledgerlens.operators.history import CUSTOMER, TIME
-from ledgerlens.operators.ranking import RANGE, sorted_ranges
+from ledgerlens.operators.ranking import RANGE, one_range_per_task, sorted_ranges
 from ledgerlens.operators.visits import LABEL_DAYS, LINE_KEY, churned
 
 # What orders the lines that share a timestamp.
@@ -33,17 +33,15 @@ def _handovers(ranges: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy(CUSTOMER).orderBy(RANGE)
     open_visit_lines = F.sum("last_visit_lines").over(Window.partitionBy(CUSTOMER, "last_time").orderBy(RANGE))
-    time_before = F.lag("last_time").over(in_order)
-    visit_goes_on = time_before == F.col("first_time")
     return (
         parts.withColumn("open_visit_lines", open_visit_lines)
         .select(
             CUSTOMER,
             RANGE,
             (F.sum("lines").over(in_order) - F.col("lines")).alias("_lines_before"),
-            F.when(visit_goes_on, F.lag("open_visit_lines").over(in_order)).alias("_visit_lines_before"),
+            F.lag("open_visit_lines").over(in_order).alias("_lines_at_time_before"),
             F.min("first_time").over(in_order).alias("_first_time"),
-            time_before.alias("_time_before"),
+            F.lag("last_time").over(in_order).alias("_time_before"),
             F.lead("first_time").over(in_order).alias("_time_after"),
         )
         .dropna(how="all", subset=["_time_before", "_time_after"])
@@ -60,10 +58,13 @@ def line_sequence(lines: DataFrame, shown: Sequence[str] = TIE_BREAKERS[:2]) ->
     invoice. Each range is numbered by its own task and then shifted by what came before it.
     """
     kept = [CUSTOMER, TIME, *shown]
-    ranges = sorted_ranges(lines, [CUSTOMER, TIME, *TIE_BREAKERS], keep=kept)
+    # The hash lets a cut fall between interchangeable lines, without their text going through the shuffle.
+    narrow = lines.select(*kept, F.hash(*TIE_BREAKERS).alias("_rest"))
+    ranges = sorted_ranges(narrow, narrow.columns).drop("_rest")
     in_range = Window.partitionBy(CUSTOMER, RANGE).orderBy(TIME, *shown)
     in_visit = Window.partitionBy(CUSTOMER, RANGE, TIME).orderBy("line_seq")
-    linked = ranges.join(F.broadcast(_handovers(ranges)), [CUSTOMER, RANGE], "left").withColumns(
+    informed = one_range_per_task(ranges, ranges).join(F.broadcast(_handovers(ranges)), [CUSTOMER, RANGE], "left")
+    linked = informed.withColumns(
         {
             "line_seq": F.zeroifnull("_lines_before") + F.row_number().over(in_range),
             "first_purchase_date": F.coalesce("_first_time", F.first(TIME).over(in_range)),
@@ -71,7 +72,8 @@ def line_sequence(lines: DataFrame, shown: Sequence[str] = TIE_BREAKERS[:2]) ->
             "next_purchase_date": F.coalesce(F.lead(TIME).over(in_range), "_time_after"),
         }
     )
-    visit_line = F.zeroifnull("_visit_lines_before") + F.row_number().over(in_visit)
+    visit_was_cut = F.col(TIME) == F.col("_time_before")
+    visit_line = F.when(visit_was_cut, F.col("_lines_at_time_before")).otherwise(0) + F.row_number().over(in_visit)
     return linked.select(
         *kept,
         "line_seq",

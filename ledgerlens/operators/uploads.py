@@ -50,8 +50,13 @@ def upload_features(measures: DataFrame) -> DataFrame:
 
 def latest_features(measures: DataFrame) -> DataFrame:
     """Per customer: the usable ``row_count``, the ``last_purchase_date`` and the features on that date."""
-    latest = F.max_by(F.struct(*LEAN_FEATURES), "invoice_date")
-    per_customer = upload_features(measures).groupBy("customer_id")
-    return per_customer.agg(
-        F.sum("line_count").alias("row_count"), F.max("invoice_date").alias("last_purchase_date"), latest.alias("latest")
-    ).select("customer_id", "row_count", "last_purchase_date", "latest.*")
+    return (
+        upload_features(measures)
+        .groupBy("customer_id")
+        .agg(
+            F.sum("line_count").alias("row_count"),
+            F.max("invoice_date").alias("last_purchase_date"),
+            F.max_by(F.struct(*LEAN_FEATURES), "invoice_date").alias("latest"),
+        )
+        .select("customer_id", "row_count", "last_purchase_date", "latest.*")
+    )

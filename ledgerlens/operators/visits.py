@@ -27,20 +27,21 @@ def line_measures(lines: DataFrame, dictionary: CategoryDictionary | None = None
 
     With a ``dictionary``, the units bought are also given per category; see `category_columns`.
     """
-    lines, units = line_amounts(lines), F.col("purchase_quantity")
+    lines = line_amounts(lines)
     measures = {
-        "line_count": F.lit(1),
-        "return_lines": F.when(F.col("is_return"), 1).otherwise(0),
-        "units": units,
-        "spend": F.col("purchase_value"),
-        "returned_units": F.col("return_qty"),
+        "line_count": "1",
+        "return_lines": "if(is_return, 1, 0)",
+        "units": "purchase_quantity",
+        "spend": "purchase_value",
+        "returned_units": "return_qty",
     }
     if dictionary:
-        lines = dictionary.categorize(lines)
-        for number, category in enumerate(dictionary.categories()):
-            in_category = F.col("broad_category") == category
-            measures[f"{_CATEGORY_UNITS}{number}"] = F.when(in_category, units).otherwise(0)
-    return lines.select(*_INVOICE_KEY, *(value.alias(name) for name, value in measures.items()))
+        categories = dictionary.categories()
+        number = F.array_position(F.lit(categories), F.col("broad_category"))
+        lines = dictionary.categorize(lines).withColumn("category_number", number)
+        for n in range(1, len(categories) + 1):
+            measures[f"{_CATEGORY_UNITS}{n}"] = f"if(category_number = {n}, purchase_quantity, 0)"
+    return lines.selectExpr(*_INVOICE_KEY, *(f"{sql} AS {name}" for name, sql in measures.items()))
 
 
 def category_columns(measures: DataFrame) -> list[str]:
@@ -49,7 +50,7 @@ def category_columns(measures: DataFrame) -> list[str]:
 
 
 def _sums(measures: DataFrame) -> list[Column]:
-    return [F.sum(name).alias(name) for name in measures.columns if name not in _INVOICE_KEY]
+    return [F.expr(f"sum({name}) AS {name}") for name in measures.columns if name not in _INVOICE_KEY]
 
 
 def invoice_totals(measures: DataFrame) -> DataFrame:
@@ -127,17 +128,12 @@ def labelled_lines(lines: DataFrame, label_days: int = LABEL_DAYS) -> DataFrame:
     return spread_over_lines(visit_labels(lines, label_days)).select(*LINE_KEY, "churn_label")
 
 
-def days_since_previous_visit() -> Column:
-    """The gap before a visit that knows its neighbours; null for a customer's first visit."""
-    return whole_days(previous(TIME), F.col(TIME))
-
-
 def purchase_interval_stats(lines: DataFrame) -> DataFrame:
     """Mean and sample deviation of each customer's gaps between lines and between visits.
 
     Both kinds of gap add up to the same days, as lines of one visit only add gaps of zero.
     """
-    gap = F.zeroifnull(days_since_previous_visit())
+    gap = F.zeroifnull(whole_days(previous(TIME), F.col(TIME)))
     total, squares = F.sum(gap), F.sum(gap * gap)
     statistics = []
     for kind, gaps in {"purchase": F.sum("line_count") - 1, "visit": F.count("*") - 1}.items():

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import quality, sketches
-from ledgerlens.sources.tables import read_ledger, read_table
+from ledgerlens.sources.tables import read_ledger, read_raw_lines, read_table
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,12 +13,12 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw lines that cleaning will find more than once, with their number of copies."""
-    return quality.duplicate_report(read_table(spark, data_dir, "invoice_lines"))
+    return quality.duplicate_report(read_raw_lines(spark, data_dir))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account in one row for what cleaning fills, removes and flags."""
-    return quality.cleaning_account(read_table(spark, data_dir, "invoice_lines"))
+    return quality.cleaning_account(read_raw_lines(spark, data_dir))
 
 
 def sign_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,11 @@ def stockcode_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stockcode_price_spread(read_ledger(spark, data_dir))
 
 
+def mistyped_price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List sales at ten times or a tenth of their product's usual price, which a fixed limit would miss."""
+    return quality.mistyped_price_lines(read_ledger(spark, data_dir))
+
+
 def approx_outlier_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the usual and the extreme price and quantity of each stock code, as limits for new lines."""
     return sketches.approx_outlier_limits(read_ledger(spark, data_dir))

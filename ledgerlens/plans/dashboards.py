@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numbers import money
 from ledgerlens.operators import cleaning, customers, dashboards, products, quality, sales
 from ledgerlens.plans.ingest import store_clean_table
-from ledgerlens.sources.tables import read_ledger, read_table
+from ledgerlens.sources.tables import read_ledger, read_raw_lines
 from ledgerlens.sources.warehouse import Warehouse
 
 # Each sales report with the columns that name and measure its rows in the overview.
@@ -66,7 +66,7 @@ def sales_analysis_reports(spark: SparkSession, data_dir: str, output_dir: str |
     Clean lines that still hold a null are left out, and their number is reported.
     """
     warehouse = Warehouse.for_job(spark, output_dir, "sales_analysis_reports")
-    clean_lines = store_clean_table(read_table(spark, data_dir, "invoice_lines"), warehouse)
+    clean_lines = store_clean_table(read_raw_lines(spark, data_dir), warehouse)
     warehouse.report("lines_left_out", quality.incomplete_line_count(clean_lines))
     stored = warehouse.store_all(sales_reports(cleaning.complete_lines(clean_lines)))
     overview = [

@@ -41,6 +41,11 @@ def score_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.class_metrics(_outcomes(spark, data_dir), by=_MODEL)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each model's scores with the churn that followed, to see if a fixed threshold suits it."""
+    return evaluation.calibration(_outcomes(spark, data_dir), by=_MODEL)
+
+
 def score_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every point of each model's ROC curve."""
     return evaluation.roc_points(_curves(spark, data_dir), by=_MODEL)

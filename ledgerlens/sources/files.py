@@ -7,6 +7,7 @@ class Location:
     """A file or folder that may or may not exist. Nothing here can delete or overwrite."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -42,6 +42,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, check: bool = F
     return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
+def _on_all_cores(scan: DataFrame, *key: str) -> DataFrame:
+    """Deal out a table that is too small to be split by its files. A larger one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw invoice lines, spread out for cleaning, which spends far more on a row than reading it does."""
+    return _on_all_cores(read_table(spark, data_dir, "invoice_lines"), "invoice", "stockcode")
+
+
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines of the delivered files, spread out for parsing."""
+    return _on_all_cores(read_table(spark, data_dir, "invoice_files"), "file_id", "line_no")
+
+
 def read_ledger(spark: SparkSession, data_dir: str, *, check: bool = False) -> DataFrame:
     """The exported ledger with boolean flags. A flag that is neither ``t`` nor ``f`` is null."""
     return decode_flags(read_table(spark, data_dir, "ledger_export", check=check))

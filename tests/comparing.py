@@ -1,10 +1,13 @@
 """Comparing Spark results with the SQL definitions, whatever the order of their rows."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -59,3 +62,17 @@ def assert_matches_definition(actual: DataFrame, name: str, data_dir: str) -> No
     assert layouts[0] == layouts[1], f"{layouts[0]} should be {layouts[1]}"
     single_precision = pa.float32() in found.schema.types
     assert_rows(found, rows_of(wanted), 2e-7 if single_precision else 1e-9)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def area_by_pairs(scores: Sequence[float], labels: Sequence[int]) -> float | None:
+    """The ROC area from comparing every positive with every negative."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    wins = np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0]))
+    return float(wins.mean() + 1) / 2 if wins.size else None

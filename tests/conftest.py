@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from ledgerlens.sources.warehouse import Warehouse
+from tests.made_up import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +44,16 @@ def medium_data(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.schemas import MONEY
@@ -18,6 +18,11 @@ def line_value() -> Column:
     return F.col("quantity") * F.col("price")
 
 
+def value_of(rows: DataFrame) -> Column:
+    """`line_value`, or the summed ``value`` where a row stands for several lines and has no price."""
+    return line_value() if "price" in rows.columns else F.col("value")
+
+
 def money(amount: Column) -> Column:
     """The amount in the one decimal type in which money is reported."""
     return amount.cast(MONEY)

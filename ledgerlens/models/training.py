@@ -80,10 +80,14 @@ def train_boosted(
     trees: int = 100,
     learning_rate: float = 0.1,
     depth: int = 5,
+    min_leaf_rows: int = 20,
     balanced: bool = False,
     seed: int = SEED,
 ) -> PipelineModel:
-    """Gradient-boosted trees. With ``balanced``, the rows labelled 1 together weigh as much as the rest."""
+    """Gradient-boosted trees. With ``balanced``, the rows labelled 1 together weigh as much as the rest.
+
+    A leaf needs ``min_leaf_rows`` distinct rows, or it would memorise single, heavily weighted churners.
+    """
     examples = distinct_weighted(train, [*features, label])
     if balanced:
         positive_weight = balancing_weight(train, label).first().class_weight or 1.0
@@ -94,8 +98,8 @@ def train_boosted(
         stepSize=learning_rate,
         maxDepth=depth,
         maxBins=128,
+        minInstancesPerNode=min_leaf_rows,
         weightCol=WEIGHT,
-        checkpointInterval=5,
         seed=seed,
     )
     return _fit(estimator, examples, features, label)

@@ -9,15 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import days, period_start, whole_days
 from ledgerlens.functions.flags import unflagged
-from ledgerlens.functions.numbers import (
-    as_fraction,
-    line_value,
-    money,
-    ratio,
-    ratio_sort_key,
-    sum_money,
-    sum_units,
-)
+from ledgerlens.functions.numbers import as_fraction, money, ratio, ratio_sort_key, sum_money, sum_units, value_of
 from ledgerlens.operators.cleaning import registered_only, valid_transactions
 from ledgerlens.operators.ranking import top_list, value_ranks
 from ledgerlens.operators.sales import order_totals, sales_totals
@@ -60,7 +52,7 @@ def _purchase_summary(ledger: DataFrame, known: Column, *extra: Column) -> DataF
         "invoice_date",
         purchase.alias("purchase"),
         F.when(purchase, F.col("invoice")).alias("invoice"),
-        F.when(purchase, line_value()).alias("value"),
+        F.when(purchase, value_of(ledger)).alias("value"),
         F.when(known, F.col("invoice_date")).alias("known_date"),
     )
     summary = lines.groupBy("customer_id").agg(
@@ -113,7 +105,7 @@ def new_activity(new_lines: DataFrame, new_orders: DataFrame) -> DataFrame:
     """What some more lines add to each customer, given those of their `orders_placed` not seen before."""
     from_lines = new_lines.select(
         "customer_id",
-        F.when(is_rfm_purchase(), line_value()).alias("monetary_value"),
+        F.when(is_rfm_purchase(), value_of(new_lines)).alias("monetary_value"),
         F.col("invoice_date").alias("last_purchase_date"),
     )
     from_orders = new_orders.select("customer_id", F.lit(1).alias("frequency"))
@@ -142,7 +134,7 @@ def customer_lifetime_value(ledger: DataFrame, min_lifespan_days: int = MIN_LIFE
     typical_lifespan = lifespans.agg(F.avg("lifespan_days")).scalar()
 
     customers = sales.groupBy("customer_id").agg(
-        sum_money(line_value()).alias("revenue"),
+        sum_money(value_of(sales)).alias("revenue"),
         F.count_distinct("invoice").alias("order_count"),
         lifespan.alias("lifespan_days"),
     )

@@ -10,7 +10,7 @@ from ledgerlens.functions.flags import decode_flag, flag_rules
 from ledgerlens.functions.numbers import line_value, money, ratio, sum_money
 from ledgerlens.operators.cleaning import DEFAULTS, clean, fill_defaults, standardize, valid_transactions
 from ledgerlens.operators.ranking import top_list, value_ranks
-from ledgerlens.runtime import broadcast_if_small
+from ledgerlens.runtime import broadcast_if_small, materialize
 from ledgerlens.schemas import FLAG_COLUMNS, LINE_COLUMNS, UNKNOWN_DESCRIPTION
 
 HIGH_PRICE = 1000
@@ -277,7 +277,7 @@ def mistyped_price_lines(ledger: DataFrame, factor: int = 10, min_lines: int = 1
         .select("stockcode", price.alias("usual_price"))
     )
     return (
-        sales.join(broadcast_if_small(medians), "stockcode")
+        sales.join(broadcast_if_small(materialize(medians)), "stockcode")
         .where((price >= usual * factor) | (price * factor <= usual))
         .select(*LINE_COLUMNS, usual, ratio(price, usual).alias("price_ratio"))
     )

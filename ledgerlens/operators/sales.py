@@ -5,17 +5,17 @@ distinct invoice. Shares and ranks use plain windows, as they run after the aggr
 one row per hour, weekday, month or country.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_name, period_start, weekday_name, weekday_number
 from ledgerlens.functions.flags import is_guest, unflagged
-from ledgerlens.functions.numbers import line_value, ratio, sum_money, sum_units
+from ledgerlens.functions.numbers import line_value, ratio, sum_money, sum_units, value_of
 from ledgerlens.operators.categories import CategoryDictionary
 from ledgerlens.operators.cleaning import registered_only, valid_transactions
-from ledgerlens.schemas import GUEST, HOME_MARKET
+from ledgerlens.schemas import FLAG_COLUMNS, GUEST, HOME_MARKET
 
 
 def customer_type() -> Column:
@@ -23,12 +23,23 @@ def customer_type() -> Column:
     return F.when(is_guest(), GUEST).otherwise("Registered").alias("customer_type")
 
 
+def invoice_parts(ledger: DataFrame) -> DataFrame:
+    """The ledger without its products: ``quantity`` and ``value`` summed over lines that differ in nothing else.
+
+    Reports on revenue, orders and customers accept this in place of the ledger. It is smaller by the
+    size of a basket, so it pays to materialize it where several of them are needed together.
+    """
+    return ledger.groupBy("invoice", "invoice_date", "customer_id", "country", *FLAG_COLUMNS).agg(
+        F.sum("quantity").alias("quantity"), F.sum(line_value()).alias("value")
+    )
+
+
 def sales_totals(ledger: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """``revenue`` and ``units_sold`` for any grouping of the sales."""
     return (
         valid_transactions(ledger)
         .groupBy(*by)
-        .agg(sum_money(line_value()).alias("revenue"), sum_units("quantity").alias("units_sold"))
+        .agg(sum_money(value_of(ledger)).alias("revenue"), sum_units("quantity").alias("units_sold"))
     )
 
 
@@ -37,7 +48,7 @@ def order_totals(ledger: DataFrame, by: Sequence[Column | str] = ()) -> DataFram
     return (
         valid_transactions(ledger)
         .groupBy(*by)
-        .agg(sum_money(line_value()).alias("revenue"), F.count_distinct("invoice").alias("order_count"))
+        .agg(sum_money(value_of(ledger)).alias("revenue"), F.count_distinct("invoice").alias("order_count"))
     )
 
 
@@ -49,31 +60,46 @@ def _revenue_rank() -> Column:
     return F.rank().over(Window.orderBy(F.desc("revenue")))
 
 
+def _finest_cells(ledger: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
+    """Sales per combination of ``dimensions``, in a form that `_rolled_up_measures` can add up exactly.
+
+    Orders add up except for the rare invoices that lie in several cells. Only those keep their number,
+    so the many groupings above the cells shuffle next to nothing.
+    """
+    invoices = sales_totals(ledger.withColumns(dict(dimensions)), [*dimensions, "invoice"])
+    in_several_cells = F.count("*").over(Window.partitionBy("invoice")) > 1
+    return (
+        invoices.withColumn("split_invoice", F.when(in_several_cells, F.col("invoice")))
+        .groupBy(*dimensions, "split_invoice")
+        .agg(
+            sum_money("revenue").alias("revenue"),
+            F.sum("units_sold").alias("units_sold"),
+            (F.count("invoice") - F.count("split_invoice")).alias("whole_invoices"),
+        )
+    )
+
+
 def _rolled_up_measures() -> list[Column]:
-    """Revenue, units and orders from `sales_totals` that still have one row per invoice."""
     return [
         sum_money("revenue").alias("revenue"),
         F.sum("units_sold").alias("units_sold"),
-        F.count_distinct("invoice").alias("order_count"),
+        (F.sum("whole_invoices") + F.count_distinct("split_invoice")).alias("order_count"),
     ]
 
 
 def revenue_cube(ledger: DataFrame) -> DataFrame:
     """Revenue, units and orders for every combination of year, country and customer type; null means all."""
-    year = F.year("invoice_date").alias("sales_year")
-    invoices = sales_totals(ledger, [year, "country", customer_type(), "invoice"])
-    return invoices.cube("sales_year", "country", "customer_type").agg(*_rolled_up_measures())
+    dimensions = {"sales_year": F.year("invoice_date"), "country": F.col("country"), "customer_type": customer_type()}
+    return _finest_cells(ledger, dimensions).cube(*dimensions).agg(*_rolled_up_measures())
 
 
 def revenue_trend(ledger: DataFrame, grains: Sequence[str] = ("year", "quarter", "month")) -> DataFrame:
     """Revenue, units and orders per calendar period. A grain is a year, quarter, month or week."""
-    invoices = sales_totals(ledger, [F.to_date("invoice_date").alias("day"), "invoice"])
+    days = _finest_cells(ledger, {"day": F.to_date("invoice_date")})
     periods = [
-        F.struct(F.lit(grain).alias("grain"), period_start("day", grain).alias("period_start"))
-        for grain in grains
+        F.struct(F.lit(grain).alias("grain"), period_start("day", grain).alias("period_start")) for grain in grains
     ]
-    by_period = invoices.select("*", F.inline(F.array(*periods))).groupBy("grain", "period_start")
-    return by_period.agg(*_rolled_up_measures())
+    return days.select("*", F.inline(F.array(*periods))).groupBy("grain", "period_start").agg(*_rolled_up_measures())
 
 
 def daily_revenue(ledger: DataFrame) -> DataFrame:

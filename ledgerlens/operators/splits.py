@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import as_fraction, ratio
-from ledgerlens.runtime import broadcast_if_small
+from ledgerlens.runtime import broadcast_if_small, materialize
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -60,13 +60,14 @@ def stratified_split(
     )
 
     last_tickets = (
-        drawn.join(broadcast_if_small(last_buckets), [label, "_bucket"])
+        drawn.join(broadcast_if_small(materialize(last_buckets)), [label, "_bucket"])
         .withColumn("_place", F.row_number().over(Window.partitionBy(label, "_bucket").orderBy("_ticket")))
         .where(F.col("_place") == F.col("_places_left"))
         .select(label, F.col("_ticket").alias("_last_ticket"))
     )
     is_test = F.coalesce(F.col("_ticket") <= F.col("_last_ticket"), F.lit(False))
-    return drawn.join(broadcast_if_small(last_tickets), label, "left").select(*rows.columns, is_test.alias("is_test"))
+    limited = drawn.join(broadcast_if_small(materialize(last_tickets)), label, "left")
+    return limited.select(*rows.columns, is_test.alias("is_test"))
 
 
 def training_rows(split: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numbers import as_fraction, ratio, ratio_sort_key
 from ledgerlens.operators.evaluation import SCORE, flagged_rows, precision_and_recall, valid_scores
 from ledgerlens.operators.ranking import exact_quantile
-from ledgerlens.runtime import broadcast_if_small
+from ledgerlens.runtime import broadcast_if_small, materialize
 
 AT_RISK_THRESHOLD = 0.6
 FALLBACK_THRESHOLD = 0.5
@@ -81,7 +81,7 @@ def with_cutoff(scored: DataFrame, cutoffs: DataFrame, by: Sequence[str] = ()) -
     """Put each group's ``cutoff`` on its rows."""
     if not by:
         return scored.withColumn("cutoff", cutoffs.scalar())
-    return scored.join(broadcast_if_small(cutoffs), list(by)).select(*scored.columns, "cutoff")
+    return scored.join(broadcast_if_small(materialize(cutoffs)), list(by)).select(*scored.columns, "cutoff")
 
 
 def flag_at_risk(scored: DataFrame, threshold: Column | float = AT_RISK_THRESHOLD) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numbers import money
 from ledgerlens.operators import cleaning, customers, dashboards, products, quality, sales
 from ledgerlens.plans.ingest import store_clean_table
+from ledgerlens.runtime import materialize
 from ledgerlens.sources.tables import read_ledger, read_raw_lines
 from ledgerlens.sources.warehouse import Warehouse
 
@@ -31,22 +32,24 @@ def sales_reports(ledger: DataFrame) -> dict[str, DataFrame]:
 
 
 def executive_page(ledger: DataFrame) -> dict[str, DataFrame]:
-    """The tables of the executive summary."""
+    """The tables of the executive summary, from one scan of the ledger."""
+    invoices = materialize(sales.invoice_parts(ledger))
     return {
-        "executive_summary": dashboards.executive_summary(ledger),
-        "revenue_seasonality": sales.revenue_seasonality(ledger),
-        "revenue_by_country": sales.revenue_by_country(ledger),
-        "customer_lifetime_value": customers.customer_lifetime_value(ledger),
+        "executive_summary": dashboards.executive_summary(invoices),
+        "revenue_seasonality": sales.revenue_seasonality(invoices),
+        "revenue_by_country": sales.revenue_by_country(invoices),
+        "customer_lifetime_value": customers.customer_lifetime_value(invoices),
     }
 
 
 def sales_performance_page(ledger: DataFrame) -> dict[str, DataFrame]:
-    """The tables of the sales performance page."""
+    """The tables of the sales performance page, from one scan for the invoices and one for the products."""
+    invoices = materialize(sales.invoice_parts(ledger))
     return {
-        "sales_performance": dashboards.sales_performance(ledger),
-        "sales_by_hour": sales.sales_by_hour(ledger),
-        "revenue_by_customer_type": sales.revenue_by_customer_type(ledger),
-        "top_rfm_customers": customers.top_rfm_customers(ledger),
+        "sales_performance": dashboards.sales_performance(invoices),
+        "sales_by_hour": sales.sales_by_hour(invoices),
+        "revenue_by_customer_type": sales.revenue_by_customer_type(invoices),
+        "top_rfm_customers": customers.top_rfm_customers(invoices),
         "top_products_by_quarter": products.top_products_by_quarter(ledger),
     }
 

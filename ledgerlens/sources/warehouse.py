@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerlens.runtime import concurrently, new_folder
+from ledgerlens.runtime import broadcast_if_small, concurrently, is_small, materialize, new_folder
 from ledgerlens.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -123,13 +123,17 @@ class Table(Output):
     ) -> DataFrame:
         """`append` those ``rows`` whose ``key`` is not stored yet, nulls being equal. Safe to repeat.
 
-        ``partitions`` narrows down the folders in which the keys can be stored.
+        The rows are read more than once, so pass materialized ones. ``partitions`` narrows down the
+        folders in which their keys can be stored.
         """
         if self.exists():
-            stored = self.read(partitions).select(*(F.col(name).alias(f"_stored_{name}") for name in key))
-            same_key = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key]
-            # An anti join alone would have to shuffle the table; a small batch can filter it in place.
-            rows = rows.join(stored.join(rows, same_key, "left_semi"), same_key, "left_anti")
+            stored = self.read(partitions)
+            if is_small(rows):
+                # An anti join shuffles the table; the hashes of a small batch can thin it out in place first.
+                hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("_hash")))
+                stored = stored.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
+            same_key = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
+            rows = rows.alias("new").join(stored.alias("stored"), same_key, "left_anti")
         return self.append(rows, label=label)
 
     def compact(self) -> None:
@@ -182,7 +186,9 @@ class KeyedTable(Table):
         """``changes`` together with the current rows of the same keys, ready to be folded into one."""
         if not self.exists():
             return changes
-        stored = self._newest(self._scan(self.folders()).join(changes, self.key, "left_semi"))
+        changes = materialize(changes)
+        changed_keys = broadcast_if_small(changes.select(self.key))
+        stored = self._newest(self._scan(self.folders()).join(changed_keys, self.key, "left_semi"))
         return changes.unionByName(stored.select(changes.columns))
 
     def upsert(self, rows: DataFrame, *, label: str = "run") -> None:

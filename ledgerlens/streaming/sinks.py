@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerlens.models.trees import TreeEnsemble
 from ledgerlens.operators import cleaning, customers, quality, sales, spells, thresholds, uploads, visits
 from ledgerlens.operators.categories import CategoryDictionary
-from ledgerlens.runtime import concurrently
+from ledgerlens.runtime import broadcast_if_small, concurrently, materialize
 from ledgerlens.sources.clean_table import add_new_lines, clean_table
 from ledgerlens.sources.warehouse import KeyedTable, Warehouse
 
@@ -75,11 +75,12 @@ def customer_rfm(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     orders, activity = warehouse.table("orders_seen"), _activity_table(warehouse)
 
     def absorb(batch: DataFrame, label: str) -> None:
+        invoices = materialize(sales.invoice_parts(batch))
         if not orders.is_at(label):
-            placed = customers.orders_placed(batch)
+            placed = materialize(customers.orders_placed(invoices))
             orders.append_missing(placed, placed.columns, label=label)
         if not activity.is_at(label):
-            changes = customers.new_activity(batch, orders.last_written())
+            changes = customers.new_activity(invoices, orders.last_written())
             activity.upsert(customers.add_up_activity(activity.with_stored(changes)), label=label)
 
     return _for_each_batch(ledger, warehouse, "customer_rfm", absorb)
@@ -136,7 +137,8 @@ def churn_scoring(
         if not history.is_at(label):
             history.append(visits.invoice_totals(uploads.upload_measures(batch, dictionary)), label=label)
         if not scores.is_at(label):
-            affected = history.read().join(history.last_written().select(_CUSTOMER).distinct(), _CUSTOMER, "left_semi")
+            in_batch = materialize(history.last_written().select(_CUSTOMER).distinct())
+            affected = history.read().join(broadcast_if_small(in_batch), _CUSTOMER, "left_semi")
             scored = model.score(uploads.latest_features(affected)).drop(*model.features)
             scores.upsert(thresholds.flag_at_risk(scored), label=label)
 

@@ -91,7 +91,7 @@ def spread_over_lines(visits: DataFrame, lines_per_chunk: int = _LINES_PER_CHUNK
     first, count = F.col("_first_line"), F.col("line_count")
     return (
         visits.withColumn("_first_line", F.explode(F.sequence(F.lit(1), count, F.lit(lines_per_chunk))))
-        .repartition(visits.sparkSession.sparkContext.defaultParallelism, *VISIT_KEY, first)
+        .repartition(*VISIT_KEY, first)
         .withColumn("visit_line", F.explode(F.sequence(first, F.least(first + lines_per_chunk - 1, count))))
         .withColumn("visit_line", F.col("visit_line").cast("int"))
         .drop("_first_line")

@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit these jobs. They only affect speed; any session will do."""
+"""A Spark session with settings that suit these jobs. No result depends on them; any session will do."""
 
 from pyspark.sql import SparkSession
 
@@ -6,8 +6,9 @@ SETTINGS = {
     # Text cleaning and feature windows spend much time per byte, so modest inputs deserve more tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Checkpoints hold whole tables.
+    # Checkpoints hold whole tables, and a stream makes new ones in every batch.
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python call site of every column takes longer than building the columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

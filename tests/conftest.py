@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerlens.session import session_builder
 from ledgerlens.sources.warehouse import Warehouse
 from tests.made_up import odd_tables, write_tables
 
@@ -14,11 +15,10 @@ from tests.made_up import odd_tables, write_tables
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("ledgerlens-tests")
+        session_builder("ledgerlens-tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving shows up any step that would shift zoneless times.
         .config("spark.sql.session.timeZone", "America/New_York")

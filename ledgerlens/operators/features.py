@@ -57,30 +57,30 @@ _GAP_DAYS = "coalesce(bigint(extract(DAY FROM invoice_date - previous_invoice_da
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
 
+def _unless_frame_is_empty(figure: Column) -> Column:
+    return F.when(F.col("recent_line_count") > 0, figure)
+
+
 def _order_features() -> dict[str, Column]:
-    orders = F.col("recent_orders")
+    orders, units, spend = F.col("recent_orders"), F.col("recent_units"), F.col("recent_spend")
     return {
-        "avg_items_per_order_90d": F.zeroifnull(ratio(F.col("recent_units"), orders)),
-        "avg_order_value_90d": F.zeroifnull(ratio(F.col("recent_spend"), orders)),
+        "orders_90d": _unless_frame_is_empty(orders),
+        "units_90d": _unless_frame_is_empty(units),
+        "spend_90d": _unless_frame_is_empty(money(spend)),
+        "avg_items_per_order_90d": F.zeroifnull(ratio(units, orders)),
+        "avg_order_value_90d": F.zeroifnull(ratio(spend, orders)),
     }
 
 
-def _frame_figures() -> dict[str, Column]:
-    """The figures that are unknown, rather than zero, when nothing happened in the frame."""
-    lines, units = F.col("recent_line_count"), F.col("recent_units")
-    figures = {
-        "orders_90d": F.col("recent_orders"),
-        "units_90d": units,
-        "spend_90d": money(F.col("recent_spend")),
-        "return_ratio_90d": ratio(F.col("recent_return_lines"), lines),
-        "return_qty_ratio_90d": F.col("recent_returned_units") / (units + EPSILON),
+def _return_features() -> dict[str, Column]:
+    units_returned_per_bought = F.col("recent_returned_units") / (F.col("recent_units") + EPSILON)
+    return {
+        "return_ratio_90d": ratio(F.col("recent_return_lines"), F.col("recent_line_count")),
+        "return_qty_ratio_90d": _unless_frame_is_empty(units_returned_per_bought),
     }
-    return {name: F.when(lines > 0, figure) for name, figure in figures.items()}
 
 
 def _category_features(categories: Sequence[str]) -> dict[str, Column]:
-    if not categories:
-        return {}
     units = [f"recent_{name}" for name in categories]
     return {
         "category_diversity_90d": F.expr(" + ".join(f"double({bought} > 0)" for bought in units)),
@@ -102,12 +102,19 @@ def rolling_features(
     """From `line_measures`, one row per visit with its rolling totals and all features but the trends.
 
     At ``line`` grain the purchase intervals are those between all the customer's lines; at ``visit``
-    grain those between the visits so far. Undefined values are null. Select the columns you need, and
-    Spark drops the sums behind the others from every shuffle.
+    grain those between the visits so far. Undefined values are null. The features of orders and of
+    categories come only if ``measures`` has their columns. Select those you need, and Spark drops the
+    sums behind the others from every shuffle.
     """
     categories = category_columns(measures)
     summed = ["line_count", "return_lines", "units", "spend", "returned_units", *categories]
-    trailing = {f"recent_{name}": name for name in summed} | {"recent_orders": _ORDERS_STARTED}
+    trailing, carry = {f"recent_{name}": name for name in summed}, []
+    derived = _return_features() | _interval_features()
+    if categories:
+        derived |= _category_features(categories)
+    if "invoice" in measures.columns:
+        trailing["recent_orders"], carry = _ORDERS_STARTED, ["last_invoice"]
+        derived |= _order_features()
 
     # Every line or visit follows a gap, except for the customer's very first.
     steps = {"line": "line_count", "visit": "1"}[grain]
@@ -119,15 +126,13 @@ def rolling_features(
 
     sums = with_history_sums(
         visit_totals(measures),
-        carry=["last_invoice"],
+        carry=carry,
         trailing=trailing,
         lifetime=intervals if grain == "line" else None,
         to_date=intervals if grain == "visit" else None,
         trailing_days=window_days,
     )
-    return sums.withColumns(
-        _frame_figures() | _order_features() | _category_features(categories) | _interval_features()
-    )
+    return sums.withColumns(derived)
 
 
 def with_trends(visits: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Each customer's lines in order, with their numbers and the times of the lines around them."""
+"""Each customer's lines in order, with their numbers and the times of the lines around them.
+
+Every line must have a customer and a time, as it does in a ledger.
+"""
 
 from collections.abc import Sequence
 

@@ -61,20 +61,18 @@ def invoice_totals(measures: DataFrame) -> DataFrame:
 def visit_totals(measures: DataFrame) -> DataFrame:
     """Add up `line_measures` per visit, with its number of invoices and the first and last of them.
 
-    The result is partitioned by customer and day, which the windows that follow reuse.
+    Both steps combine rows before their shuffle, so a visit of any number of lines or invoices is no
+    hot key. Where orders are of no interest, drop ``invoice`` beforehand to spare the first step.
     """
-    return (
-        invoice_totals(measures)
-        .withColumn(DAY, day_number(TIME))
-        .repartition(CUSTOMER, DAY)
-        .groupBy(CUSTOMER, DAY, TIME)
-        .agg(
+    totals = _sums(measures)
+    if "invoice" in measures.columns:
+        measures = invoice_totals(measures)
+        totals += [
             F.count("*").alias("invoice_count"),
             F.min("invoice").alias("first_invoice"),
             F.max("invoice").alias("last_invoice"),
-            *_sums(measures),
-        )
-    )
+        ]
+    return measures.groupBy(*VISIT_KEY).agg(*totals).withColumn(DAY, day_number(TIME))
 
 
 def linked_visits(lines: DataFrame) -> DataFrame:

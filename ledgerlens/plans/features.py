@@ -18,8 +18,8 @@ def _registered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.registered_only(read_ledger(spark, data_dir))
 
 
-def _rolling(spark: SparkSession, data_dir: str, dictionary: CategoryDictionary | None = None) -> DataFrame:
-    return features.rolling_features(visits.line_measures(_registered_lines(spark, data_dir), dictionary))
+def _measures(spark: SparkSession, data_dir: str, dictionary: CategoryDictionary | None = None) -> DataFrame:
+    return visits.line_measures(_registered_lines(spark, data_dir), dictionary)
 
 
 def store_feature_table(ledger: DataFrame, dictionary: CategoryDictionary, warehouse: Warehouse) -> DataFrame:
@@ -63,25 +63,26 @@ def visit_category_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the orders, units and spend of the 90 days before each visit, and their averages per order."""
-    totals = ("orders_90d", "units_90d", "spend_90d")
-    return _rolling(spark, data_dir).select(*VISIT_KEY, *totals, *features.ORDER_FEATURES)
+    rolling = features.rolling_features(_measures(spark, data_dir))
+    return rolling.select(*VISIT_KEY, "orders_90d", "units_90d", "spend_90d", *features.ORDER_FEATURES)
 
 
 def rolling_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of lines and of units that were returned in the 90 days before each visit."""
-    return _rolling(spark, data_dir).select(*VISIT_KEY, *features.RETURN_FEATURES)
+    rolling = features.rolling_features(_measures(spark, data_dir).drop("invoice"))
+    return rolling.select(*VISIT_KEY, *features.RETURN_FEATURES)
 
 
 def rolling_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number of categories bought in the 90 days before each visit, and the largest one's share."""
-    rolling = _rolling(spark, data_dir, read_dictionary(spark, data_dir))
+    rolling = features.rolling_features(_measures(spark, data_dir, read_dictionary(spark, data_dir)).drop("invoice"))
     return rolling.select(*VISIT_KEY, *features.CATEGORY_FEATURES)
 
 
 def rolling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the relative change of 90-day spend and orders from each line to the next."""
-    lines = features.per_line(features.with_trends(_rolling(spark, data_dir)))
-    return lines.select(*LINE_KEY, *features.TREND_FEATURES)
+    rolling = features.rolling_features(_measures(spark, data_dir))
+    return features.per_line(features.with_trends(rolling)).select(*LINE_KEY, *features.TREND_FEATURES)
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,8 +104,9 @@ def approx_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_scores(log_entries: DataFrame, warehouse: Warehouse) -> None:
     """Bring the risk table up to date with some log entries, in whatever order and however often they come."""
     latest = partial(thresholds.current_scores, by=_RISK_KEY)
-    table = warehouse.keyed_table(RISK_TABLE, _RISK_KEY)
-    table.upsert(thresholds.flag_at_risk(latest(table.with_stored(latest(log_entries)))))
+    table = warehouse.table(RISK_TABLE)
+    winners = latest(table.with_stored(latest(log_entries), _RISK_KEY))
+    table.upsert(thresholds.flag_at_risk(winners), _RISK_KEY)
 
 
 def upsert_customer_risk(
@@ -115,4 +116,4 @@ def upsert_customer_risk(
     warehouse = Warehouse.for_job(spark, output_dir, "upsert_customer_risk")
     for log_entries in in_batches(read_table(spark, data_dir, "score_log"), "score_id", batches):
         apply_scores(log_entries, warehouse)
-    return warehouse.keyed_table(RISK_TABLE, _RISK_KEY).read()
+    return warehouse.read(RISK_TABLE)

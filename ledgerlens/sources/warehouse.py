@@ -1,9 +1,10 @@
 """Where jobs store their results: Parquet tables that change all at once or not at all.
 
-Every write goes to a new folder ``<table>/version=<number>-<kind>-<label>-<attempt>``, and an empty
-marker file put there afterwards publishes it. Readers ignore folders without the marker, so a job that
-stops half-way leaves the table as it was. Nothing is deleted or overwritten, which also keeps a running
-reader safe while its table is refreshed. A table has one writer at a time.
+Spark's own overwrite empties a folder before it fills it, and its append cannot be repeated safely. So
+every write goes to a new folder ``<table>/version=<number>-<kind>-<label>-<attempt>``, and an empty marker
+file put there afterwards publishes it. Readers ignore folders without the marker, so a job that stops
+half-way leaves the table as it was. Nothing is deleted or overwritten, which also keeps a running reader
+safe while its table is refreshed. A table has one writer at a time.
 """
 
 import logging
@@ -23,11 +24,18 @@ log = logging.getLogger(__name__)
 
 _VERSION = "version"
 _MARKER = "_PUBLISHED"
+_KEYED = "by."
 _LOGGED_ROWS = 20
 
+MAX_UPSERT_VERSIONS = 32
+
 
 class Version(NamedTuple):
-    """One published write. A ``full`` one replaces all before it; a ``delta`` adds to them."""
+    """One published write.
+
+    A ``full`` one replaces all rows before it, a ``delta`` adds to them, and one of a kind such as
+    ``by.customer_id`` replaces the rows that have the same values in the columns it names.
+    """
 
     number: int
     kind: str
@@ -79,7 +87,7 @@ class Output:
 
 
 class Table(Output):
-    """A Parquet table that is replaced as a whole or appended to.
+    """A Parquet table that is replaced as a whole, and in between either appended to or upserted into.
 
     ``partition_by`` maps folder names to the expressions that fill them. They serve only to skip
     files and are not among the columns read back. A partitioned table needs a declared ``schema``.
@@ -99,7 +107,7 @@ class Table(Output):
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The current rows, or only those in the folders that meet the condition ``partitions``."""
         rows = self._scan(self.folders())
-        return self._visible(rows if partitions is None else rows.where(partitions))
+        return self._current(rows if partitions is None else rows.where(partitions))
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write alone."""
@@ -136,6 +144,25 @@ class Table(Output):
             rows = rows.alias("new").join(stored.alias("stored"), same_key, "left_anti")
         return self.append(rows, label=label)
 
+    def with_stored(self, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """``changes`` together with the current rows of the same keys, ready to be folded and upserted."""
+        if not self.exists():
+            return changes
+        changes = materialize(changes)
+        changed_keys = broadcast_if_small(changes.select(*key))
+        stored = self._current(self._scan(self.folders()).join(changed_keys, list(key), "left_semi"))
+        return changes.unionByName(stored.select(changes.columns))
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], *, label: str = "run") -> None:
+        """Insert the rows of new keys, and replace all rows of the keys already stored. Keys are never null.
+
+        Only ``rows`` are written, and readers skip what they replace. Now and then the table is
+        compacted, which bounds the outdated rows.
+        """
+        self._write(rows, _KEYED + ".".join(key), label)
+        if len(self.versions()) > MAX_UPSERT_VERSIONS:
+            self.compact()
+
     def compact(self) -> None:
         """Rewrite the current rows as one version, so that readers need not open every small write."""
         self.replace(self.read(), label=self.versions()[-1].label)
@@ -165,41 +192,12 @@ class Table(Output):
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.drop(_VERSION, *self.partition_by)
 
-
-class KeyedTable(Table):
-    """A table in which newly written rows replace all earlier rows of the same, never null, key.
-
-    An upsert writes only the changed keys, so its cost follows the batch and not the table. After
-    ``max_deltas`` upserts the table is compacted, which bounds the outdated rows that readers skip.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_deltas: int = 32):
-        super().__init__(spark, path)
-        self.key = list(key)
-        self.max_deltas = max_deltas
-
-    def read(self) -> DataFrame:
-        """The current rows of all keys."""
-        return self._newest(self._scan(self.folders()))
-
-    def with_stored(self, changes: DataFrame) -> DataFrame:
-        """``changes`` together with the current rows of the same keys, ready to be folded into one."""
-        if not self.exists():
-            return changes
-        changes = materialize(changes)
-        changed_keys = broadcast_if_small(changes.select(self.key))
-        stored = self._newest(self._scan(self.folders()).join(changed_keys, self.key, "left_semi"))
-        return changes.unionByName(stored.select(changes.columns))
-
-    def upsert(self, rows: DataFrame, *, label: str = "run") -> None:
-        """Insert the rows of new keys, and replace the rows of the keys already stored."""
-        self.append(rows, label=label)
-        if len(self.versions()) > self.max_deltas:
-            self.compact()
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc(_VERSION)))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", _VERSION)
+    def _current(self, rows: DataFrame) -> DataFrame:
+        kind = self.versions()[-1].kind
+        if kind.startswith(_KEYED):
+            newest_first = Window.partitionBy(*kind.split(".")[1:]).orderBy(F.desc(_VERSION))
+            rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1).drop("_age")
+        return self._visible(rows)
 
 
 class Warehouse:
@@ -238,12 +236,8 @@ class Warehouse:
         """The table ``name``, whether or not it exists yet."""
         return Table(self.spark, self.path(name), schema, partition_by)
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """The table ``name``, kept by upserts on ``key``."""
-        return KeyedTable(self.spark, self.path(name), key)
-
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table that is replaced or appended to."""
+        """The current rows of the table ``name``."""
         return self.table(name).read()
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:

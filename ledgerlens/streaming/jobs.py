@@ -29,14 +29,14 @@ def stream_irregular_order_alerts(spark: SparkSession, data_dir: str, output_dir
     """Raise an alert for every extreme price, bulk quantity, bad debt and stock note on arrival."""
     warehouse = Warehouse.for_job(spark, output_dir, "stream_irregular_order_alerts")
     catch_up(sinks.irregular_order_alerts(_ledger_stream(spark, data_dir, warehouse), warehouse))
-    return spark.read.parquet(warehouse.path(sinks.ALERTS))
+    return sinks.raised_alerts(warehouse)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep revenue and returns per day and country current; a late line corrects the day it belongs to."""
     warehouse = Warehouse.for_job(spark, output_dir, "stream_daily_revenue")
     catch_up(sinks.daily_revenue(_ledger_stream(spark, data_dir, warehouse), warehouse))
-    return sinks.daily_revenue_table(warehouse).read()
+    return warehouse.read(sinks.DAILY_REVENUE)
 
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,4 +59,4 @@ def stream_churn_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     upload_rows = read_table_stream(spark, data_dir, "scoring_uploads", warehouse)
     dictionary, model = read_dictionary(spark, data_dir), load_deployed_model(spark, data_dir)
     catch_up(sinks.churn_scoring(upload_rows, dictionary, model, warehouse))
-    return sinks.churn_score_table(warehouse).read()
+    return warehouse.read(sinks.CUSTOMER_SCORES)

@@ -1,4 +1,4 @@
-"""Stream writers that keep warehouse tables current, each with the function that reads its result.
+"""Stream writers that keep warehouse tables current, and readers for results that are not stored as such.
 
 After a stop, Spark delivers the last batch again under the same number. Every write carries that
 number as its label, and a table that is already at the label skips the batch, so nothing counts twice.
@@ -15,10 +15,14 @@ from ledgerlens.models.trees import TreeEnsemble
 from ledgerlens.operators import cleaning, customers, quality, sales, spells, thresholds, uploads, visits
 from ledgerlens.operators.categories import CategoryDictionary
 from ledgerlens.runtime import broadcast_if_small, concurrently, materialize
-from ledgerlens.sources.clean_table import add_new_lines, clean_table
-from ledgerlens.sources.warehouse import KeyedTable, Warehouse
+from ledgerlens.sources.clean_table import CLEAN_TABLE, add_new_lines, clean_table
+from ledgerlens.sources.warehouse import Warehouse
 
 ALERTS = "irregular_order_alerts"
+DAILY_REVENUE = "daily_revenue"
+CUSTOMER_ACTIVITY = "customer_activity"
+ACTIVITY_SPELLS = "activity_spells"
+CUSTOMER_SCORES = "customer_scores"
 
 _CUSTOMER = ["customer_id"]
 
@@ -41,38 +45,35 @@ def clean_ingest(raw_lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
         if not table.is_at(label):
             add_new_lines(table, cleaning.clean(batch), label)
 
-    return _for_each_batch(raw_lines, warehouse, "clean_ingest", absorb)
+    return _for_each_batch(raw_lines, warehouse, CLEAN_TABLE, absorb)
 
 
 def irregular_order_alerts(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append alerts to the folder `ALERTS`, where Spark's own file log keeps out those of failed batches."""
+    """Append alerts to a plain Parquet folder, where Spark's own file log keeps out those of failed batches."""
     writer = _writer(quality.irregular_order_alerts(ledger), warehouse, ALERTS)
     return writer.format("parquet").option("path", warehouse.path(ALERTS))
 
 
-def daily_revenue_table(warehouse: Warehouse) -> KeyedTable:
-    """The table that `daily_revenue` keeps."""
-    return warehouse.keyed_table("daily_revenue", ["sales_date", "country"])
+def raised_alerts(warehouse: Warehouse) -> DataFrame:
+    """All that `irregular_order_alerts` has appended."""
+    return warehouse.spark.read.parquet(warehouse.path(ALERTS))
 
 
 def daily_revenue(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the totals per day and country, which are few enough to live in the state store for good.
+    """Keep `DAILY_REVENUE`, whose days and countries are few enough to live in the state store for good.
 
     A batch holds the new totals of the days it touched, so writing it twice does no harm.
     """
-    table = daily_revenue_table(warehouse)
-    totals = sales.daily_revenue(ledger)
-    writer = _for_each_batch(totals, warehouse, "daily_revenue", lambda days, label: table.upsert(days, label=label))
-    return writer.outputMode("update")
 
+    def absorb(totals: DataFrame, label: str) -> None:
+        warehouse.table(DAILY_REVENUE).upsert(totals, ["sales_date", "country"], label=label)
 
-def _activity_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("customer_activity", _CUSTOMER)
+    return _for_each_batch(sales.daily_revenue(ledger), warehouse, DAILY_REVENUE, absorb).outputMode("update")
 
 
 def customer_rfm(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each customer's totals, and the orders seen so far, so that a split invoice counts once."""
-    orders, activity = warehouse.table("orders_seen"), _activity_table(warehouse)
+    orders, activity = warehouse.table("orders_seen"), warehouse.table(CUSTOMER_ACTIVITY)
 
     def absorb(batch: DataFrame, label: str) -> None:
         invoices = materialize(sales.invoice_parts(batch))
@@ -81,9 +82,10 @@ def customer_rfm(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             orders.append_missing(placed, placed.columns, label=label)
         if not activity.is_at(label):
             changes = customers.new_activity(invoices, orders.last_written())
-            activity.upsert(customers.add_up_activity(activity.with_stored(changes)), label=label)
+            totals = customers.add_up_activity(activity.with_stored(changes, _CUSTOMER))
+            activity.upsert(totals, _CUSTOMER, label=label)
 
-    return _for_each_batch(ledger, warehouse, "customer_rfm", absorb)
+    return _for_each_batch(ledger, warehouse, CUSTOMER_ACTIVITY, absorb)
 
 
 def current_rfm(warehouse: Warehouse) -> DataFrame:
@@ -91,43 +93,35 @@ def current_rfm(warehouse: Warehouse) -> DataFrame:
 
     Those two change for everyone with every batch, so they are worked out on reading and not stored.
     """
-    activity = _activity_table(warehouse).read()
+    activity = warehouse.read(CUSTOMER_ACTIVITY)
     buyers = cleaning.registered_only(activity).where(F.col("frequency") > 0)
     return customers.with_recency(buyers, as_of=customers.latest_time(activity, "last_purchase_date"))
 
 
-def _spell_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("activity_spells", _CUSTOMER)
-
-
 def activity_spells(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Rework the spells of each customer in a batch. They replace the stored ones, merged ones included."""
-    table = _spell_table(warehouse)
+    table = warehouse.table(ACTIVITY_SPELLS)
 
     def absorb(batch: DataFrame, label: str) -> None:
         if not table.is_at(label):
-            table.upsert(spells.merge_spells(table.with_stored(spells.spell_pieces(batch))), label=label)
+            merged = spells.merge_spells(table.with_stored(spells.spell_pieces(batch), _CUSTOMER))
+            table.upsert(merged, _CUSTOMER, label=label)
 
-    return _for_each_batch(ledger, warehouse, "activity_spells", absorb)
+    return _for_each_batch(ledger, warehouse, ACTIVITY_SPELLS, absorb)
 
 
 def current_spells(warehouse: Warehouse) -> DataFrame:
     """The registered customers' spells that `activity_spells` keeps. Guests only move the clock on."""
-    stored = _spell_table(warehouse).read()
+    stored = warehouse.read(ACTIVITY_SPELLS)
     return spells.with_churned(cleaning.registered_only(stored), as_of=customers.latest_time(stored, "spell_end"))
 
 
-def churn_score_table(warehouse: Warehouse) -> KeyedTable:
-    """The table that `churn_scoring` keeps."""
-    return warehouse.keyed_table("customer_scores", _CUSTOMER)
-
-
 def churn_scoring(
     upload_rows: DataFrame, dictionary: CategoryDictionary, model: TreeEnsemble, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Score the customers in each batch anew on their whole history, which is kept as totals per invoice."""
+    """Keep `CUSTOMER_SCORES`. The customers of a batch are scored anew on their stored totals per invoice."""
     quarantine, history = warehouse.table("unusable_uploads"), warehouse.table("upload_history")
-    scores = churn_score_table(warehouse)
+    scores = warehouse.table(CUSTOMER_SCORES)
 
     def set_aside(batch: DataFrame, label: str) -> None:
         if not quarantine.is_at(label):
@@ -140,9 +134,9 @@ def churn_scoring(
             in_batch = materialize(history.last_written().select(_CUSTOMER).distinct())
             affected = history.read().join(broadcast_if_small(in_batch), _CUSTOMER, "left_semi")
             scored = model.score(uploads.latest_features(affected)).drop(*model.features)
-            scores.upsert(thresholds.flag_at_risk(scored), label=label)
+            scores.upsert(thresholds.flag_at_risk(scored), _CUSTOMER, label=label)
 
     def absorb(batch: DataFrame, label: str) -> None:
         concurrently(warehouse.spark, [partial(step, batch, label) for step in (set_aside, rescore)])
 
-    return _for_each_batch(upload_rows, warehouse, "churn_scoring", absorb)
+    return _for_each_batch(upload_rows, warehouse, CUSTOMER_SCORES, absorb)

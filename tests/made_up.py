@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlens.models.recipes import Recipe
 from ledgerlens.operators.features import LEAN_FEATURES
 from ledgerlens.schemas import INPUT_TABLES, LINE_COLUMNS, TREE_NODE
 
@@ -89,6 +91,11 @@ def add_part(folder: Path, name: str, rows: Iterable[Sequence]) -> None:
     pq.write_table(as_arrow(rows, INPUT_TABLES[name]), parts / f"part{len(list(parts.iterdir()))}.parquet")
 
 
+def few_trees(recipe: Recipe) -> Recipe:
+    """The recipe for tests of what happens around the fit. Accuracy at full size is tested on its own."""
+    return replace(recipe, boosting=replace(recipe.boosting, trees=4))
+
+
 def _line(rng: random.Random) -> tuple:
     """A line of which a third belong to one customer, at times that keep hitting the 90 and 180 day limits."""
     customer = rng.choices(["busy", "Guest", "guest", "", f"c{rng.randrange(60)}"], [35, 10, 1, 1, 53])[0]

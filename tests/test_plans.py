@@ -33,12 +33,17 @@ def test_top_lists_are_cut_before_the_shuffle(plan):
     assert re.search(r"rank\(.*\), 1, Partial", plan("top_product_by_month"))
 
 
-@pytest.mark.parametrize(("name", "most"), [("visit_labels", 3), ("rolling_purchases", 4), ("feature_profile", 6)])
-def test_features_take_one_scan_no_join_and_no_python(plan, name, most):
+@pytest.mark.parametrize(
+    ("name", "aggregations", "window_levels"),
+    [("visit_labels", 1, 2), ("rolling_returns", 1, 3), ("rolling_purchases", 2, 3), ("feature_profile", 3, 4)],
+)
+def test_features_take_one_scan_no_join_and_no_python(plan, name, aggregations, window_levels):
     text = plan(name)
     assert text.count("ReadSchema") == 1
     assert not re.search("Join|Python|Pandas", text)
-    assert shuffles(text) <= most
+    assert shuffles(text) == aggregations + window_levels
+    # A shuffle by hand would send a busy customer's rows to one task without combining them first.
+    assert "REPARTITION" not in text
 
 
 def test_unused_features_are_pruned_down_to_the_scan(plan):

@@ -13,8 +13,7 @@ from ledgerlens.sources.files import Location
 from ledgerlens.sources.tables import in_batches, read_table
 from ledgerlens.streaming import jobs
 from tests.comparing import assert_matches_definition, assert_rows, defined
-from tests.made_up import START, add_part, odd_tables, write_tables
-from tests.test_training import few_trees
+from tests.made_up import START, add_part, few_trees, odd_tables, write_tables
 
 
 @pytest.fixture
@@ -76,8 +75,7 @@ def test_score_batches_may_come_backwards_and_twice(spark, odd_data, warehouse):
     batches = in_batches(read_table(spark, odd_data, "score_log"), "score_id", 3)
     for batch in [*reversed(batches), batches[1]]:
         monitoring.apply_scores(batch, warehouse)
-    stored = warehouse.keyed_table(monitoring.RISK_TABLE, ["model_name", "customer_id"]).read()
-    assert_matches_definition(stored, "upsert_customer_risk", odd_data)
+    assert_matches_definition(warehouse.read(monitoring.RISK_TABLE), "upsert_customer_risk", odd_data)
 
 
 def test_a_run_resumes_after_its_last_finished_stage_until_the_inputs_change(spark, tmp_path, warehouse, stop_once):

@@ -1,6 +1,5 @@
 """Trained models: held-out accuracy, the rules for their thresholds, and what they store."""
 
-from dataclasses import replace
 from fractions import Fraction
 from math import sqrt
 
@@ -17,7 +16,7 @@ from ledgerlens.operators.visits import LINE_KEY
 from ledgerlens.plans import customers
 from ledgerlens.plans import training as jobs
 from tests.comparing import area_by_pairs, assert_rows, defined, rows_of, run_sql
-from tests.made_up import frame
+from tests.made_up import few_trees, frame
 
 
 def held_out_area(scored: pd.DataFrame, label: str = "churn_label") -> float:
@@ -51,11 +50,6 @@ def assert_flags_at(scored: pd.DataFrame, threshold: float) -> None:
     assert (scored.at_risk == (scored.churn_risk_score >= scored.threshold)).all()
 
 
-def few_trees(recipe: recipes.Recipe) -> recipes.Recipe:
-    """For tests of what happens around the fit. Accuracy at full size is tested on its own."""
-    return replace(recipe, boosting=recipe.boosting and replace(recipe.boosting, trees=4))
-
-
 def test_the_forest_learns_the_recency_rule_and_stores_its_figures(spark, medium_data, warehouse):
     result = jobs.rfm_churn_forest(spark, medium_data, warehouse.root)
     assert_rows(result.select(result.columns[:5]), rows_of(defined("customer_rfm", medium_data)))

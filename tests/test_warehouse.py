@@ -9,7 +9,7 @@ from ledgerlens.errors import DataQualityError, SchemaError
 from ledgerlens.operators import quality
 from ledgerlens.runtime import broadcast_if_small, shared_folder
 from ledgerlens.sources.tables import read_ledger, read_table
-from ledgerlens.sources.warehouse import KeyedTable, Warehouse
+from ledgerlens.sources.warehouse import Warehouse
 from tests.comparing import assert_rows, plan_of
 from tests.made_up import frame
 
@@ -50,12 +50,14 @@ def test_append_missing_takes_nulls_as_equal(spark, warehouse):
     assert table.read().count() == 4
 
 
-def test_an_upsert_replaces_all_rows_of_a_key_and_survives_compaction(spark, warehouse):
-    table = KeyedTable(spark, warehouse.path("figures"), ["key"], max_deltas=2)
-    table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3)), label="one")
-    table.upsert(pairs(spark, ("a", 4), ("c", 5)), label="two")
-    assert_rows(table.with_stored(pairs(spark, ("a", 9))), [("a", 4), ("a", 9)])
-    table.upsert(pairs(spark, ("c", 6), ("c", 7)), label="three")
+def test_an_upsert_replaces_all_rows_of_a_key_and_survives_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("ledgerlens.sources.warehouse.MAX_UPSERT_VERSIONS", 2)
+    table = warehouse.table("figures")
+    table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3)), ["key"], label="one")
+    table.upsert(pairs(spark, ("a", 4), ("c", 5)), ["key"], label="two")
+    assert_rows(warehouse.read("figures"), [("a", 4), ("b", 3), ("c", 5)])
+    assert_rows(table.with_stored(pairs(spark, ("a", 9)), ["key"]), [("a", 4), ("a", 9)])
+    table.upsert(pairs(spark, ("c", 6), ("c", 7)), ["key"], label="three")
     assert_rows(table.read(), [("a", 4), ("b", 3), ("c", 6), ("c", 7)])
     assert len(table.versions()) == 1
     assert table.is_at("three")

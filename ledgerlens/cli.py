@@ -16,8 +16,7 @@ from ledgerlens.sources.warehouse import Warehouse
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
 
 
 def _run_job(arguments: argparse.Namespace) -> None:

@@ -15,7 +15,7 @@ from ledgerlens.operators.evaluation import LABEL, SCORE
 from ledgerlens.operators.visits import LINE_KEY
 from ledgerlens.plans.features import point_in_time_features, store_feature_table
 from ledgerlens.plans.stages import Run
-from ledgerlens.runtime import concurrently
+from ledgerlens.runtime import concurrently, materialize
 from ledgerlens.sources.tables import read_dictionary, read_ledger
 from ledgerlens.sources.warehouse import Warehouse
 
@@ -23,16 +23,11 @@ MODEL = "model"
 
 
 class Trained(NamedTuple):
-    """A saved model with its stored scores, the curve of its held-out rows and its threshold."""
+    """A saved model with its stored scores and the `threshold_curve` of its held-out rows."""
 
     model: PipelineModel
     scored: DataFrame
     curve: DataFrame
-    threshold: float
-
-    def flagged(self) -> DataFrame:
-        """The scored rows with ``threshold`` and ``at_risk``."""
-        return thresholds.flag_at_risk(self.scored.withColumn("threshold", F.lit(self.threshold)), self.threshold)
 
 
 def split_lines(feature_table: DataFrame) -> DataFrame:
@@ -40,8 +35,8 @@ def split_lines(feature_table: DataFrame) -> DataFrame:
     return splits.stratified_split(feature_table.withColumn(LABEL, F.col(LABEL).cast("int")), LINE_KEY, LABEL)
 
 
-def _model_card(recipe: Recipe, trained: Trained) -> DataFrame:
-    held_out, positive, flagged = F.col("is_test"), F.col(LABEL) == 1, F.col(SCORE) >= trained.threshold
+def _model_card(recipe: Recipe, trained: Trained, threshold: float) -> DataFrame:
+    held_out, positive, flagged = F.col("is_test"), F.col(LABEL) == 1, F.col("at_risk") == 1
     labelled = F.col(LABEL).isNotNull()
     return trained.scored.agg(
         F.lit(recipe.name).alias("model_name"),
@@ -50,33 +45,36 @@ def _model_card(recipe: Recipe, trained: Trained) -> DataFrame:
         F.count_if(held_out & labelled).alias("test_rows"),
         F.count_if(held_out & positive).alias("test_positives"),
         evaluation.roc_area(trained.curve).select("roc_auc").scalar().alias("roc_auc"),
-        F.lit(trained.threshold).alias("threshold"),
+        F.lit(threshold).alias("threshold"),
         F.count_if(held_out & flagged & positive).alias("true_positives"),
         F.count_if(held_out & flagged & ~positive).alias("false_positives"),
-        F.avg(flagged.cast("int")).alias("flagged_share"),
+        F.avg("at_risk").alias("flagged_share"),
     )
 
 
 def train_and_store(recipe: Recipe, split: DataFrame, warehouse: Warehouse) -> Trained:
-    """Train on the labelled training rows and score all rows with the model as saved.
+    """Train on the labelled training rows, then score and flag all rows with the model as saved.
 
     Stores ``model``, ``scores`` and ``model_card``, which holds the threshold and the held-out figures.
     """
     fitted = recipe.train(splits.training_rows(split).dropna(subset=LABEL))
     model = training.save_model(fitted, warehouse.output(MODEL))
-    scored = warehouse.store("scores", training.score(model, split).drop(*features.FEATURES))
+    scored = materialize(training.score(model, split).drop(*features.FEATURES))
     curve = evaluation.threshold_curve(evaluation.labelled_scores(splits.held_out_rows(scored)))
-    trained = Trained(model, scored, curve, recipe.pick_threshold(scored, curve))
-    warehouse.report("model_card", _model_card(recipe, trained))
+    threshold = recipe.pick_threshold(scored, curve)
+
+    flagged = thresholds.flag_at_risk(scored.withColumn("threshold", F.lit(threshold)), threshold)
+    trained = Trained(model, warehouse.store("scores", flagged), curve)
+    warehouse.report("model_card", _model_card(recipe, trained, threshold))
     return trained
 
 
 def release_model(recipe: Recipe, split: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """`train_and_store`, then store the trees in the form that scoring jobs load, and the flagged lines."""
+    """`train_and_store`, and also store the class metrics and the trees in the form that scoring jobs load."""
     trained = train_and_store(recipe, split, warehouse)
     warehouse.report("class_metrics", evaluation.class_metrics(splits.held_out_rows(trained.scored), 0.5))
     warehouse.store("deployed_trees", trees.export_trees(warehouse.spark, trained.model))
-    return warehouse.store("flagged_lines", trained.flagged())
+    return trained.scored
 
 
 def train_and_store_forest(rfm: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -125,7 +123,8 @@ def churn_forecast_backtest(spark: SparkSession, data_dir: str, output_dir: str
 def logistic_churn_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every line with a logistic regression, the yardstick that the boosted models have to beat."""
     warehouse = Warehouse.for_job(spark, output_dir, "logistic_churn_baseline")
-    return train_and_store(recipes.LOGISTIC, _split_feature_table(spark, data_dir, warehouse), warehouse).scored
+    trained = train_and_store(recipes.LOGISTIC, _split_feature_table(spark, data_dir, warehouse), warehouse)
+    return trained.scored.drop("threshold", "at_risk")
 
 
 def boosted_churn_scores(
@@ -134,7 +133,7 @@ def boosted_churn_scores(
     """Score every line with 100 boosted trees, and flag the lines that reach 0.6."""
     warehouse = Warehouse.for_job(spark, output_dir, "boosted_churn_scores")
     trained = train_and_store(recipe, _split_feature_table(spark, data_dir, warehouse), warehouse)
-    return trained.flagged().drop("threshold")
+    return trained.scored.drop("threshold")
 
 
 def weighted_boosted_churn(
@@ -150,7 +149,7 @@ def weighted_boosted_churn(
     warehouse.report("class_weight", splits.balancing_weight(splits.training_rows(trained.scored), LABEL))
     warehouse.report("class_metrics", evaluation.class_metrics(held_out, thresholds.AT_RISK_THRESHOLD))
     warehouse.report("first_feasible_threshold", thresholds.threshold_first_feasible(trained.curve))
-    return trained.flagged()
+    return trained.scored
 
 
 def tuned_boosted_churn(
@@ -163,7 +162,7 @@ def tuned_boosted_churn(
     warehouse = Warehouse.for_job(spark, output_dir, "tuned_boosted_churn")
     trained = train_and_store(recipe, _split_feature_table(spark, data_dir, warehouse), warehouse)
     warehouse.store("precision_recall_points", evaluation.precision_recall_points(trained.curve))
-    return trained.flagged()
+    return trained.scored
 
 
 def lean_churn_release(
@@ -202,7 +201,7 @@ def visit_churn_model(
     """Train on visits without hindsight, test on unseen customers, and score the still open visits too."""
     warehouse = Warehouse.for_job(spark, output_dir, "visit_churn_model")
     split = splits.random_split(point_in_time_features(spark, data_dir, warehouse.root), ["customer_id"])
-    return train_and_store(recipe, split, warehouse).flagged().drop("threshold")
+    return train_and_store(recipe, split, warehouse).scored.drop("threshold")
 
 
 def churn_model_comparison(

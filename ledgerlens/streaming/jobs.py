@@ -7,12 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.cleaning import decode_flags
 from ledgerlens.plans.scoring import load_deployed_model
+from ledgerlens.runtime import setting
 from ledgerlens.sources.clean_table import clean_table
 from ledgerlens.sources.tables import read_dictionary
 from ledgerlens.sources.warehouse import Warehouse
 from ledgerlens.streaming import sinks
 from ledgerlens.streaming.arrivals import catch_up, read_table_stream
 
+# Tasks add up their lines before the shuffle, which leaves one row per day and country at any scale.
+# Spark never merges state partitions, and each one writes its own files in every batch.
+_DAILY_STATE_PARTITIONS = 8
+
 
 def _ledger_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
     return decode_flags(read_table_stream(spark, data_dir, "ledger_export", warehouse))
@@ -35,7 +40,9 @@ def stream_irregular_order_alerts(spark: SparkSession, data_dir: str, output_dir
 def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep revenue and returns per day and country current; a late line corrects the day it belongs to."""
     warehouse = Warehouse.for_job(spark, output_dir, "stream_daily_revenue")
-    catch_up(sinks.daily_revenue(_ledger_stream(spark, data_dir, warehouse), warehouse))
+    writer = sinks.daily_revenue(_ledger_stream(spark, data_dir, warehouse), warehouse)
+    with setting(spark, "spark.sql.shuffle.partitions", _DAILY_STATE_PARTITIONS):
+        catch_up(writer)
     return warehouse.read(sinks.DAILY_REVENUE)
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ledgerlens.runtime import setting
 from ledgerlens.session import session_builder
 from ledgerlens.sources.warehouse import Warehouse
 from tests.made_up import odd_tables, write_tables
@@ -62,6 +63,5 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def many_ranges(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles in eight partitions, so that groups are really cut apart."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        yield

@@ -106,7 +106,7 @@ def test_the_full_run_stores_everything_and_redoes_only_a_failed_section(spark,
     clean = defined("merge_deliveries", odd_data).drop_columns("first_file_id").to_pandas()
     assert rows["lines/clean_transactions"] == len(clean)
     assert ingest.load_csv_export(warehouse.section("export")).count() == len(clean)
-    assert rows["line_model/flagged_lines"] == (clean.dropna().customer_id != "Guest").sum()
+    assert rows["line_model/scores"] == (clean.dropna().customer_id != "Guest").sum()
     pages = ["executive_page/executive_summary", "sales_performance_page/sales_performance", "rfm_model/scores"]
     assert all(rows[name] > 0 for name in [*pages, "sales_reports/top_product_by_month"])
 

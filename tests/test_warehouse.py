@@ -1,13 +1,14 @@
 """Stored tables change all at once or not at all, and inputs are held to their schemas."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import DataQualityError, SchemaError
 from ledgerlens.operators import quality
-from ledgerlens.runtime import broadcast_if_small, shared_folder
+from ledgerlens.runtime import broadcast_if_small, setting, shared_folder
 from ledgerlens.sources.tables import read_ledger, read_table
 from ledgerlens.sources.warehouse import Warehouse
 from tests.comparing import assert_rows, plan_of
@@ -42,7 +43,9 @@ def test_an_unpublished_table_cannot_be_read(warehouse):
         warehouse.read("figures")
 
 
-def test_append_missing_takes_nulls_as_equal(spark, warehouse):
+@pytest.mark.parametrize("small_batch", [True, False])
+def test_append_missing_takes_nulls_as_equal(spark, warehouse, monkeypatch, small_batch):
+    monkeypatch.setattr("ledgerlens.sources.warehouse.is_small", lambda rows: small_batch)
     table = warehouse.table("figures")
     table.append_missing(pairs(spark, ("a", 1), (None, None)), ["key", "value"])
     table.append_missing(pairs(spark, ("a", 1), (None, None), ("", 0), ("a", None)), ["key", "value"])
@@ -77,14 +80,19 @@ def test_jobs_default_to_a_new_folder_in_the_shared_one(spark):
     assert first.startswith(shared_folder(spark))
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    unconfigured = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    unconfigured.sparkContext.master = master
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(unconfigured)
+
+
 def test_only_a_side_within_the_limit_is_broadcast(spark):
     large, side = spark.range(100), spark.range(10)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         assert "Broadcast" in plan_of(large.join(broadcast_if_small(side, max_rows=10), "id"))
         assert "Broadcast" not in plan_of(large.join(broadcast_if_small(side, max_rows=9), "id"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_a_ledger_with_a_missing_or_retyped_column_is_refused(spark, odd_data, tmp_path):

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or turn CSV files into input tables."""
+"""The command line: list the jobs, run one, query what it stored, or turn CSV files into input tables."""
 
 import argparse
 import inspect
@@ -33,6 +33,12 @@ def _run_job(arguments: argparse.Namespace) -> None:
     result.show()
 
 
+def _query(arguments: argparse.Namespace) -> None:
+    spark = session_builder("sql").getOrCreate()
+    Warehouse(spark, arguments.output_dir).register_views()
+    spark.sql(arguments.query).show(truncate=False)
+
+
 def _load_table(arguments: argparse.Namespace) -> None:
     spark = session_builder(f"load {arguments.table}").getOrCreate()
     if arguments.table == "invoice_files":
@@ -54,6 +60,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--csv", action="store_true", help="with --output, also export the result as CSV")
     run.set_defaults(command=_run_job)
 
+    sql = commands.add_parser("sql", help="query the tables that a job stored")
+    sql.add_argument("output_dir", help="the job's output folder, or a section of it")
+    sql.add_argument("query", help="Spark SQL, in which each table goes by its folder name")
+    sql.set_defaults(command=_query)
+
     load = commands.add_parser("load", help="add CSV files to an input table")
     load.add_argument("table", choices=[name for name in INPUT_TABLES if name != "deployed_trees"])
     load.add_argument("source", help="CSV file or folder, with headers")

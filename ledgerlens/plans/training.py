@@ -19,8 +19,6 @@ from ledgerlens.runtime import concurrently, materialize
 from ledgerlens.sources.tables import read_dictionary, read_ledger
 from ledgerlens.sources.warehouse import Warehouse
 
-MODEL = "model"
-
 
 class Trained(NamedTuple):
     """A saved model with its stored scores and the `threshold_curve` of its held-out rows."""
@@ -58,7 +56,7 @@ def train_and_store(recipe: Recipe, split: DataFrame, warehouse: Warehouse) -> T
     Stores ``model``, ``scores`` and ``model_card``, which holds the threshold and the held-out figures.
     """
     fitted = recipe.train(splits.training_rows(split).dropna(subset=LABEL))
-    model = training.save_model(fitted, warehouse.output(MODEL))
+    model = training.save_model(fitted, warehouse.output("model"))
     scored = materialize(training.score(model, split).drop(*features.FEATURES))
     curve = evaluation.threshold_curve(evaluation.labelled_scores(splits.held_out_rows(scored)))
     threshold = recipe.pick_threshold(scored, curve)
@@ -81,7 +79,7 @@ def train_and_store_forest(rfm: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Train a forest on four fifths of the customers, and store it with all scores and its held-out figures."""
     split = warehouse.store("customers", splits.random_split(rfm, ["customer_id"]))
     fitted = training.train_random_forest(splits.training_rows(split), customers.RFM_FEATURES, "churn")
-    model = training.save_model(fitted, warehouse.output(MODEL))
+    model = training.save_model(fitted, warehouse.output("model"))
     majority = (F.col(SCORE) > 0.5).cast("int")
     scored = warehouse.store("scores", training.score(model, split).withColumn("predicted", majority))
 

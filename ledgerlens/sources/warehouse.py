@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 _VERSION = "version"
 _MARKER = "_PUBLISHED"
-_KEYED = "by."
+_FOLDER, _FULL, _DELTA, _KEYED = "folder", "full", "delta", "by."
 _LOGGED_ROWS = 20
 
 MAX_UPSERT_VERSIONS = 32
@@ -33,8 +33,9 @@ MAX_UPSERT_VERSIONS = 32
 class Version(NamedTuple):
     """One published write.
 
-    A ``full`` one replaces all rows before it, a ``delta`` adds to them, and one of a kind such as
-    ``by.customer_id`` replaces the rows that have the same values in the columns it names.
+    In a table, a ``full`` one replaces all rows before it, a ``delta`` adds to them, and one of a kind
+    such as ``by.customer_id`` replaces the rows that have the same values in the columns it names.
+    Any other output is a ``folder``, and is replaced as a whole.
     """
 
     number: int
@@ -58,7 +59,7 @@ class Output:
             if self._folder.has(f"{name}/{_MARKER}"):
                 number, kind, label = name.removeprefix(f"{_VERSION}=").rpartition("-")[0].split("-", 2)
                 live.append(Version(int(number), kind, label, f"{self.path}/{name}"))
-                if kind == "full":
+                if kind in (_FOLDER, _FULL):
                     break
         return live[::-1]
 
@@ -77,7 +78,7 @@ class Output:
         """Whether the latest write carries ``label``, which is how a repeated step knows that it is done."""
         return any(version.label == label for version in self.versions()[-1:])
 
-    def publish(self, write: Callable[[str], None], *, kind: str = "full", label: str = "run") -> str:
+    def publish(self, write: Callable[[str], None], *, kind: str = _FOLDER, label: str = "run") -> str:
         """Let ``write`` fill a new folder, then make that folder part of the output. Returns its path."""
         number = max((version.number for version in self.versions()), default=0) + 1
         name = f"{_VERSION}={number:09d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
@@ -120,11 +121,11 @@ class Table(Output):
 
         ``check`` sees the written rows before anyone else can; if it raises, the old table stays.
         """
-        return self._write(rows, "full", label, check)
+        return self._write(rows, _FULL, label, check)
 
     def append(self, rows: DataFrame, *, label: str = "run") -> DataFrame:
         """Add ``rows`` to the table and return them as stored."""
-        return self._write(rows, "delta", label)
+        return self._write(rows, _DELTA, label)
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], *, label: str = "run", partitions: Column | None = None
@@ -219,8 +220,14 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def names(self) -> list[str]:
-        """The names of the outputs that have been published."""
-        return [name for name in Location(self.spark, self.root).names() if self.output(name).exists()]
+        """The names of the published tables. Exports, models and sections are not among them."""
+        entries = Location(self.spark, self.root).names()
+        return [name for name in entries if any(write.kind != _FOLDER for write in self.output(name).versions())]
+
+    def register_views(self) -> None:
+        """Let SQL in this session query every table by its name, as it stands now."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
 
     def section(self, name: str) -> "Warehouse":
         """A warehouse inside this one, for outputs that belong together."""

@@ -43,17 +43,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether a few narrow columns of ``df`` may be broadcast. Counts it, so pass stored or materialized rows."""
-    return df.count() <= max_rows
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow, stored or materialized join side for broadcast if it `is_small`.
+    """Mark a narrow, stored or materialized join side for broadcast if it has at most ``max_rows`` rows.
 
     A larger side comes back unmarked and takes a shuffle join, whose hot keys Spark splits at run time.
     """
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 @contextmanager

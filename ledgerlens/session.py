@@ -7,7 +7,6 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Checkpoints hold whole tables, and a stream makes new ones in every batch.
-    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python call site of every column takes longer than building the columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerlens.runtime import broadcast_if_small, concurrently, is_small, materialize, new_folder
+from ledgerlens.runtime import broadcast_if_small, concurrently, materialize, new_folder
 from ledgerlens.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ _FOLDER, _FULL, _DELTA, _KEYED = "folder", "full", "delta", "by."
 _LOGGED_ROWS = 20
 
 MAX_UPSERT_VERSIONS = 32
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 class Version(NamedTuple):
@@ -137,7 +138,7 @@ class Table(Output):
         """
         if self.exists():
             stored = self.read(partitions)
-            if is_small(rows):
+            if rows.count() <= MAX_BROADCAST_HASHES:
                 # An anti join shuffles the table; the hashes of a small batch can thin it out in place first.
                 hashes = F.broadcast(rows.select(F.xxhash64(*key).alias("_hash")))
                 stored = stored.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")

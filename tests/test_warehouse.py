@@ -43,9 +43,9 @@ def test_an_unpublished_table_cannot_be_read(warehouse):
         warehouse.read("figures")
 
 
-@pytest.mark.parametrize("small_batch", [True, False])
-def test_append_missing_takes_nulls_as_equal(spark, warehouse, monkeypatch, small_batch):
-    monkeypatch.setattr("ledgerlens.sources.warehouse.is_small", lambda rows: small_batch)
+@pytest.mark.parametrize("max_hashes", [100, 1], ids=["broadcast", "shuffled"])
+def test_append_missing_takes_nulls_as_equal(spark, warehouse, monkeypatch, max_hashes):
+    monkeypatch.setattr("ledgerlens.sources.warehouse.MAX_BROADCAST_HASHES", max_hashes)
     table = warehouse.table("figures")
     table.append_missing(pairs(spark, ("a", 1), (None, None)), ["key", "value"])
     table.append_missing(pairs(spark, ("a", 1), (None, None), ("", 0), ("a", None)), ["key", "value"])

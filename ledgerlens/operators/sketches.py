@@ -7,11 +7,11 @@ from ledgerlens.functions.dates import period_start
 from ledgerlens.operators.cleaning import registered_only, valid_transactions
 
 
-def approx_customers_and_orders(ledger: DataFrame, sketch_bits: int = 15) -> DataFrame:
+def approx_customers_and_orders(ledger: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Distinct registered customers and invoices per month, per country, per both and overall.
 
     Each line enters one HyperLogLog sketch per measure, and the subtotals merge those sketches. The
-    standard error is about ``1.04 / sqrt(2 ** sketch_bits)``, which is 0.6% by default.
+    standard error is about ``1.04 / sqrt(2 ** sketch_bits)``, which is 0.8% by default.
     """
     counted = {"customer_estimate": "customer_id", "order_estimate": "invoice"}
     cells = (

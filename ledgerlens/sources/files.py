@@ -12,6 +12,10 @@ class Location:
         self._path = self._as_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether this is a single file rather than a folder."""
         return self._files.getFileStatus(self._path).isFile()

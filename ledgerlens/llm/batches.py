@@ -1,17 +1,18 @@
 """Handing texts from Spark to NumPy code in batches of bounded size, and keeping results in between."""
 
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from ledgerlens.llm.arrays import bounds_of, opens_run
-from ledgerlens.runtime import new_folder
+from ledgerlens.runtime import new_folder, setting
 
 BATCH_BYTES = 4 << 20
 
@@ -46,11 +47,32 @@ def per_text(
     return F.arrow_udf(apply, data_type)(utf8(column))
 
 
+def map_records(rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """Stream each partition through ``function``, for work that goes record by record, such as file access."""
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256))
+        pending, size = [], 0
+        for record in function(record for rows in slices for record in rows.to_pylist()):
+            pending.append(record)
+            size += sum(map(sys.getsizeof, record.values()))
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                pending, size = [], 0
+        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` as a table in the shared folder and read them back.
 
-    The table outlives any executor, and each of its readers pays only for the columns it needs.
+    The table outlives any executor, and each of its readers pays only for the columns it needs. The
+    shuffle files behind it are of no more use, so Spark is asked to free them as soon as it is written.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)

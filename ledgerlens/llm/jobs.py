@@ -1,13 +1,22 @@
 """Each text operator applied to the whole tables of a data folder, with one row per document or page."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import find_contamination
+from ledgerlens.llm.language_model import score_documents
 from ledgerlens.llm.line_quality import assess_lines
+from ledgerlens.llm.main_text import extract_main_text
 from ledgerlens.llm.mixing import Recipe, plan_mix
+from ledgerlens.llm.near_duplicates import JaccardJoin, near_duplicate_groups
 from ledgerlens.llm.personal_data import DETECTORS, find_personal_data
-from ledgerlens.llm.tables import on_all_cores, read_text_table
+from ledgerlens.llm.repeated_passages import remove_repeated_passages
+from ledgerlens.llm.tables import fold_of, on_all_cores, read_text_table
+from ledgerlens.llm.toxicity import ToxicityModel, fit_to_labels, score_toxicity
+from ledgerlens.llm.web_archive import WebArchive
+from ledgerlens.runtime import new_folder
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), budget_share=1.5, max_passes=2)
 
@@ -29,11 +38,33 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _held_out_of_toxicity() -> Column:
+    return fold_of("doc_id", 5) == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model that four fifths of ``docs`` and of the folder's labels give; the rest is left to test it."""
+    learns = ~_held_out_of_toxicity()
+    return fit_to_labels(docs.where(learns), read_text_table(spark, data_dir, "labels").where(learns))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under the `toxicity_model`, and whether it was held out of the training."""
+    docs = _texts(spark, data_dir)
+    scored = score_toxicity(on_all_cores(docs, "doc_id"), toxicity_model(spark, docs, data_dir))
+    return scored.select("doc_id", _held_out_of_toxicity().alias("held_out"), "score", "predicted")
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, the lines it loses by rule, and whether it is kept."""
     return assess_lines(on_all_cores(_texts(spark, data_dir), "doc_id")).drop("text", "clean_text")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at a Jaccard similarity of 0.9 on three-word shingles."""
+    return near_duplicate_groups(_texts(spark, data_dir), JaccardJoin(shingle_words=3, threshold=Fraction(9, 10)))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the undisguised finds."""
 
@@ -52,6 +83,36 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and a digest of the rest."""
+    return remove_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def web_archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages as indexed WARC files, then look up every URL and describe the records found."""
+    pages = read_text_table(spark, data_dir, "pages")
+    archive = WebArchive(spark, f"{output_dir or new_folder(spark, 'pages')}/archive").write(pages)
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    return archive.fetch(pages).select("page_id", size, "payload_digest", "record_type", "refers_to")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into the `TRAINING_MIX`."""
     return plan_mix(on_all_cores(read_text_table(spark, data_dir, "documents"), "doc_id"), TRAINING_MIX)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model that six sevenths of the corpus trained."""
+    return score_documents(_texts(spark, data_dir), held_out=fold_of("doc_id", 7) == 2)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the menus, adverts and comments around it."""
+    pages = on_all_cores(read_text_table(spark, data_dir, "pages"), "page_id")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")

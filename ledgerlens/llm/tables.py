@@ -21,3 +21,13 @@ def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
 def fold_of(key: str, folds: int) -> Column:
     """A number below ``folds`` that depends on the row's ``key`` alone; a null key counts as empty text."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def sample_texts(rows: DataFrame, column: str, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` distinct values of ``column``, drawn by hash, so that row order does not matter.
+
+    Only hashes are ranked, and the ``size`` chosen ones are broadcast to pick up their texts.
+    """
+    drawn = rows.select(column, F.xxhash64(F.lit(seed), column).alias("draw"))
+    chosen = drawn.select("draw").distinct().orderBy("draw").limit(size)
+    return drawn.join(F.broadcast(chosen), "draw", "semi").select(column).distinct()

@@ -36,11 +36,14 @@ class Words:
         bounds = np.frombuffer(offsets, np.int64, len(self.vocabulary) + 1)
         return np.frombuffer(letters, np.uint8, bounds[-1]), bounds
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each vocabulary entry. Unlike its id, this is the same in every batch."""
+    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each vocabulary entry, or of its ``first_bytes``, that is the same in every batch."""
         letters, bounds = self.spellings()
-        placed = (ranges(1, np.diff(bounds)) << 8 | letters).view(np.uint64)
-        return scramble(np.add.reduceat(scramble(placed * np.uint64(0x9E3779B97F4A7C15)), bounds[:-1]))
+        lengths = np.diff(bounds).clip(max=first_bytes)
+        if first_bytes:
+            letters = letters[ranges(bounds[:-1], lengths)]
+        placed = (ranges(1, lengths) << 8 | letters).view(np.uint64)
+        return scramble(np.add.reduceat(scramble(placed * np.uint64(0x9E3779B97F4A7C15)), bounds_of(lengths)[:-1]))
 
 
 def split_words(texts: Sequence[bytes], separators: bytes = WHITE_SPACE) -> Words:

@@ -117,17 +117,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the ``text`` of confirmed ``positives`` and of ``unlabelled`` rows, of which ``prior`` are toxic.
 
-    The prior lies strictly between 0 and 1. Copies of a text count once. Without rows of either kind
-    there is nothing to learn, and the model scores every text 0.
+    The prior lies strictly between 0 and 1. Copies of a text count once. Without rows of either kind,
+    or a term that tells them apart, there is nothing to learn, and the model scores every text 0.
     """
     of_positives = sample_texts(positives, "text", limits.max_positives, limits.seed)
     of_unlabelled = sample_texts(unlabelled, "text", limits.max_unlabelled, limits.seed + 1)
     both = of_positives.withColumn("positive", F.lit(True)).union(of_unlabelled.withColumn("positive", F.lit(False)))
     sample = stored(both, "toxicity-sample")
     n_positives, n_texts = sample.agg(F.count_if("positive"), F.count("*")).first()
-    if not 0 < n_positives < n_texts:
+    if not 0 < n_positives < n_texts or not (chosen := _telling_terms(sample, n_positives / n_texts, limits)):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
-    chosen = _telling_terms(sample, n_positives / n_texts, limits)
     terms, evidence = chosen["term"].to_numpy(), chosen["evidence"].to_numpy()
 
     def entries(texts: list[bytes]) -> list[tuple]:

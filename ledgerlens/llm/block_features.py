@@ -51,11 +51,12 @@ def _own_bits(element: Element) -> int:
 def tag_paths(page: Page) -> list[int]:
     """For each block, the `PATH_BITS` of all elements around it.
 
-    A form or another part that holds a ``main`` element only wraps the page, so the path starts anew there.
+    Whatever holds a ``main`` element only wraps the page, and so does a form that holds an article.
     """
+    inherited = {"main": 0, "article": ~(PATH_BITS["form"] | PATH_BITS["<form>"])}
     paths = [0]
     for element in page.elements[1:]:
-        paths.append(_own_bits(element) | (0 if element.tag == "main" else paths[element.parent]))
+        paths.append(_own_bits(element) | paths[element.parent] & inherited.get(element.tag, -1))
     return [paths[block.element] for block in page.blocks]
 
 

@@ -72,7 +72,8 @@ class _Layout:
         if part == "menu":
             content = self.links()
         elif part == "header":
-            content = (f"<h1>{self.words(3)}</h1>" if self.chance(0.3) else self.text(6)) + self.links() * self.chance(0.5)
+            name = f"<h1>{self.words(3)}</h1>" if self.chance(0.3) else self.text(6)
+            content = name + self.links() * self.chance(0.5)
         elif part == "comments":
             signed = self.chance(0.6)
             content = self.heading() + "".join(self.comment(signed) for _ in self.some(1, 6))
@@ -118,7 +119,7 @@ class _Layout:
         if self.chance(0.4):
             middle = self.part("main", middle) if self.announced == 1 else f"<div>{middle}</div>"
         page = several("header", "menu", "menu", "notice") + middle + several("footer", "footer", "notice")
-        return self.random.choice(["<html><body>{}", "<html><body><div>{}", "<body><table><tr><td>{}", "{}"]).format(page)
+        return self.random.choice(["<html><body>", "<html><body><div>", "<body><table><tr><td>", ""]) + page
 
 
 def labelled_versions(page: Page, layouts: int, seed: int) -> list[tuple[Page, list[bool]]]:

@@ -72,11 +72,11 @@ _DIGIT = "(?i:" + "|".join(DIGIT_NAMES) + ")"
 _DOT = _bracketed(r"(?i:dot)|\.") + r"|[ _-](?i:dot)[ _-](?=[A-Za-z0-9])"
 # A bare "at" is an everyday word, so it counts only in capitals or before a domain that is disguised too.
 _AT = _bracketed("(?i:at)|@") + rf"| @ | AT |[ _-](?i:at)[ _-](?=[A-Za-z0-9.-]{{1,255}}(?:{_DOT}))"
-_LETTER = r"A-Za-z\xc0-ɏ"
+_LETTER = r"A-Za-z\xc0-\u024f"
 
 TRANSDUCERS = (
-    Transducer(re.compile(r"[\xad​-‏⁠﻿]"), lambda _: ""),
-    Transducer(re.compile(r"[\xa0Ͱ-\U0001d7ff]+"), lambda match: match[0].translate(HOMOGLYPHS)),
+    Transducer(re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]"), lambda _: ""),
+    Transducer(re.compile(r"[\xa0\u0370-\U0001d7ff]+"), lambda match: match[0].translate(HOMOGLYPHS)),
     Transducer(
         re.compile(rf"(?<![{_LETTER}])({_DIGIT})(?![{_LETTER}])(?:[ -](?={_DIGIT}(?![{_LETTER}])))?", re.ASCII),
         lambda match: str(DIGIT_NAMES.index(match[1].lower())),

@@ -53,7 +53,8 @@ class _Sweep:
         of_states, squashed = of_states.copy(), np.tanh(self.cells)
         of_cells, earlier_cells, earlier_states = np.zeros((3, *self.cells.shape), self.cells.dtype)
         for before, rows in zip(self.steps, self.steps[1:]):
-            earlier_cells[rows], earlier_states[rows] = self.cells[before[: len(rows)]], self.states[before[: len(rows)]]
+            earlier_cells[rows] = self.cells[before[: len(rows)]]
+            earlier_states[rows] = self.states[before[: len(rows)]]
         by_write = (candidate - earlier_cells) * write * (1 - write)
         slopes = np.hstack([by_write, squashed * show * (1 - show), write * (1 - candidate**2)])
         state_by_cell, of_sums = show * (1 - squashed**2), np.empty_like(self.gates)

@@ -46,6 +46,7 @@ def fit(
     for step in range(steps):
         slopes = risk_slopes(examples.times(model["weights"]) + model["bias"], is_positive, prior)
         of_weights = np.bincount(examples.columns, examples.values * slopes[examples.rows], len(penalties))
-        optimiser.step({"weights": of_weights + penalties, "bias": slopes.sum(keepdims=True)}, 0.15 * (1 - step / steps))
+        gradients = {"weights": of_weights + penalties, "bias": slopes.sum(keepdims=True)}
+        optimiser.step(gradients, 0.15 * (1 - step / steps))
         np.maximum(model["weights"], 0, out=model["weights"])
     return model["weights"], float(model["bias"][0])

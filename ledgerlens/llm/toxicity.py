@@ -149,7 +149,8 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame, limits: TrainingLimits = T
     The other labels only serve to estimate the prior. Null labels and ids are ignored, and a document with
     several labels is a positive if any of them says so.
     """
-    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.bool_or(labels.toxic == 1).alias("toxic"))
+    is_toxic = F.bool_or(F.col("toxic") == 1).alias("toxic")
+    verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(is_toxic)
     toxic, judged = verdicts.agg(F.count_if("toxic"), F.count("*")).first()
     texts = docs.select("doc_id", "text")
     positives = texts.join(broadcast_if_small(verdicts.where("toxic").select("doc_id")), "doc_id", "semi")

@@ -2,13 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
@@ -43,23 +43,37 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, *, at_most: int | None = None) -> DataFrame:
     """Mark a narrow, stored or materialized join side for broadcast if it has at most ``max_rows`` rows.
 
     A larger side comes back unmarked and takes a shuffle join, whose hot keys Spark splits at run time.
+    The rows are counted, unless the caller knows how many there are ``at_most``.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if (df.count() if at_most is None else at_most) <= max_rows else df
+
+
+def group_totals(rows: DataFrame, key: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(*key).agg(*aggregates)``, for joining back to rows among which one key may be hot.
+
+    Spark splits a hot key only if it shuffles both sides for the join, and a plain aggregate would already
+    be in place. Grouping by a struct hides that, at the price of shuffling the totals once more.
+    """
+    totals = rows.groupBy(F.struct(*key).alias("_group")).agg(*aggregates)
+    return totals.select("_group.*", *totals.columns[1:])
 
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
     """Give a session setting another value for the length of a ``with`` block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

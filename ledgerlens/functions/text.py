@@ -6,22 +6,36 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WORD = r"[\p{L}\p{N}]"
 _SEPARATOR = r"[^\p{L}\p{N}]"
-_SEPARATOR_EXCEPT_SPACE = r"[^\p{L}\p{N} ]"
 _WORD_BREAK = "| "
 
 
-def title_case(text: Column | str) -> Column:
-    """Give every word an upper-case first character and a lower-case rest; the rest of the text stays.
-
-    ``initcap`` only starts words after a space, and would turn "TWO-TONE" into "Two-tone". So a break
+def _ascii_title_case(text: Column | str) -> Column:
+    """``initcap`` only starts words after a space, and would turn "TWO-TONE" into "Two-tone". So a break
     is put after every other separator and taken out again afterwards. A bar in the text gets its own
     break like any separator, which is why removing the breaks cannot touch the original text.
     """
-    broken = F.regexp_replace(text, _SEPARATOR_EXCEPT_SPACE, "$0" + _WORD_BREAK)
+    broken = F.regexp_replace(text, "[^A-Za-z0-9 ]", "$0" + _WORD_BREAK)
     return F.replace(F.initcap(broken), F.lit(_WORD_BREAK), F.lit(""))
 
 
+def title_case(text: Column | str) -> Column:
+    """Give every word an upper-case first character and a lower-case rest; the rest of the text stays.
+
+    ``initcap`` is faster, but right only for ASCII: elsewhere it gives title case, which for some letters
+    is not upper case, and it lowers signs that belong to no word.
+    """
+
+    def recased(run: Column) -> Column:
+        capitalised = F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
+        return F.when(run.rlike(_WORD), capitalised).otherwise(run)
+
+    runs = F.regexp_extract_all(text, F.lit(f"{_WORD}+|{_SEPARATOR}+"), 0)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, _ascii_title_case(text)).otherwise(F.array_join(F.transform(runs, recased), ""))
+
+
 def has_word(text: Column | str, words: Iterable[str]) -> Column:
     """Whether the text holds one of ``words`` as a whole word, in exactly that letter case."""
     choices = "|".join(re.escape(word) for word in words)

@@ -3,7 +3,8 @@
 SELECT * REPLACE (
     coalesce(array_to_string(list_transform(
         regexp_extract_all(coalesce(description, 'Unknown'), '[\p{L}\p{N}]+|[^\p{L}\p{N}]+'),
-        lambda piece: upper(left(piece, 1)) || lower(substr(piece, 2))), ''), '') AS description,
+        lambda piece: if(regexp_matches(piece, '[\p{L}\p{N}]'), upper(left(piece, 1)) || lower(substr(piece, 2)), piece)
+    ), ''), '') AS description,
     coalesce(customer_id, 'Guest') AS customer_id)
 FROM (
     SELECT * FROM invoice_lines

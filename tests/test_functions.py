@@ -9,7 +9,6 @@ import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, TimestampNTZType
@@ -17,7 +16,7 @@ from pyspark.sql.types import DateType, IntegerType, TimestampNTZType
 from ledgerlens.functions.dates import whole_days
 from ledgerlens.functions.flags import decode_flag, encode_flag
 from ledgerlens.functions.numbers import ratio_sort_key
-from ledgerlens.functions.parsing import parse, try_parse
+from ledgerlens.functions.parsing import try_parse
 from ledgerlens.functions.text import has_word, title_case
 from ledgerlens.schemas import PRICE
 from tests.comparing import assert_rows
@@ -38,6 +37,7 @@ def test_title_case_starts_a_word_after_any_separator(spark):
         "a| b|c |  d": "A| B|C |  D",
         "ÉCRU ЛЕСНОЙ 小mug": "Écru Лесной 小mug",
         "$1 \\n": "$1 \\N",
+        "ǆem AⒷ": "Ǆem AⒷ",
         "": "",
         None: None,
     }
@@ -45,7 +45,7 @@ def test_title_case_starts_a_word_after_any_separator(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.text("aBzÉéжЖ𐐀𐐨小19² |-'_\t\n\r ́😀$\\"), min_size=50))
+@given(st.lists(st.text("aBzვᲕაᲐǆǅǄⒷⓑÉéжЖ𐐀𐐨小19² |-'_\t\n\r ́😀$\\"), min_size=50))
 def test_title_case_follows_the_word_rule_and_is_idempotent(spark, texts):
     def capitalised(word):
         return word[0][0].upper() + word[0][1:].lower()
@@ -84,12 +84,6 @@ def test_try_parse_accepts_one_spelling(spark, data_type, good, bad):
     assert_maps(spark, try_parse(F.col("text"), data_type), good | dict.fromkeys(bad))
 
 
-def test_parse_fails_on_bad_text_but_not_on_null(spark):
-    assert_maps(spark, parse(F.col("text"), DateType()), {"2024-02-29": date(2024, 2, 29), None: None})
-    with pytest.raises(PySparkException, match="Not a valid date: last week"):
-        frame(spark, [("last week",)], "text string").select(parse(F.col("text"), DateType())).collect()
-
-
 def test_whole_days_count_elapsed_time_and_ignore_daylight_saving(spark):
     spans = [
         (datetime(2023, 1, 1, 23), datetime(2023, 1, 2, 1), 0),

@@ -23,7 +23,6 @@ STANDARD_CATEGORIES = (
 )
 
 MAX_INLINE_KEYWORDS = 2_000
-MAX_CATEGORIES = 200
 
 
 class CategoryDictionary:
@@ -42,16 +41,13 @@ class CategoryDictionary:
             in_order = sorted(first_entries, key=lambda entry: entry.entry_no)
             self._inline = {entry.keyword: entry.category for entry in in_order}
 
-    def categories(self) -> list[str]:
-        """Every category that a description can get. Features hold a column for each, so they must be few."""
+    def categories(self, limit: int) -> list[str] | None:
+        """Every category that a description can get, or None if there are more than ``limit``."""
         if self._inline is not None:
-            found = set(self._inline.values())
+            found = {OTHERS, *self._inline.values()}
         else:
-            distinct = self._entries.select("category").distinct()
-            found = {row.category for row in distinct.take(MAX_CATEGORIES + 1)}
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"A dictionary of broad categories may hold at most {MAX_CATEGORIES} of them.")
-        return sorted(found | {OTHERS})
+            found = {OTHERS, *(row.category for row in self._entries.select("category").distinct().take(limit + 1))}
+        return sorted(found) if len(found) <= limit else None
 
     def categorize(self, rows: DataFrame) -> DataFrame:
         """Add ``matched_keyword``, the leftmost keyword in ``description``, and its ``broad_category``."""

@@ -61,6 +61,11 @@ def valid_transactions(lines: DataFrame, exclude: Iterable[str] = FLAG_COLUMNS)
     return lines.where(unflagged(exclude))
 
 
+def goods_sold(lines: DataFrame) -> DataFrame:
+    """The plain sales in which goods left the shop; an export can hold others with no or negative units."""
+    return valid_transactions(lines).where(F.col("quantity") > 0)
+
+
 def line_amounts(lines: DataFrame) -> DataFrame:
     """Split each line into what was bought and what was returned.
 

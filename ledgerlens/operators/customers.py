@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import days, period_start, whole_days
 from ledgerlens.functions.flags import unflagged
-from ledgerlens.functions.numbers import as_fraction, money, ratio, ratio_sort_key, sum_money, sum_units, value_of
+from ledgerlens.functions.numbers import as_fraction, money, ratio, ratio_sort_key, sum_money, value_of
 from ledgerlens.operators.cleaning import registered_only, valid_transactions
 from ledgerlens.operators.ranking import top_list, value_ranks
 from ledgerlens.operators.sales import order_totals, sales_totals
@@ -87,29 +87,22 @@ def rfm_before_cutoff(ledger: DataFrame, horizon_days: int = CHURN_DAYS) -> Data
     return with_recency(summary, cutoff).select("customer_id", *RFM_FEATURES, churn.alias("churn"))
 
 
-def orders_placed(ledger: DataFrame) -> DataFrame:
-    """The distinct pairs of registered customer and invoice that count towards frequency."""
-    return registered_only(ledger).where(is_rfm_purchase()).select("customer_id", "invoice").distinct()
+def activity_totals(ledger: DataFrame) -> DataFrame:
+    """Each customer's frequency, monetary value and last purchase date; guests have no frequency.
 
-
-def add_up_activity(parts: DataFrame) -> DataFrame:
-    """Combine rows of frequency, monetary value and last purchase date into one per customer."""
-    return parts.groupBy("customer_id").agg(
-        sum_units("frequency").alias("frequency"),
-        sum_money("monetary_value").alias("monetary_value"),
-        F.max("last_purchase_date").alias("last_purchase_date"),
-    )
-
-
-def new_activity(new_lines: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """What some more lines add to each customer, given those of their `orders_placed` not seen before."""
-    from_lines = new_lines.select(
-        "customer_id",
-        F.when(is_rfm_purchase(), value_of(new_lines)).alias("monetary_value"),
-        F.col("invoice_date").alias("last_purchase_date"),
+    Unlike `rfm` this works on streams, which cannot count distinct values but can drop repeated rows.
+    """
+    orders = registered_only(ledger).where(is_rfm_purchase()).select("customer_id", "invoice").distinct()
+    lines = ledger.select("customer_id", "invoice_date", F.when(is_rfm_purchase(), value_of(ledger)).alias("value"))
+    return (
+        lines.unionByName(orders, allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(
+            F.count("invoice").alias("frequency"),
+            sum_money("value").alias("monetary_value"),
+            F.max("invoice_date").alias("last_purchase_date"),
+        )
     )
-    from_orders = new_orders.select("customer_id", F.lit(1).alias("frequency"))
-    return add_up_activity(from_lines.unionByName(from_orders, allowMissingColumns=True))
 
 
 def top_rfm_customers(ledger: DataFrame, k: int = 10) -> DataFrame:
@@ -130,14 +123,14 @@ def customer_lifetime_value(ledger: DataFrame, min_lifespan_days: int = MIN_LIFE
     """
     sales = valid_transactions(ledger)
     lifespan = F.greatest(whole_days(F.min("invoice_date"), F.max("invoice_date")), F.lit(min_lifespan_days))
-    lifespans = registered_only(sales).groupBy("customer_id").agg(lifespan.alias("lifespan_days"))
-    typical_lifespan = lifespans.agg(F.avg("lifespan_days")).scalar()
-
-    customers = sales.groupBy("customer_id").agg(
-        sum_money(value_of(sales)).alias("revenue"),
-        F.count_distinct("invoice").alias("order_count"),
-        lifespan.alias("lifespan_days"),
+    customers = materialize(
+        sales.groupBy("customer_id").agg(
+            sum_money(value_of(sales)).alias("revenue"),
+            F.count_distinct("invoice").alias("order_count"),
+            lifespan.alias("lifespan_days"),
+        )
     )
+    typical_lifespan = registered_only(customers).agg(F.avg("lifespan_days")).scalar()
     return customers.select(
         "customer_id",
         "revenue",

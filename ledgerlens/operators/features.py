@@ -8,17 +8,18 @@ happened later, which makes them the better choice for a model that has to forec
 from collections.abc import Iterable, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import whole_days
+from ledgerlens.functions.dates import day_number, days, whole_days
 from ledgerlens.functions.numbers import EPSILON, money, ratio, relative_change, sample_deviation
 from ledgerlens.operators.categories import CategoryDictionary
 from ledgerlens.operators.cleaning import registered_only
 from ledgerlens.operators.customers import latest_time
-from ledgerlens.operators.history import TIME, previous, with_history_sums, with_neighbours
+from ledgerlens.operators.history import CUSTOMER, TIME, previous, with_history_sums, with_neighbours
 from ledgerlens.operators.quality import profile
 from ledgerlens.operators.visits import (
+    CATEGORY,
     LABEL_DAYS,
     LINE_KEY,
     VISIT_KEY,
@@ -88,6 +89,42 @@ def _category_features(categories: Sequence[str]) -> dict[str, Column]:
     }
 
 
+def _category_mix(per_category: DataFrame, key: Sequence[Column | str]) -> DataFrame:
+    """`_category_features` from one row of ``recent_units`` per category."""
+    units = F.col("recent_units")
+    return per_category.groupBy(*key).agg(
+        F.count_if(units > 0).cast("double").alias("category_diversity_90d"),
+        F.when(F.sum(units) > 0, ratio(F.max(units), F.sum(units))).otherwise(0).alias("top_category_share_90d"),
+    )
+
+
+def _rolling_category_mix(measures: DataFrame, window_days: int) -> DataFrame:
+    """The category features per visit for any number of categories, each rolled like a customer of its own.
+
+    A visit gets a row only for the categories bought in its own span of ``window_days`` or the one before.
+    """
+    span = F.floor(day_number(TIME) / window_days)
+    bought = measures.groupBy(*VISIT_KEY, CATEGORY).agg(F.sum("units").alias("units"))
+    nearby = bought.select(CUSTOMER, CATEGORY, F.explode(F.array(span, span + 1)).alias("span")).distinct()
+    asked = bought.select(*VISIT_KEY, span.alias("span")).distinct().join(nearby, [CUSTOMER, "span"])
+    cells = (
+        bought.unionByName(asked, allowMissingColumns=True)
+        .groupBy(F.struct(CUSTOMER, CATEGORY).alias(CUSTOMER), TIME)
+        .agg(F.zeroifnull(F.sum("units")).alias("units"))
+    )
+    rolled = with_history_sums(cells, trailing={"recent_units": "units"}, trailing_days=window_days)
+    return _category_mix(rolled, [F.col(CUSTOMER)[CUSTOMER].alias(CUSTOMER), TIME])
+
+
+def _gap_measures(steps: str) -> dict[str, str]:
+    """Every line or visit follows a gap, except for the customer's very first."""
+    return {
+        "gap_count": f"{steps} - if(previous_invoice_date IS NULL, 1, 0)",
+        "gap_days": _GAP_DAYS,
+        "gap_squares": f"{_GAP_DAYS} * {_GAP_DAYS}",
+    }
+
+
 def _interval_features() -> dict[str, Column]:
     gaps, total = F.col("gap_count"), F.col("gap_days")
     return {
@@ -116,14 +153,7 @@ def rolling_features(
         trailing["recent_orders"], carry = _ORDERS_STARTED, ["last_invoice"]
         derived |= _order_features()
 
-    # Every line or visit follows a gap, except for the customer's very first.
-    steps = {"line": "line_count", "visit": "1"}[grain]
-    intervals = {
-        "gap_count": f"{steps} - if(previous_invoice_date IS NULL, 1, 0)",
-        "gap_days": _GAP_DAYS,
-        "gap_squares": f"{_GAP_DAYS} * {_GAP_DAYS}",
-    }
-
+    intervals = _gap_measures({"line": "line_count", "visit": "1"}[grain])
     sums = with_history_sums(
         visit_totals(measures),
         carry=carry,
@@ -132,9 +162,41 @@ def rolling_features(
         to_date=intervals if grain == "visit" else None,
         trailing_days=window_days,
     )
+    if CATEGORY in measures.columns:
+        sums = sums.join(_rolling_category_mix(measures, window_days), list(VISIT_KEY))
     return sums.withColumns(derived)
 
 
+def last_visit_features(measures: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """The `LEAN_FEATURES` of `rolling_features` at each customer's last visit, with all their ``line_count``.
+
+    Only that one frame is added up. The ``measures`` name their `CATEGORY` and have dates without times, so
+    the calendar bounds a customer's window.
+    """
+    in_order = Window.partitionBy(CUSTOMER).orderBy(TIME)
+    last_time = F.max(TIME).over(Window.partitionBy(CUSTOMER))
+    in_frame = (F.col(TIME) < last_time) & (F.col(TIME) >= last_time - days(window_days))
+    visits = visit_totals(measures).withColumns(
+        {"in_frame": in_frame} | {f"previous_{name}": F.lag(name).over(in_order) for name in (TIME, "last_invoice")}
+    )
+    recent = {f"recent_{name}": name for name in ("line_count", "units", "spend")} | {"recent_orders": _ORDERS_STARTED}
+    sums = {name: f"if(in_frame, {sql}, 0)" for name, sql in recent.items()} | _gap_measures("line_count")
+    totals = visits.groupBy(CUSTOMER).agg(
+        F.max(TIME).alias(TIME),
+        F.sum("line_count").alias("line_count"),
+        *(F.sum(F.expr(sql)).alias(name) for name, sql in sums.items()),
+    )
+    per_category = (
+        measures.groupBy(*VISIT_KEY, CATEGORY)
+        .agg(F.sum("units").alias("units"))
+        .withColumn("in_frame", in_frame)
+        .groupBy(CUSTOMER, CATEGORY)
+        .agg(F.sum(F.expr(sums["recent_units"])).alias("recent_units"))
+    )
+    derived = totals.withColumns(_order_features() | _interval_features())
+    return derived.join(_category_mix(per_category, [CUSTOMER]), CUSTOMER)
+
+
 def with_trends(visits: DataFrame) -> DataFrame:
     """Add the relative change of rolling spend and orders since the previous visit."""
     rolling = dict(zip(TREND_FEATURES, ("spend_90d", "orders_90d"), strict=True))
@@ -167,7 +229,7 @@ def _is_finite(feature: str) -> str:
     return f"(abs({feature}) < double('infinity'))"
 
 
-def feature_profile(visits: DataFrame) -> DataFrame:
+def feature_profile(visits: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
     """Per feature of `labelled_visit_features`: the lines on which it is missing or infinite, and its range.
 
     A visit stands in for its lines as two weighted rows, its first line and all later ones.
@@ -183,10 +245,10 @@ def feature_profile(visits: DataFrame) -> DataFrame:
             "total_rows": "coalesce(sum(lines), 0)",
             "missing_rows": f"coalesce(sum(lines) FILTER (WHERE {name} IS NULL), 0)",
             "infinite_rows": f"coalesce(sum(lines) FILTER (WHERE NOT {_is_finite(name)}), 0)",
-            "min_value": f"min({name})",
-            "max_value": f"max({name})",
+            "min_value": f"double(min({name}))",
+            "max_value": f"double(max({name}))",
         }
-        for name in FEATURES
+        for name in columns
     }
     return profile(lines, "feature_name", figures)
 
@@ -210,7 +272,7 @@ def narrow_numerics(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def churn_feature_table(visits: DataFrame) -> DataFrame:
     """From stored `labelled_visit_features`, the training table: one filled row per line, in narrow types."""
-    lines = per_line(narrow_numerics(visits, ["churn_label"]))
+    lines = per_line(visits.withColumn("churn_label", F.col("churn_label").cast("tinyint")))
     return narrow_numerics(sanitize_features(lines), FEATURES).select(*LINE_KEY, *FEATURES, "churn_label")
 
 

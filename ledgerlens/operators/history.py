@@ -3,13 +3,15 @@
 A wholesale buyer can own a third of all rows, so a plain ``Window.partitionBy("customer_id")`` would
 leave one task with a third of the work. Here every window is split in two levels:
 
-* within one day of one customer, which settles everything for the visits inside that day;
-* across the *edges* of a customer's days, the first and last visit of each, which makes at most two
-  rows per calendar day however busy the customer is.
+* within one time slot of one customer, which settles everything for the visits inside that slot;
+* across the *edges* of a customer's slots, the first and last visit of each, which makes at most two
+  rows per slot of the calendar however busy the customer is.
+
+A slot is a day, which holds at most 86,400 visits if times are whole seconds. For finer times, set
+`SLOTS_PER_DAY` in the session, for instance to 24. That changes how work is split, but no result.
 
 Rows pass from one level to the next by re-keying the window, so the input is read once, and nothing is
-joined back or materialized. The input has one row per ``customer_id`` and ``invoice_date``, and the
-day's number in `DAY`.
+joined back or materialized. The input has one row per ``customer_id`` and ``invoice_date``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,13 +21,14 @@ from pyspark.sql import functions as F
 
 CUSTOMER = "customer_id"
 TIME = "invoice_date"
-DAY = "visit_day"
 NEXT_TIME = f"next_{TIME}"
+SLOT = "time_slot"
+SLOTS_PER_DAY = "spark.ledgerlens.slotsPerDay"
 
-_WITHIN_DAY = f"PARTITION BY {CUSTOMER}, {DAY} ORDER BY {TIME}"
+_WITHIN_SLOT = f"PARTITION BY {CUSTOMER}, {SLOT} ORDER BY {TIME}"
 # All edges of a customer form one partition, while every inner visit is left in one of its own.
-_ACROSS_DAYS = f"PARTITION BY {CUSTOMER}, _inner_time ORDER BY {DAY}"
-_HELPERS = ("_opens_day", "_closes_day", "_inner_time")
+_ACROSS_SLOTS = f"PARTITION BY {CUSTOMER}, _inner_time ORDER BY {SLOT}"
+_HELPERS = ("_opens_slot", "_closes_slot", "_inner_time")
 
 
 def previous(name: str) -> Column:
@@ -37,40 +40,48 @@ def _with_sql(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
-def _link_within_days(visits: DataFrame, carry: Sequence[str]) -> DataFrame:
-    links = {f"previous_{name}": f"lag({name}) OVER ({_WITHIN_DAY})" for name in (TIME, *carry)}
-    linked = _with_sql(visits, links | {NEXT_TIME: f"lead({TIME}) OVER ({_WITHIN_DAY})"})
+def _slots_per_day(visits: DataFrame) -> int:
+    return int(visits.sparkSession.conf.get(SLOTS_PER_DAY, "1"))
+
+
+def _link_within_slots(visits: DataFrame, carry: Sequence[str]) -> DataFrame:
+    if SLOT not in visits.columns:
+        minute = f"1440L * unix_date(date({TIME})) + 60 * hour({TIME}) + minute({TIME})"
+        visits = _with_sql(visits, {SLOT: f"floor(({minute}) * {_slots_per_day(visits)} / 1440)"})
+    links = {f"previous_{name}": f"lag({name}) OVER ({_WITHIN_SLOT})" for name in (TIME, *carry)}
+    linked = _with_sql(visits, links | {NEXT_TIME: f"lead({TIME}) OVER ({_WITHIN_SLOT})"})
     opens, closes = f"previous_{TIME} IS NULL", f"{NEXT_TIME} IS NULL"
     return _with_sql(
-        linked, {"_opens_day": opens, "_closes_day": closes, "_inner_time": f"if({opens} OR {closes}, NULL, {TIME})"}
+        linked, {"_opens_slot": opens, "_closes_slot": closes, "_inner_time": f"if({opens} OR {closes}, NULL, {TIME})"}
     )
 
 
-def _link_across_days(visits: DataFrame, carry: Sequence[str]) -> DataFrame:
-    edges = f"({_ACROSS_DAYS}, {TIME})"
+def _link_across_slots(visits: DataFrame, carry: Sequence[str]) -> DataFrame:
+    edges = f"({_ACROSS_SLOTS}, {TIME})"
     links = {
-        f"previous_{name}": f"if(_opens_day, lag({name}) OVER {edges}, previous_{name})" for name in (TIME, *carry)
+        f"previous_{name}": f"if(_opens_slot, lag({name}) OVER {edges}, previous_{name})" for name in (TIME, *carry)
     }
-    return _with_sql(visits, links | {NEXT_TIME: f"if(_closes_day, lead({TIME}) OVER {edges}, {NEXT_TIME})"})
+    return _with_sql(visits, links | {NEXT_TIME: f"if(_closes_slot, lead({TIME}) OVER {edges}, {NEXT_TIME})"})
 
 
 def with_neighbours(visits: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Add the time of the customer's next visit, and the time and ``carry`` columns of the previous one."""
-    return _link_across_days(_link_within_days(visits, carry), carry).drop(*_HELPERS)
+    return _link_across_slots(_link_within_slots(visits, carry), carry).drop(*_HELPERS)
 
 
 def _with_expiries(visits: DataFrame, days: int) -> DataFrame:
     """Repeat visits, marked in ``_is_expiry``, at the moment ``days`` later when they leave a trailing frame.
 
-    Edges can see that the customer does not come on that later day, and then spare the row.
+    Edges can see that the customer does not come in that later slot, and then spare the row.
     """
-    visits_then = f"count(*) OVER ({_ACROSS_DAYS} RANGE BETWEEN {days} FOLLOWING AND {days} FOLLOWING)"
+    slots = days * _slots_per_day(visits)
+    visits_then = f"count(*) OVER ({_ACROSS_SLOTS} RANGE BETWEEN {slots} FOLLOWING AND {slots} FOLLOWING)"
     copies = f"if(_inner_time IS NOT NULL OR {visits_then} > 0, array(false, true), array(false))"
     repeated = _with_sql(visits, {"_is_expiry": copies}).withColumn("_is_expiry", F.explode("_is_expiry"))
     return _with_sql(
         repeated,
         {
-            DAY: f"if(_is_expiry, {DAY} + {days}, {DAY})",
+            SLOT: f"if(_is_expiry, {SLOT} + {slots}, {SLOT})",
             TIME: f"if(_is_expiry, {TIME} + INTERVAL {days} DAYS, {TIME})",
         },
     )
@@ -101,28 +112,30 @@ def with_history_sums(
     trailing, to_date, lifetime = dict(trailing or {}), dict(to_date or {}), dict(lifetime or {})
     measures = trailing | to_date | lifetime
 
-    # Within a day: inner visits already know their neighbours, so the closing visit can take their total.
-    so_far_today = f"({_WITHIN_DAY} ROWS UNBOUNDED PRECEDING)"
+    # Within a slot: inner visits already know their neighbours, so the closing visit can take their total.
+    so_far = f"({_WITHIN_SLOT} ROWS UNBOUNDED PRECEDING)"
     inner_totals = {
-        f"_inner_{name}": f"sum(if(_inner_time IS NULL, 0, {measure})) OVER {so_far_today}"
+        f"_inner_{name}": f"sum(if(_inner_time IS NULL, 0, {measure})) OVER {so_far}"
         for name, measure in measures.items()
     }
-    rows = _with_sql(_link_within_days(visits, carry), inner_totals)
-
-    # Across days: the opening visit learns the balance that each frame has at the start of its day.
-    frames = (
-        dict.fromkeys(trailing, f"{trailing_days} PRECEDING AND 1 PRECEDING")
-        | dict.fromkeys(to_date, "UNBOUNDED PRECEDING AND 1 PRECEDING")
-        | dict.fromkeys(lifetime, "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    rows = _with_sql(_link_within_slots(visits, carry), inner_totals)
+
+    # Across slots: the opening visit learns the balance that each frame has at the start of its slot.
+    def up_to(name: str, last_slot: str) -> str:
+        frame = f"{_ACROSS_SLOTS} RANGE BETWEEN UNBOUNDED PRECEDING AND {last_slot}"
+        return f"coalesce(sum({name} + if(_closes_slot, _inner_{name}, 0)) OVER ({frame}), 0)"
+
+    expired = f"{trailing_days * _slots_per_day(visits) + 1} PRECEDING"
+    whole_slots = (
+        {name: f"{up_to(name, '1 PRECEDING')} - {up_to(name, expired)}" for name in trailing}
+        | {name: up_to(name, "1 PRECEDING") for name in to_date}
+        | {name: up_to(name, "UNBOUNDED FOLLOWING") for name in lifetime}
     )
-    balances = {}
-    for name, frame in frames.items():
-        whole_days = f"sum({name} + if(_closes_day, _inner_{name}, 0)) OVER ({_ACROSS_DAYS} RANGE BETWEEN {frame})"
-        balances[f"_balance_{name}"] = f"if(_opens_day, coalesce({whole_days}, 0), 0)"
-    rows = _with_sql(_with_sql(_link_across_days(rows, carry), measures), balances)
-
-    # Within a day again: start from the balance, add each visit and take off each expiry.
-    in_order = f"({_WITHIN_DAY}, _is_expiry ROWS UNBOUNDED PRECEDING)"
+    balances = {f"_balance_{name}": f"if(_opens_slot, {sql}, 0)" for name, sql in whole_slots.items()}
+    rows = _with_sql(_with_sql(_link_across_slots(rows, carry), measures), balances)
+
+    # Within a slot again: start from the balance, add each visit and take off each expiry.
+    in_order = f"({_WITHIN_SLOT}, _is_expiry ROWS UNBOUNDED PRECEDING)"
     sums = (
         {name: f"sum(if(_is_expiry, -{name}, _balance_{name} + {name})) OVER {in_order} - {name}" for name in trailing}
         | {name: f"sum(if(_is_expiry, 0, _balance_{name} + {name})) OVER {in_order}" for name in to_date}

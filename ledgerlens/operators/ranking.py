@@ -5,7 +5,7 @@ customers form a single group. Here the rows are cut into sorted ranges of about
 is accumulated by its own task, starting from the totals of the ranges before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,11 +31,16 @@ def one_range_per_task(rows: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    measures: Sequence[str],
+    combine: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
     """Add ``running_<m>``, the sum up to and including the row, and ``total_<m>`` per group and measure.
 
     Rows should be distinct in ``by`` and ``order``: aggregate ties first, as a tie cannot be cut apart.
+    Instead of summing, ``combine`` may take the minimum or the maximum.
     """
     ranges = sorted_ranges(rows, [*by, *order])
 
@@ -44,13 +49,13 @@ def running_totals(
     earlier = in_group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         ranges.groupBy(*by, RANGE)
-        .agg(*(F.sum(m).alias(m) for m in measures))
+        .agg(*(combine(m).alias(m) for m in measures))
         .select(
             *by,
             RANGE,
             F.lit(True).alias("_opening"),
-            *(F.sum(m).over(in_group).alias(f"total_{m}") for m in measures),
-            *(F.sum(m).over(earlier).alias(m) for m in measures),
+            *(combine(m).over(in_group).alias(f"total_{m}") for m in measures),
+            *(combine(m).over(earlier).alias(m) for m in measures),
         )
     )
 
@@ -62,7 +67,7 @@ def running_totals(
     return (
         one_range_per_task(ranges.unionByName(openings, allowMissingColumns=True), ranges)
         .withColumns(
-            {f"running_{m}": F.sum(m).over(so_far) for m in measures}
+            {f"running_{m}": combine(m).over(so_far) for m in measures}
             | {f"total_{m}": F.first(f"total_{m}").over(so_far) for m in measures}
         )
         .where(F.col("_opening").isNull())
@@ -70,6 +75,18 @@ def running_totals(
     )
 
 
+def with_latest(rows: DataFrame, marks: DataFrame, by: Sequence[str], time: str, value: str) -> DataFrame:
+    """An as-of join: add ``value`` from the group's last mark at or before the row's ``time``, or null.
+
+    Of marks at one time the greatest value wins. Rows and marks are sorted together instead of being
+    paired, and a cut can fall between rows of one time, so neither a group nor a tie is a hot key.
+    """
+    probes = rows.withColumn("_spread", F.xxhash64(*rows.columns))
+    events = probes.unionByName(marks.select(*by, time, F.struct(time, value).alias("mark")), allowMissingColumns=True)
+    latest = running_totals(events, by, [time, F.asc_nulls_first("_spread"), "mark"], ["mark"], F.max)
+    return latest.dropna(subset="_spread").select(*rows.columns, F.col("running_mark")[value].alias(value))
+
+
 def value_ranks(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct value: ``rows_below`` it, ``rows_up_to`` it and ``total_rows``."""
     counts = rows.groupBy(*by, value).agg(F.count("*").alias("rows"))

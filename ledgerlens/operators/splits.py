@@ -95,3 +95,20 @@ def with_class_weights(split: DataFrame, label: str) -> DataFrame:
 def sample_rows(rows: DataFrame, key: Sequence[str], n: int, seed: int = SEED) -> DataFrame:
     """Exactly ``n`` rows without replacement, or all if fewer, independently of any split with that seed."""
     return rows.orderBy(F.xxhash64(F.lit("sample"), F.lit(seed), *key), *key).limit(n)
+
+
+def weighted_draw(rows: DataFrame, key: Sequence[str], label: str, weight: str, n: int, seed: int = SEED) -> DataFrame:
+    """About ``n`` of the stored ``rows``, with ``weight`` scaled up so that both labels, 0 and 1, keep their totals.
+
+    The rarer label gets up to half of the draw.
+    """
+    positive = F.col(label) == 1
+    counts = rows.agg(F.count_if(positive), F.count_if(~positive)).first()
+    shares = [max(n / 2, n - other) / max(own, 1) for own, other in (counts, counts[::-1])]
+    is_drawn = _draw([label, *key], seed) / 2.0**_DRAW_BITS < F.when(positive, shares[0]).otherwise(shares[1])
+
+    def scale(of_label: Column) -> Column:
+        return ratio(F.sum(F.when(of_label, F.col(weight))), F.sum(F.when(of_label & is_drawn, F.col(weight))))
+
+    scales = rows.agg(scale(positive), scale(~positive)).first()
+    return rows.where(is_drawn).withColumn(weight, F.col(weight) * F.when(positive, scales[0]).otherwise(scales[1]))

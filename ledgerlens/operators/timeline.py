@@ -12,6 +12,7 @@ from ledgerlens.functions.dates import whole_days
 from ledgerlens.operators.history import CUSTOMER, TIME
 from ledgerlens.operators.ranking import RANGE, one_range_per_task, sorted_ranges
 from ledgerlens.operators.visits import LABEL_DAYS, LINE_KEY, churned
+from ledgerlens.runtime import broadcast_if_small
 
 # What orders the lines that share a timestamp.
 TIE_BREAKERS = ("invoice", "stockcode", "description", "quantity", "price", "country")
@@ -22,8 +23,11 @@ def _handovers(ranges: DataFrame) -> DataFrame:
 
     Only a range's first and last customer can go on elsewhere, so there are at most two rows per range.
     """
+    most = 2 * ranges.rdd.getNumPartitions()
+    at_edges = ranges.groupBy(RANGE).agg(F.explode(F.array(F.min(CUSTOMER), F.max(CUSTOMER))).alias(CUSTOMER))
     parts = (
-        ranges.groupBy(CUSTOMER, RANGE, TIME)
+        ranges.join(broadcast_if_small(at_edges, at_most=most), [CUSTOMER, RANGE], "left_semi")
+        .groupBy(CUSTOMER, RANGE, TIME)
         .count()
         .groupBy(CUSTOMER, RANGE)
         .agg(
@@ -36,7 +40,7 @@ def _handovers(ranges: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy(CUSTOMER).orderBy(RANGE)
     open_visit_lines = F.sum("last_visit_lines").over(Window.partitionBy(CUSTOMER, "last_time").orderBy(RANGE))
-    return (
+    handovers = (
         parts.withColumn("open_visit_lines", open_visit_lines)
         .select(
             CUSTOMER,
@@ -49,6 +53,7 @@ def _handovers(ranges: DataFrame) -> DataFrame:
         )
         .dropna(how="all", subset=["_time_before", "_time_after"])
     )
+    return broadcast_if_small(handovers, at_most=most)
 
 
 def line_sequence(lines: DataFrame, shown: Sequence[str] = TIE_BREAKERS[:2]) -> DataFrame:
@@ -66,7 +71,7 @@ def line_sequence(lines: DataFrame, shown: Sequence[str] = TIE_BREAKERS[:2]) ->
     ranges = sorted_ranges(narrow, narrow.columns).drop("_rest")
     in_range = Window.partitionBy(CUSTOMER, RANGE).orderBy(TIME, *shown)
     in_visit = Window.partitionBy(CUSTOMER, RANGE, TIME).orderBy("line_seq")
-    informed = one_range_per_task(ranges, ranges).join(F.broadcast(_handovers(ranges)), [CUSTOMER, RANGE], "left")
+    informed = one_range_per_task(ranges, ranges).join(_handovers(ranges), [CUSTOMER, RANGE], "left")
     linked = informed.withColumns(
         {
             "line_seq": F.zeroifnull("_lines_before") + F.row_number().over(in_range),

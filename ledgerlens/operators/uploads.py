@@ -7,8 +7,8 @@ from pyspark.sql.types import DateType
 from ledgerlens.functions.flags import is_guest
 from ledgerlens.functions.parsing import try_parse
 from ledgerlens.operators.categories import CategoryDictionary
-from ledgerlens.operators.features import LEAN_FEATURES, rolling_features, sanitize_features
-from ledgerlens.operators.visits import line_measures
+from ledgerlens.operators.features import LEAN_FEATURES, last_visit_features, rolling_features, sanitize_features
+from ledgerlens.operators.visits import MAX_CATEGORY_COLUMNS, line_measures
 
 _REQUIRED = ("customer_id", "invoice_date", "invoice", "quantity", "price")
 
@@ -30,33 +30,34 @@ def unusable_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.withColumn("problem", _problem()).dropna(subset="problem")
 
 
-def upload_measures(uploads: DataFrame, dictionary: CategoryDictionary) -> DataFrame:
+def upload_measures(
+    uploads: DataFrame, dictionary: CategoryDictionary, max_columns: int = MAX_CATEGORY_COLUMNS
+) -> DataFrame:
     """`line_measures` of the usable rows. A negative quantity is a return, and repeated rows all count."""
     lines = uploads.where(_problem().isNull()).withColumns(
         {"invoice_date": _date().cast("timestamp_ntz"), "is_return": F.col("quantity") < 0}
     )
-    return line_measures(lines, dictionary)
+    return line_measures(lines, dictionary, max_columns)
 
 
 def upload_features(measures: DataFrame) -> DataFrame:
-    """From `upload_measures`, the released model's six features and ``line_count`` per customer and date.
+    """From `upload_measures`, the released model's six features per customer and date.
 
     They come from the same code as the training table, so that scoring cannot drift from training.
     """
     return sanitize_features(rolling_features(measures), LEAN_FEATURES).select(
-        "customer_id", F.col("invoice_date").cast("date"), *LEAN_FEATURES, "line_count"
+        "customer_id", F.col("invoice_date").cast("date"), *LEAN_FEATURES
     )
 
 
 def latest_features(measures: DataFrame) -> DataFrame:
-    """Per customer: the usable ``row_count``, the ``last_purchase_date`` and the features on that date."""
-    return (
-        upload_features(measures)
-        .groupBy("customer_id")
-        .agg(
-            F.sum("line_count").alias("row_count"),
-            F.max("invoice_date").alias("last_purchase_date"),
-            F.max_by(F.struct(*LEAN_FEATURES), "invoice_date").alias("latest"),
-        )
-        .select("customer_id", "row_count", "last_purchase_date", "latest.*")
+    """Per customer: the usable ``row_count``, the ``last_purchase_date`` and the features on that date.
+
+    The `upload_measures` must have been made with ``max_columns=0``.
+    """
+    return sanitize_features(last_visit_features(measures), LEAN_FEATURES).select(
+        "customer_id",
+        F.col("line_count").alias("row_count"),
+        F.col("invoice_date").cast("date").alias("last_purchase_date"),
+        *LEAN_FEATURES,
     )

@@ -7,25 +7,31 @@ over the lines. That cuts the rows going through the windows by the size of a ty
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import day_number, whole_days
+from ledgerlens.functions.dates import whole_days
 from ledgerlens.functions.numbers import ratio, sample_deviation
 from ledgerlens.operators.categories import OTHERS, STANDARD_CATEGORIES, CategoryDictionary
 from ledgerlens.operators.cleaning import line_amounts
-from ledgerlens.operators.history import CUSTOMER, DAY, NEXT_TIME, TIME, previous, with_neighbours
+from ledgerlens.operators.history import CUSTOMER, NEXT_TIME, TIME, previous, with_neighbours
 
 VISIT_KEY = (CUSTOMER, TIME)
 LINE_KEY = (*VISIT_KEY, "visit_line")
 LABEL_DAYS = 90
+CATEGORY = "broad_category"
+MAX_CATEGORY_COLUMNS = 32
 
 _INVOICE_KEY = (*VISIT_KEY, "invoice")
 _CATEGORY_UNITS = "category_units_"
 _LINES_PER_CHUNK = 100_000
 
 
-def line_measures(lines: DataFrame, dictionary: CategoryDictionary | None = None) -> DataFrame:
+def line_measures(
+    lines: DataFrame, dictionary: CategoryDictionary | None = None, max_columns: int = MAX_CATEGORY_COLUMNS
+) -> DataFrame:
     """Each line's customer, time and invoice with what it adds to its visit; all other columns are sums.
 
-    With a ``dictionary``, the units bought are also given per category; see `category_columns`.
+    With a ``dictionary`` of up to ``max_columns`` categories, the units bought are also given in
+    `category_columns`, which need no shuffle of their own. With a larger one each row names its `CATEGORY`.
+    The features come out the same either way.
     """
     lines = line_amounts(lines)
     measures = {
@@ -36,11 +42,13 @@ def line_measures(lines: DataFrame, dictionary: CategoryDictionary | None = None
         "returned_units": "return_qty",
     }
     if dictionary:
-        categories = dictionary.categories()
-        number = F.array_position(F.lit(categories), F.col("broad_category"))
-        lines = dictionary.categorize(lines).withColumn("category_number", number)
-        for n in range(1, len(categories) + 1):
-            measures[f"{_CATEGORY_UNITS}{n}"] = f"if(category_number = {n}, purchase_quantity, 0)"
+        lines = dictionary.categorize(lines)
+        if categories := dictionary.categories(max_columns):
+            lines = lines.withColumn("category_number", F.array_position(F.lit(categories), F.col(CATEGORY)))
+            for n in range(1, len(categories) + 1):
+                measures[f"{_CATEGORY_UNITS}{n}"] = f"if(category_number = {n}, purchase_quantity, 0)"
+        else:
+            measures[CATEGORY] = CATEGORY
     return lines.selectExpr(*_INVOICE_KEY, *(f"{sql} AS {name}" for name, sql in measures.items()))
 
 
@@ -50,12 +58,12 @@ def category_columns(measures: DataFrame) -> list[str]:
 
 
 def _sums(measures: DataFrame) -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in measures.columns if name not in _INVOICE_KEY]
+    return [F.expr(f"sum({name}) AS {name}") for name in measures.columns if name not in (*_INVOICE_KEY, CATEGORY)]
 
 
 def invoice_totals(measures: DataFrame) -> DataFrame:
-    """Add up `line_measures`, or earlier results of this function, per customer, time and invoice."""
-    return measures.groupBy(*_INVOICE_KEY).agg(*_sums(measures))
+    """Add up `line_measures`, or earlier results of this function, per customer, time, invoice and `CATEGORY`."""
+    return measures.groupBy(*_INVOICE_KEY, *{CATEGORY}.intersection(measures.columns)).agg(*_sums(measures))
 
 
 def visit_totals(measures: DataFrame) -> DataFrame:
@@ -66,30 +74,30 @@ def visit_totals(measures: DataFrame) -> DataFrame:
     """
     totals = _sums(measures)
     if "invoice" in measures.columns:
-        measures = invoice_totals(measures)
+        measures = invoice_totals(measures.drop(CATEGORY))
         totals += [
             F.count("*").alias("invoice_count"),
             F.min("invoice").alias("first_invoice"),
             F.max("invoice").alias("last_invoice"),
         ]
-    return measures.groupBy(*VISIT_KEY).agg(*totals).withColumn(DAY, day_number(TIME))
+    return measures.groupBy(*VISIT_KEY).agg(*totals)
 
 
 def linked_visits(lines: DataFrame) -> DataFrame:
     """Each visit's ``line_count`` and the times of the customer's previous and next visit."""
-    visits = lines.groupBy(*VISIT_KEY).agg(F.count("*").alias("line_count"))
-    return with_neighbours(visits.withColumn(DAY, day_number(TIME)))
+    return with_neighbours(lines.groupBy(*VISIT_KEY).agg(F.count("*").alias("line_count")))
 
 
 def spread_over_lines(visits: DataFrame, lines_per_chunk: int = _LINES_PER_CHUNK) -> DataFrame:
     """Repeat each visit ``line_count`` times, numbered in ``visit_line``.
 
-    A large visit is dealt out in chunks first, so that no single task has to produce all its lines.
+    Only a large visit is shuffled: it is dealt out in chunks, so that no single task produces all its lines.
     """
     first, count = F.col("_first_line"), F.col("line_count")
+    chunks = visits.withColumn("_first_line", F.explode(F.sequence(F.lit(1), count, F.lit(lines_per_chunk))))
     return (
-        visits.withColumn("_first_line", F.explode(F.sequence(F.lit(1), count, F.lit(lines_per_chunk))))
-        .repartition(*VISIT_KEY, first)
+        chunks.where(count <= lines_per_chunk)
+        .union(chunks.where(count > lines_per_chunk).repartition(*VISIT_KEY, first))
         .withColumn("visit_line", F.explode(F.sequence(first, F.least(first + lines_per_chunk - 1, count))))
         .withColumn("visit_line", F.col("visit_line").cast("int"))
         .drop("_first_line")

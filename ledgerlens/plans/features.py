@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, features, quality, splits, timeline, visits
+from ledgerlens.errors import DataQualityError
+from ledgerlens.operators import cleaning, features, splits, timeline, visits
 from ledgerlens.operators.categories import CategoryDictionary
 from ledgerlens.operators.evaluation import LABEL
 from ledgerlens.operators.visits import LINE_KEY, VISIT_KEY
@@ -25,8 +26,10 @@ def _measures(spark: SparkSession, data_dir: str, dictionary: CategoryDictionary
 def store_feature_table(ledger: DataFrame, dictionary: CategoryDictionary, warehouse: Warehouse) -> DataFrame:
     """Replace the training table. Labels are checked and gaps are reported before anything is filled."""
     per_visit = materialize(features.labelled_visit_features(ledger, dictionary))
-    quality.require_not_null(per_visit, [LABEL])
-    warehouse.report("feature_profile", features.feature_profile(per_visit))
+    profile = features.feature_profile(per_visit, [LABEL, *features.FEATURES]).toArrow()
+    if unlabelled := profile["missing_rows"][0].as_py():
+        raise DataQualityError(f"{unlabelled} lines have no label.")
+    warehouse.report("feature_profile", ledger.sparkSession.createDataFrame(profile[1:]).coalesce(1))
     return warehouse.store(FEATURE_TABLE, features.churn_feature_table(per_visit))
 
 

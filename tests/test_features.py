@@ -1,7 +1,9 @@
 """Categories, labels and features on cases small enough to work out by hand."""
 
 from datetime import datetime, timedelta
+from itertools import product
 from statistics import stdev
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from ledgerlens.operators import cleaning, customers, features, timeline, visits
 from ledgerlens.operators.categories import CategoryDictionary
 from ledgerlens.schemas import CATEGORY_KEYWORDS, INVOICE_LINES
 from ledgerlens.sources.tables import read_ledger, read_table
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_definition, assert_rows, rows_of
 from tests.made_up import KEYWORDS, START, frame
 
 # The third visit comes exactly 90 days after the first, and the fourth 90 days and 23 hours after the third.
@@ -50,7 +52,8 @@ def test_the_leftmost_whole_keyword_decides_the_category(spark, max_inline):
     ]
     dictionary = CategoryDictionary(frame(spark, KEYWORDS, CATEGORY_KEYWORDS), max_inline)
     assert_rows(dictionary.categorize(frame(spark, [row[:1] for row in expected], "description string")), expected)
-    assert dictionary.categories() == sorted({category for _, category, _ in KEYWORDS})
+    assert dictionary.categories(8) == sorted({category for _, category, _ in KEYWORDS})
+    assert dictionary.categories(7) is None
 
 
 def test_without_keywords_everything_is_others(spark):
@@ -86,6 +89,30 @@ def test_line_features_by_hand(ledger, dictionary):
     )
 
 
+def test_the_mix_of_250_categories_by_hand(spark):
+    words = ["K" + "".join(pair) for pair in product(ascii_lowercase, repeat=2)][:250]
+    keywords = [(n, f"category {n}", word) for n, word in enumerate(words)]
+    many = CategoryDictionary(frame(spark, keywords, CATEGORY_KEYWORDS))
+    lines = [("I1", "10", word, 1, JAN_1, 1, "c1", "France") for word in words]
+    lines += [("I2", "10", words[0], 50, time, 1, "c1", "France") for time in (JAN_31, APR_1, JUL_1)]
+    rolling = features.rolling_features(visits.line_measures(cleaning.clean(frame(spark, lines, INVOICE_LINES)), many))
+    assert_rows(
+        rolling.select("invoice_date", *features.CATEGORY_FEATURES),
+        [(JAN_1, 0, 0), (JAN_31, 250, 1 / 250), (APR_1, 250, 51 / 300), (JUL_1, 0, 0)],
+    )
+
+
+def test_categories_as_rows_give_the_same_mix_as_columns(spark, odd_data, dictionary):
+    measures = visits.line_measures(cleaning.registered_only(read_ledger(spark, odd_data)), dictionary, max_columns=0)
+    mix = features.rolling_features(measures).select(*visits.VISIT_KEY, *features.CATEGORY_FEATURES)
+    assert_matches_definition(mix, "rolling_category_mix", odd_data)
+
+
+def test_copies_in_georgian_capitals_clean_to_one_line(spark):
+    copies = [("I1", "10", text, 1, JAN_1, 1, "c1", "France") for text in ("ვარდი", "ᲕᲐᲠᲓᲘ")]
+    assert_rows(cleaning.clean(frame(spark, copies, INVOICE_LINES)).select("description"), [("Ვარდი",)])
+
+
 def test_a_return_is_activity_but_no_purchase(ledger):
     assert_rows(customers.rfm(ledger), [("c1", 3, 74, 0, 0)])
     assert_rows(customers.rfm(ledger.where(F.col("invoice").isin("I1", "C2"))), [("c1", 1, 40, 0, 0)])

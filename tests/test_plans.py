@@ -5,6 +5,9 @@ import re
 import pytest
 
 from ledgerlens.catalog import all_jobs
+from ledgerlens.operators import uploads, visits
+from ledgerlens.runtime import materialize
+from ledgerlens.sources.tables import read_dictionary, read_ledger, read_table
 from tests.comparing import plan_of
 
 JOBS = all_jobs()
@@ -53,3 +56,21 @@ def test_unused_features_are_pruned_down_to_the_scan(plan):
 @pytest.mark.parametrize("name", ["customer_rfm", "customer_lifetime_value", "zero_price_descriptions"])
 def test_table_wide_figures_need_no_join_or_window(plan, name):
     assert not re.search("Join|Cartesian|Window", plan(name))
+
+
+def test_lifetime_values_do_not_scan_the_ledger_again_for_the_mean_lifespan(plan):
+    assert "ReadSchema" not in plan("customer_lifetime_value")
+
+
+def test_only_large_visits_are_shuffled_to_be_spread_over_their_lines(spark, small_data):
+    per_visit = materialize(visits.linked_visits(read_ledger(spark, small_data)))
+    text = plan_of(visits.spread_over_lines(per_visit, lines_per_chunk=500))
+    assert shuffles(text) == 1
+    assert re.search(r"line_count#\d+L <= 500.*line_count#\d+L > 500.*\) Exchange", text, re.DOTALL)
+
+
+def test_the_latest_upload_features_need_no_rolling_frame(spark, small_data):
+    rows, dictionary = read_table(spark, small_data, "scoring_uploads"), read_dictionary(spark, small_data)
+    text = plan_of(uploads.latest_features(uploads.upload_measures(rows, dictionary, max_columns=0)))
+    assert shuffles(text) == 5
+    assert "RangeFrame" not in text

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import day_number
 from ledgerlens.operators import history, ranking, timeline, visits
+from ledgerlens.runtime import setting
 from ledgerlens.schemas import INVOICE_LINES
 from tests.comparing import assert_rows
 from tests.made_up import START, frame
@@ -22,6 +22,13 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.fixture(params=[1, 24], ids=["days", "hours"])
+def slots_per_day(spark, request):
+    with setting(spark, history.SLOTS_PER_DAY, request.param):
+        yield request.param
+
+
+@pytest.mark.usefixtures("slots_per_day")
 @pytest.mark.parametrize("days", [1, 3, 90])
 def test_history_sums_match_a_scan_of_each_customer(spark, days):
     rng = random.Random(days)
@@ -31,6 +38,8 @@ def test_history_sums_match_a_scan_of_each_customer(spark, days):
         for customer, count in steps.items()
         for _ in range(count)
     }
+    # Two crowded stretches lie exactly a frame apart, so that visits expire inside an hour.
+    events |= {("busy", START + timedelta(day, minutes=rng.randrange(150))) for day in [0, days] * 40}
     rows = [(*event, rng.randint(-5, 20)) for event in sorted(events)]
 
     expected = []
@@ -54,27 +63,32 @@ def test_history_sums_match_a_scan_of_each_customer(spark, days):
     rise = "if(amount > previous_amount, 1, 0)"
     table = frame(spark, rows, "customer_id string, invoice_date timestamp_ntz, amount long")
     summed = history.with_history_sums(
-        table.withColumn(history.DAY, day_number("invoice_date")),
+        table,
         carry=["amount"],
         trailing={"recent": "amount", "recent_rises": rise},
         to_date={"rises": rise},
         lifetime={"total": "amount"},
         trailing_days=days,
     )
-    assert_rows(summed.drop("amount", history.DAY), expected)
+    assert_rows(summed.drop("amount", history.SLOT), expected)
 
 
 def test_one_customer_with_all_visits_is_spread_over_the_tasks(spark):
     time = F.expr("timestampadd(MINUTE, int(id) * 7, TIMESTAMP_NTZ '2023-01-01 00:00:00')")
-    table = spark.range(40_000).withColumns(
-        {"customer_id": F.lit("busy"), "invoice_date": time, history.DAY: day_number(time)}
-    )
+    table = spark.range(40_000).withColumns({"customer_id": F.lit("busy"), "invoice_date": time})
     linked = history.with_neighbours(table).where(F.col(history.NEXT_TIME) > history.previous("invoice_date"))
     summed = history.with_history_sums(table, trailing={"recent": "id"}).where(F.col("recent") > 0)
     assert largest_share(linked) < 0.2
     assert largest_share(summed) < 0.2
 
 
+def test_one_day_with_all_visits_is_spread_over_the_tasks_by_finer_slots(spark):
+    time = F.expr("timestampadd(SECOND, int(id) * 2, TIMESTAMP_NTZ '2023-01-01 00:00:00')")
+    table = spark.range(40_000).withColumns({"customer_id": F.lit("busy"), "invoice_date": time})
+    with setting(spark, history.SLOTS_PER_DAY, 288):
+        assert largest_share(history.with_history_sums(table, trailing={"recent": "id"}).where("recent > 0")) < 0.2
+
+
 def test_one_invoice_with_all_lines_is_numbered_by_several_tasks(spark):
     lines = [("I1", f"{n % 40:02}", "Mug", n, START, 1, "busy", "France") for n in range(2000)]
     sequence = timeline.line_sequence(frame(spark, lines, INVOICE_LINES))
@@ -107,6 +121,15 @@ def test_running_totals_carry_over_from_range_to_range(spark):
     assert_rows(totals.select("grp", "place", "running_amount", "total_amount"), expected)
 
 
+def test_an_as_of_join_reaches_across_ranges_and_splits_a_tie(spark):
+    asked = [(n, "hot", 5) for n in range(900)] + [(-1, "hot", 0), (-2, "cold", 9)]
+    known = [("hot", 1, "z"), ("hot", 5, "a"), ("hot", 5, "b"), ("hot", 6, "c")]
+    rows, marks = frame(spark, asked, "n int, grp string, t int"), frame(spark, known, "grp string, t int, v string")
+    joined = ranking.with_latest(rows, marks, ["grp"], "t", "v")
+    assert_rows(joined.select("n", "v"), [(n, "b") for n in range(900)] + [(-1, None), (-2, None)])
+    assert largest_share(joined.dropna()) < 0.25
+
+
 @pytest.mark.parametrize("fraction", [0, 0.5, 0.95, 1])
 def test_exact_quantile_interpolates_like_numpy(spark, fraction):
     rng = random.Random(3)

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.errors import ModelError
 from ledgerlens.operators.evaluation import LABEL, SCORE
-from ledgerlens.operators.splits import SEED, balancing_weight
+from ledgerlens.operators.splits import SEED, balancing_weight, weighted_draw
 from ledgerlens.runtime import materialize
 from ledgerlens.sources.warehouse import Output
 
 WEIGHT = "weight"
+MAX_FIT_ROWS = 20_000_000
 
 _MAX_ROWS_PER_TASK = 2_000_000
 # Declares both classes, so that a forest that has seen only one still gives a probability of churn.
@@ -40,15 +41,20 @@ def distinct_weighted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").cast("double").alias(WEIGHT))
 
 
-def laid_out_for_fitting(examples: DataFrame, features: Sequence[str]) -> DataFrame:
+def laid_out_for_fitting(
+    examples: DataFrame, features: Sequence[str], label: str = LABEL, max_rows: int | None = None
+) -> DataFrame:
     """Materialize ``examples`` with their feature vector, in an arrangement that depends only on their values.
 
     MLlib samples per partition, so this is what makes a seeded fit repeatable. A fit runs hundreds of
     short jobs, whose cost is the tasks to schedule plus the rows per task; about the square root of the
-    row count in tasks keeps both small.
+    row count in tasks keeps both small. More than ``max_rows`` weighted examples give way to a `weighted_draw`.
     """
     examples = materialize(examples)
     count = examples.count()
+    if max_rows and count > max_rows:
+        examples = materialize(weighted_draw(examples, features, label, WEIGHT, max_rows))
+        count = examples.count()
     if not count:
         raise ModelError("There are no rows to learn from.")
     tasks = math.ceil(max(math.sqrt(count) / 50, count / _MAX_ROWS_PER_TASK))
@@ -56,8 +62,10 @@ def laid_out_for_fitting(examples: DataFrame, features: Sequence[str]) -> DataFr
     return materialize(assembler(features).transform(arranged).drop(*features))
 
 
-def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    classifier = estimator.setLabelCol(label).fit(laid_out_for_fitting(examples, features))
+def _fit(
+    estimator: Estimator, examples: DataFrame, features: Sequence[str], label: str, max_rows: int | None = None
+) -> PipelineModel:
+    classifier = estimator.setLabelCol(label).fit(laid_out_for_fitting(examples, features, label, max_rows))
     return PipelineModel([assembler(features), classifier])
 
 
@@ -82,11 +90,14 @@ def train_boosted(
     depth: int = 5,
     min_leaf_rows: int = 20,
     balanced: bool = False,
+    max_fit_rows: int = MAX_FIT_ROWS,
     seed: int = SEED,
 ) -> PipelineModel:
     """Gradient-boosted trees. With ``balanced``, the rows labelled 1 together weigh as much as the rest.
 
     A leaf needs ``min_leaf_rows`` distinct rows, or it would memorise single, heavily weighted churners.
+    Every level of every tree is a pass over the distinct rows. Beyond ``max_fit_rows`` of them, the trees
+    are fitted to a draw of about that many, in which each label keeps its total weight.
     """
     examples = distinct_weighted(train, [*features, label])
     if balanced:
@@ -102,7 +113,7 @@ def train_boosted(
         weightCol=WEIGHT,
         seed=seed,
     )
-    return _fit(estimator, examples, features, label)
+    return _fit(estimator, examples, features, label, max_fit_rows)
 
 
 def train_random_forest(

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.models import recipes, training, trees
+from ledgerlens.models import recipes, releases, training, trees
 from ledgerlens.models.recipes import Recipe
 from ledgerlens.operators import customers, evaluation, features, splits, thresholds
 from ledgerlens.operators.evaluation import LABEL, SCORE
@@ -21,11 +21,12 @@ from ledgerlens.sources.warehouse import Warehouse
 
 
 class Trained(NamedTuple):
-    """A saved model with its stored scores and the `threshold_curve` of its held-out rows."""
+    """A saved model with its stored scores, the `threshold_curve` of its held-out rows and its threshold."""
 
     model: PipelineModel
     scored: DataFrame
     curve: DataFrame
+    threshold: float
 
 
 def split_lines(feature_table: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def split_lines(feature_table: DataFrame) -> DataFrame:
     return splits.stratified_split(feature_table.withColumn(LABEL, F.col(LABEL).cast("int")), LINE_KEY, LABEL)
 
 
-def _model_card(recipe: Recipe, trained: Trained, threshold: float) -> DataFrame:
+def _model_card(recipe: Recipe, trained: Trained) -> DataFrame:
     held_out, positive, flagged = F.col("is_test"), F.col(LABEL) == 1, F.col("at_risk") == 1
     labelled = F.col(LABEL).isNotNull()
     return trained.scored.agg(
@@ -43,7 +44,7 @@ def _model_card(recipe: Recipe, trained: Trained, threshold: float) -> DataFrame
         F.count_if(held_out & labelled).alias("test_rows"),
         F.count_if(held_out & positive).alias("test_positives"),
         evaluation.roc_area(trained.curve).select("roc_auc").scalar().alias("roc_auc"),
-        F.lit(threshold).alias("threshold"),
+        F.lit(trained.threshold).alias("threshold"),
         F.count_if(held_out & flagged & positive).alias("true_positives"),
         F.count_if(held_out & flagged & ~positive).alias("false_positives"),
         F.avg("at_risk").alias("flagged_share"),
@@ -62,16 +63,17 @@ def train_and_store(recipe: Recipe, split: DataFrame, warehouse: Warehouse) -> T
     threshold = recipe.pick_threshold(scored, curve)
 
     flagged = thresholds.flag_at_risk(scored.withColumn("threshold", F.lit(threshold)), threshold)
-    trained = Trained(model, warehouse.store("scores", flagged), curve)
-    warehouse.report("model_card", _model_card(recipe, trained, threshold))
+    trained = Trained(model, warehouse.store("scores", flagged), curve, threshold)
+    warehouse.report("model_card", _model_card(recipe, trained))
     return trained
 
 
 def release_model(recipe: Recipe, split: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """`train_and_store`, and also store the class metrics and the trees in the form that scoring jobs load."""
+    """`train_and_store`, then store the class metrics and the trees, and publish the release for scoring."""
     trained = train_and_store(recipe, split, warehouse)
     warehouse.report("class_metrics", evaluation.class_metrics(splits.held_out_rows(trained.scored), 0.5))
     warehouse.store("deployed_trees", trees.export_trees(warehouse.spark, trained.model))
+    releases.publish_release(releases.Release(trained.model, trained.threshold), warehouse)
     return trained.scored
 
 

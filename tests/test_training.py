@@ -1,5 +1,6 @@
 """Trained models: held-out accuracy, the rules for their thresholds, and what they store."""
 
+from dataclasses import replace
 from fractions import Fraction
 from math import sqrt
 
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import ModelError
-from ledgerlens.models import clusters, recipes, training
+from ledgerlens.models import clusters, recipes, training, trees
+from ledgerlens.operators import splits
 from ledgerlens.operators.customers import RFM_FEATURES
 from ledgerlens.operators.features import FEATURES
 from ledgerlens.operators.visits import LINE_KEY
@@ -221,6 +223,56 @@ def test_a_model_is_the_same_reloaded_and_for_any_row_order(spark, warehouse, tr
         train(rows.where("id < 0"), ["a", "b"], "y", **settings)
 
 
+def made_up_examples(spark):
+    """900 feature rows, of which a ninth are labelled 1."""
+    features = [f"float(sin(id * {n})) AS {name}" for n, name in enumerate(FEATURES, start=1)]
+    return spark.range(900).selectExpr("id", *features, "int(sin(id) > 0.94) AS churn_label", "id % 5 = 0 AS is_test")
+
+
+def flipped_where_held_out(split, label: str):
+    return split.withColumn(label, F.when(F.col("is_test"), 1 - F.col(label)).otherwise(F.col(label)))
+
+
+@pytest.mark.parametrize("recipe", [recipes.LOGISTIC, few_trees(recipes.WEIGHTED)], ids=lambda recipe: recipe.name)
+def test_held_out_labels_never_change_a_score(spark, warehouse, recipe):
+    def scores(split):
+        return jobs.train_and_store(recipe, split, warehouse).scored.select("id", "churn_risk_score")
+
+    split = made_up_examples(spark)
+    assert_rows(scores(flipped_where_held_out(split, "churn_label")), rows_of(scores(split)))
+
+
+def test_held_out_labels_never_change_the_forest(spark, warehouse):
+    def scores(rfm):
+        return jobs.train_and_store_forest(rfm.drop("is_test"), warehouse).select("customer_id", "churn_risk_score")
+
+    figures = "id % 7 AS frequency", "id % 11 AS monetary_value", "id AS recency", "int(id > 180) AS churn"
+    split = splits.random_split(spark.range(300).selectExpr("string(id) AS customer_id", *figures), ["customer_id"])
+    assert_rows(scores(flipped_where_held_out(split, "churn")), rows_of(scores(split)))
+
+
+def test_the_weighted_recipe_gives_churners_as_much_weight_as_the_rest(spark):
+    rows = made_up_examples(spark)
+    stayed = rows.where("churn_label = 0").count()
+    for recipe, total_weight in ((recipes.WEIGHTED, 2 * stayed), (recipes.BOOSTED, 900)):
+        assert trees.export_trees(spark, few_trees(recipe).train(rows)).first().nodes[0].cover == total_weight
+
+
+def test_a_bounded_fit_draws_the_same_rows_in_any_order_and_scores_them_all(spark):
+    rows = made_up_examples(spark).withColumn("weight", F.lit(1.0))
+    drawn = splits.weighted_draw(rows, ["id"], "churn_label", "weight", 300)
+    assert 250 < drawn.count() < 350
+    assert_rows(drawn.where("churn_label = 1"), rows_of(rows.where("churn_label = 1")))
+    assert_rows(drawn.groupBy("churn_label").sum("weight"), rows_of(rows.groupBy("churn_label").sum("weight")))
+
+    whole = few_trees(recipes.BOOSTED)
+    bounded = replace(whole, boosting=replace(whole.boosting, max_fit_rows=300))
+    scores = rows_of(training.score(bounded.train(rows), rows).dropna())
+    assert len(scores) == 900
+    assert scores != rows_of(training.score(whole.train(rows), rows))
+    assert_rows(training.score(bounded.train(rows.repartition(3)), rows), scores)
+
+
 def assert_settled(result) -> pd.DataFrame:
     segmented = result.toPandas().astype({"monetary_value": float})
     logs = np.log1p(segmented[list(RFM_FEATURES)].clip(lower=0))

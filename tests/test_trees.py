@@ -76,6 +76,13 @@ def test_a_model_that_needs_other_features_is_refused(spark, odd_data):
         trees.TreeEnsemble(read_table(spark, odd_data, "deployed_trees"), LEAN_FEATURES[1:])
 
 
+def test_the_size_limit_of_a_model_is_the_callers_choice(spark, odd_data):
+    table = read_table(spark, odd_data, "deployed_trees")
+    assert trees.TreeEnsemble(table, LEAN_FEATURES, max_nodes=221).features == list(LEAN_FEATURES)
+    with pytest.raises(ModelError, match="max_nodes"):
+        trees.TreeEnsemble(table, LEAN_FEATURES, max_nodes=220)
+
+
 def test_exported_trees_score_like_the_model_and_count_every_training_row(spark):
     rows = spark.range(900).selectExpr(
         "id", "float(id % 7 / 3) AS a", "id % 11 AS b", "1.0d AS constant", "int(id % 7 + id % 11 + id % 3 > 11) AS y"

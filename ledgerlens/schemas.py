@@ -86,6 +86,18 @@ TREE_NODE = StructType(
 )
 DEPLOYED_TREES = StructType(_fields(tree_id=LongType(), nodes=ArrayType(TREE_NODE)))
 
+DEPLOYED_TRAINING_ROWS = StructType(
+    _fields(
+        row_id=LongType(),
+        category_diversity_90d=DoubleType(),
+        top_category_share_90d=DoubleType(),
+        avg_items_per_order_90d=DoubleType(),
+        avg_order_value_90d=DoubleType(),
+        purchase_interval_mean=DoubleType(),
+        purchase_interval_std=DoubleType(),
+    )
+)
+
 INPUT_TABLES = {
     "invoice_lines": INVOICE_LINES,
     "invoice_files": INVOICE_FILES,
@@ -94,4 +106,5 @@ INPUT_TABLES = {
     "score_log": SCORE_LOG,
     "category_keywords": CATEGORY_KEYWORDS,
     "deployed_trees": DEPLOYED_TREES,
+    "deployed_training_rows": DEPLOYED_TRAINING_ROWS,
 }

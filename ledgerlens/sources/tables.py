@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,8 @@ from ledgerlens.operators.categories import CategoryDictionary
 from ledgerlens.operators.cleaning import decode_flags
 from ledgerlens.schemas import INPUT_TABLES
 
+_KEY_SAMPLE = 1000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies."""
@@ -80,16 +82,24 @@ def fingerprint(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str
     return files.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*files.columns))))).first()[0]
 
 
-def in_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """Cut a backlog into ``count`` consecutive, equally long spans of a never null number or time.
+def in_batches(rows: DataFrame, order: Sequence[str], count: int) -> list[DataFrame]:
+    """Cut a backlog into ``count`` consecutive batches by the never null numbers or times in ``order``.
 
-    Each batch is a range filter, so it reads only the files that hold its span.
+    The cuts are quantiles of a sample of the distinct keys, so neither ties nor outliers leave a batch
+    empty; there are fewer batches only if there are fewer keys. Each batch is a range filter, so it reads
+    only the files that hold its span.
     """
-    first, last = rows.agg(F.min(column), F.max(column)).first()
-    if first is None:
-        return [rows]
-    position, data_type = F.col(column), rows.schema[column].dataType
-    # Passed as text, since a datetime literal would be shifted from the local zone to the session's.
-    ends = [F.lit(str(first + (last - first) * i // count)).cast(data_type) for i in range(1, count + 1)]
-    later = [rows.where((position > start) & (position <= end)) for start, end in pairwise(ends)]
-    return [rows.where(position <= ends[0]), *later]
+    sample = rows.select(*order).distinct().orderBy(F.xxhash64(*order)).limit(max(count, _KEY_SAMPLE))
+    # Fetched as text, since a datetime literal would be shifted from the local zone to the session's.
+    keys = sample.orderBy(*order).select(*(F.col(name).cast("string") for name in order)).collect()
+    count = min(count, len(keys))
+
+    def up_to(key: Sequence[str]) -> Column:
+        condition = F.lit(True)
+        for name, text in reversed(list(zip(order, key, strict=True))):
+            value = F.lit(text).cast(rows.schema[name].dataType)
+            condition = (F.col(name) < value) | ((F.col(name) == value) & condition)
+        return condition
+
+    cuts = [up_to(keys[len(keys) * batch // count - 1]) for batch in range(1, count)]
+    return [rows.where(~before & within) for before, within in pairwise([F.lit(False), *cuts, F.lit(True)])]

@@ -9,7 +9,7 @@ safe while its table is refreshed. A table has one writer at a time.
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -26,8 +26,11 @@ _VERSION = "version"
 _MARKER = "_PUBLISHED"
 _FOLDER, _FULL, _DELTA, _KEYED = "folder", "full", "delta", "by."
 _LOGGED_ROWS = 20
+_BUCKET = "key_bucket"
+_BUCKETS = 16
 
-MAX_UPSERT_VERSIONS = 32
+MERGE_WIDTH = 16
+MAX_LISTED_KEYS = 1_000
 MAX_BROADCAST_HASHES = 2_000_000
 
 
@@ -36,10 +39,12 @@ class Version(NamedTuple):
 
     In a table, a ``full`` one replaces all rows before it, a ``delta`` adds to them, and one of a kind
     such as ``by.customer_id`` replaces the rows that have the same values in the columns it names.
-    Any other output is a ``folder``, and is replaced as a whole.
+    Any other output is a ``folder``, and is replaced as a whole. A version that merges several writes
+    stands for all from the number `first` on.
     """
 
     number: int
+    first: int
     kind: str
     label: str
     path: str
@@ -52,18 +57,37 @@ class Output:
         self.spark = spark
         self.path = path
         self._folder = Location(spark, path)
+        self._published: set[str] = set()
+
+    def _is_published(self, name: str) -> bool:
+        """A marker is never taken back, so one that has been seen need not be looked for again."""
+        if name not in self._published and self._folder.has(f"{name}/{_MARKER}"):
+            self._published.add(name)
+        return name in self._published
+
+    def _attempts(self) -> Iterator[tuple[str, Version]]:
+        """All version folders, published or not, newest first."""
+        for name in reversed(self._folder.names()):
+            if name.startswith(f"{_VERSION}="):
+                numbers, kind, label = name.removeprefix(f"{_VERSION}=").rpartition("-")[0].split("-", 2)
+                number, _, first = numbers.partition(".")
+                yield name, Version(int(number), int(first or number), kind, label, f"{self.path}/{name}")
 
     def versions(self) -> list[Version]:
         """The published writes that make up the output now, oldest first."""
         live = []
-        for name in reversed(self._folder.names()):
-            if self._folder.has(f"{name}/{_MARKER}"):
-                number, kind, label = name.removeprefix(f"{_VERSION}=").rpartition("-")[0].split("-", 2)
-                live.append(Version(int(number), kind, label, f"{self.path}/{name}"))
-                if kind in (_FOLDER, _FULL):
+        for name, version in self._attempts():
+            if (not live or version.number < live[-1].first) and self._is_published(name):
+                live.append(version)
+                if version.kind in (_FOLDER, _FULL):
                     break
         return live[::-1]
 
+    def outdated_folders(self) -> list[str]:
+        """The folders of replaced and failed writes, which may be cleared once no running job reads them."""
+        live = self.versions()
+        return [old.path for _, old in self._attempts() if live and old.number <= live[-1].number and old not in live]
+
     def exists(self) -> bool:
         """Whether anything has been published."""
         return bool(self.versions())
@@ -79,10 +103,13 @@ class Output:
         """Whether the latest write carries ``label``, which is how a repeated step knows that it is done."""
         return any(version.label == label for version in self.versions()[-1:])
 
-    def publish(self, write: Callable[[str], None], *, kind: str = _FOLDER, label: str = "run") -> str:
+    def publish(
+        self, write: Callable[[str], None], *, kind: str = _FOLDER, label: str = "run", first: int | None = None
+    ) -> str:
         """Let ``write`` fill a new folder, then make that folder part of the output. Returns its path."""
         number = max((version.number for version in self.versions()), default=0) + 1
-        name = f"{_VERSION}={number:09d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
+        numbers = f"{number:09d}" if first is None else f"{number:09d}.{first}"
+        name = f"{_VERSION}={numbers}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
         write(f"{self.path}/{name}")
         self._folder.touch(f"{name}/{_MARKER}")
         return f"{self.path}/{name}"
@@ -92,7 +119,11 @@ class Table(Output):
     """A Parquet table that is replaced as a whole, and in between either appended to or upserted into.
 
     ``partition_by`` maps folder names to the expressions that fill them. They serve only to skip
-    files and are not among the columns read back. A partitioned table needs a declared ``schema``.
+    files and are not among the columns read back. With ``bucket_by``, rows are spread over folders by a
+    hash of that column and sorted by it, so that `read_matching` can skip the rows of other keys.
+
+    Every `MERGE_WIDTH` writes are merged into one, and every `MERGE_WIDTH` of those again. The folders to
+    open and the times that a row is rewritten thus both grow only with the logarithm of the writes.
     """
 
     def __init__(
@@ -101,19 +132,32 @@ class Table(Output):
         path: str,
         schema: StructType | None = None,
         partition_by: Mapping[str, Column] | None = None,
+        bucket_by: str | None = None,
     ):
         super().__init__(spark, path)
         self.schema = schema
         self.partition_by = dict(partition_by or {})
+        self.bucket_by = bucket_by
+        if bucket_by:
+            self.partition_by[_BUCKET] = F.pmod(F.xxhash64(bucket_by), F.lit(_BUCKETS)).cast("string")
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The current rows, or only those in the folders that meet the condition ``partitions``."""
         rows = self._scan(self.folders())
         return self._current(rows if partitions is None else rows.where(partitions))
 
-    def last_written(self) -> DataFrame:
-        """The rows of the latest write alone."""
-        return self._visible(self._scan(self.folders()[-1:]))
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that equal a row of the materialized ``keys`` in all of its columns.
+
+        Of a bucketed table only the keys' buckets are opened, and for a few keys only their pages.
+        """
+        rows = self._scan(self.folders())
+        if self.bucket_by:
+            listed = keys.select(self.bucket_by, self.partition_by[_BUCKET]).distinct().take(MAX_LISTED_KEYS + 1)
+            if len(listed) <= MAX_LISTED_KEYS:
+                rows = rows.where(F.col(_BUCKET).cast("string").isin({bucket for _, bucket in listed}))
+                rows = rows.where(F.col(self.bucket_by).isin([key for key, _ in listed]))
+        return self._current(rows.join(broadcast_if_small(keys), keys.columns, "left_semi").select(rows.columns))
 
     def replace(
         self, rows: DataFrame, *, label: str = "run", check: Callable[[DataFrame], None] | None = None
@@ -151,38 +195,57 @@ class Table(Output):
         if not self.exists():
             return changes
         changes = materialize(changes)
-        changed_keys = broadcast_if_small(changes.select(*key))
-        stored = self._current(self._scan(self.folders()).join(changed_keys, list(key), "left_semi"))
-        return changes.unionByName(stored.select(changes.columns))
+        return changes.unionByName(self.read_matching(changes.select(*key)).select(changes.columns))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], *, label: str = "run") -> None:
         """Insert the rows of new keys, and replace all rows of the keys already stored. Keys are never null.
 
-        Only ``rows`` are written, and readers skip what they replace. Now and then the table is
-        compacted, which bounds the outdated rows.
+        Only ``rows`` are written, and readers skip what they replace.
         """
         self._write(rows, _KEYED + ".".join(key), label)
-        if len(self.versions()) > MAX_UPSERT_VERSIONS:
-            self.compact()
 
     def compact(self) -> None:
-        """Rewrite the current rows as one version, so that readers need not open every small write."""
-        self.replace(self.read(), label=self.versions()[-1].label)
+        """Rewrite the current rows as one version, in the same folders as before. Safe after a stopped run."""
+        rows = self._newest(self._scan(self.folders()))
+        folders = rows.columns[rows.columns.index(_VERSION) + 1 :]
+        writer = rows.drop(_VERSION).hint("rebalance", *folders).write.partitionBy(*folders)
+        self.publish(writer.parquet, kind=_FULL, label=self.versions()[-1].label)
+
+    def _merge_recent_writes(self) -> None:
+        recent = [version for version in self.versions() if version.kind != _FULL][-MERGE_WIDTH:]
+        if len(recent) == MERGE_WIDTH:
+            oldest, newest = recent[0], recent[-1]
+            if oldest.number - oldest.first <= newest.number - newest.first:
+                rows = self._current(self._scan([version.path for version in recent]))
+                self._write(rows, newest.kind, newest.label, first=oldest.first)
 
     def _write(
-        self, rows: DataFrame, kind: str, label: str, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str,
+        check: Callable[[DataFrame], None] | None = None,
+        first: int | None = None,
     ) -> DataFrame:
-        self.schema = rows.schema
+        self.schema, arranged = rows.schema, rows
         if self.partition_by:
             # Rebalancing gives few files per folder, and still spreads a large folder over many tasks.
-            rows = rows.withColumns(self.partition_by).hint("rebalance", *self.partition_by)
+            arranged = rows.withColumns(self.partition_by).hint("rebalance", *self.partition_by)
+        if self.bucket_by:
+            arranged = arranged.sortWithinPartitions(*self.partition_by, self.bucket_by)
 
         def write(path: str) -> None:
-            rows.write.partitionBy(*self.partition_by).parquet(path)
+            arranged.write.partitionBy(*self.partition_by).parquet(path)
+            if self.partition_by and not any("=" in name for name in Location(self.spark, path).names()):
+                # Without rows Spark writes no file, and a reader could not tell the columns.
+                rows.limit(0).write.parquet("/".join([path, *(f"{name}=0" for name in self.partition_by)]))
             if check:
                 check(self._visible(self._scan([path])))
 
-        return self._visible(self._scan([self.publish(write, kind=kind, label=label)]))
+        written = self._visible(self._scan([self.publish(write, kind=kind, label=label, first=first)]))
+        if kind != _FULL:
+            self._merge_recent_writes()
+        return written
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
@@ -192,14 +255,18 @@ class Table(Output):
         return reader.parquet(*folders)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.drop(_VERSION, *self.partition_by)
+        """Without the columns that come from folder names, of which the version is the first."""
+        return rows.drop(*rows.columns[rows.columns.index(_VERSION) :])
 
     def _current(self, rows: DataFrame) -> DataFrame:
+        return self._visible(self._newest(rows))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         kind = self.versions()[-1].kind
         if kind.startswith(_KEYED):
             newest_first = Window.partitionBy(*kind.split(".")[1:]).orderBy(F.desc(_VERSION))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1).drop("_age")
-        return self._visible(rows)
+        return rows
 
 
 class Warehouse:
@@ -239,10 +306,14 @@ class Warehouse:
         return Output(self.spark, self.path(name))
 
     def table(
-        self, name: str, schema: StructType | None = None, partition_by: Mapping[str, Column] | None = None
+        self,
+        name: str,
+        schema: StructType | None = None,
+        partition_by: Mapping[str, Column] | None = None,
+        bucket_by: str | None = None,
     ) -> Table:
         """The table ``name``, whether or not it exists yet."""
-        return Table(self.spark, self.path(name), schema, partition_by)
+        return Table(self.spark, self.path(name), schema, partition_by, bucket_by)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of the table ``name``."""

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
-Lines arrive months late and must still count, so no job sets a watermark. State that grows with the
-data, such as the lines or invoices seen so far, is therefore kept in tables and not in the state store.
+Lines arrive months late and must still count, so no job sets a watermark. Running totals and the
+orders seen live in the state store. Where a batch needs earlier rows, it reads those of its own months or
+customers from a stored table.
 
 ``sinks`` turns any streaming DataFrame into a writer that is ready to start with any trigger. ``jobs``
 runs those writers over an input table until it is used up, in the same form as the batch jobs.

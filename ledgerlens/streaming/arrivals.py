@@ -1,41 +1,68 @@
 """Input tables as streams."""
 
 import math
+from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerlens.errors import DataQualityError
+from ledgerlens.runtime import setting
 from ledgerlens.schemas import INPUT_TABLES
 from ledgerlens.sources.files import Location
-from ledgerlens.sources.tables import list_files, read_table, table_path
+from ledgerlens.sources.tables import fingerprint, list_files, read_table, table_path
 from ledgerlens.sources.warehouse import Warehouse
 
-BATCHES = 3
+MIN_BATCHES = 3
+MAX_BATCH_BYTES = 16 << 30
 
 
-def _as_folder(rows: DataFrame, name: str, warehouse: Warehouse, parts: int) -> str:
-    """Copy the rows, unchanged and in order, into a folder of about ``parts`` files, once for all restarts."""
-    copy = warehouse.output(f"arrivals/{name}")
-    if not copy.exists():
-        copy.publish(rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet)
-    return copy.folders()[-1]
+def _as_folder(rows: DataFrame, data_dir: str, name: str, warehouse: Warehouse) -> str:
+    """Copy those rows of a single file into a folder that the folder does not hold yet. Safe to repeat."""
+    spark, folder = warehouse.spark, warehouse.path(f"arrivals/{name}/rows")
+    record, state = warehouse.output(f"arrivals/{name}/copied"), fingerprint(spark, data_dir, [name])
+
+    def copy(_: str) -> None:
+        new_rows = rows
+        if Location(spark, folder).names():
+            copied = spark.read.schema(rows.schema).parquet(folder)
+            if not copied.exceptAll(rows).isEmpty():
+                raise DataQualityError(f"{name} has lost rows that were streamed already; use a new output folder.")
+            new_rows = rows.exceptAll(copied)
+        new_rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES)).parquet(folder, "append")
+
+    if not record.is_at(state):
+        record.publish(copy, label=state)
+    return folder
 
 
 def read_table_stream(
-    spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, name: str, warehouse: Warehouse, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """An input table under its declared schema, with the present files spread over about ``batches`` batches.
+    """An input table under its declared schema, in batches of at most ``max_batch_bytes`` or of one file.
 
-    A table that is a folder is read in place, and files added to it later arrive as further batches.
-    Spark cannot watch a single file, so such a table is first copied into a folder in ``warehouse``.
+    Even a small table is spread over about `MIN_BATCHES`. A table that is a folder is read in place, and
+    files added later arrive as further batches. Spark cannot watch a single file, so its rows are copied
+    into a folder in ``warehouse``. If that file grows, its new rows follow on the next run; if it loses
+    rows, `DataQualityError` is raised.
     """
     path, rows = table_path(data_dir, name), read_table(spark, data_dir, name, check=True)
     if Location(spark, path).is_file():
-        path = _as_folder(rows, name, warehouse, batches)
-    files_per_batch = max(1, list_files(spark, [path]).count() // batches)
-    return spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        path = _as_folder(rows, data_dir, name, warehouse)
+    present_bytes = list_files(spark, [path]).agg(F.zeroifnull(F.sum("length"))).first()[0]
+    batch_bytes = min(math.ceil(present_bytes / MIN_BATCHES), max_batch_bytes) or max_batch_bytes
+    return spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived since the last run, batch by batch, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def catch_up(spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str | int] | None = None) -> None:
+    """Process everything that has arrived since the last run, batch by batch, and stop.
+
+    A stream copies the session as it starts, so the session has the ``settings`` only for that moment.
+    """
+    with ExitStack() as changed:
+        for key, value in (settings or {}).items():
+            changed.enter_context(setting(spark, key, value))
+        query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()

@@ -1,69 +1,93 @@
 """Streaming jobs that work off an input table and return the stored result.
 
-Started again with the same ``output_dir``, each goes on from the last batch it finished.
+Started again with the same ``output_dir``, each goes on from the last batch it finished. A batch reads at
+most ``max_batch_bytes`` of input, which is also the most work that a failure can cost.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.models.releases import load_release
 from ledgerlens.operators.cleaning import decode_flags
+from ledgerlens.operators.features import LEAN_FEATURES
+from ledgerlens.operators.thresholds import AT_RISK_THRESHOLD
 from ledgerlens.plans.scoring import load_deployed_model
-from ledgerlens.runtime import setting
 from ledgerlens.sources.clean_table import clean_table
 from ledgerlens.sources.tables import read_dictionary
 from ledgerlens.sources.warehouse import Warehouse
 from ledgerlens.streaming import sinks
-from ledgerlens.streaming.arrivals import catch_up, read_table_stream
+from ledgerlens.streaming.arrivals import MAX_BATCH_BYTES, catch_up, read_table_stream
 
-# Tasks add up their lines before the shuffle, which leaves one row per day and country at any scale.
-# Spark never merges state partitions, and each one writes its own files in every batch.
-_DAILY_STATE_PARTITIONS = 8
 
+def _ledger_stream(data_dir: str, warehouse: Warehouse, max_batch_bytes: int) -> DataFrame:
+    return decode_flags(read_table_stream(warehouse.spark, data_dir, "ledger_export", warehouse, max_batch_bytes))
 
-def _ledger_stream(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
-    return decode_flags(read_table_stream(spark, data_dir, "ledger_export", warehouse))
 
-
-def stream_clean_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_clean_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Clean, deduplicate and flag raw invoice lines on arrival, and return the clean table they grow."""
     warehouse = Warehouse.for_job(spark, output_dir, "stream_clean_ingest")
-    catch_up(sinks.clean_ingest(read_table_stream(spark, data_dir, "invoice_lines", warehouse), warehouse))
+    raw_lines = read_table_stream(spark, data_dir, "invoice_lines", warehouse, max_batch_bytes)
+    catch_up(spark, sinks.clean_ingest(raw_lines, warehouse))
     return clean_table(warehouse).read()
 
 
-def stream_irregular_order_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_irregular_order_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Raise an alert for every extreme price, bulk quantity, bad debt and stock note on arrival."""
     warehouse = Warehouse.for_job(spark, output_dir, "stream_irregular_order_alerts")
-    catch_up(sinks.irregular_order_alerts(_ledger_stream(spark, data_dir, warehouse), warehouse))
+    catch_up(spark, sinks.irregular_order_alerts(_ledger_stream(data_dir, warehouse, max_batch_bytes), warehouse))
     return sinks.raised_alerts(warehouse)
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Keep revenue and returns per day and country current; a late line corrects the day it belongs to."""
     warehouse = Warehouse.for_job(spark, output_dir, "stream_daily_revenue")
-    writer = sinks.daily_revenue(_ledger_stream(spark, data_dir, warehouse), warehouse)
-    with setting(spark, "spark.sql.shuffle.partitions", _DAILY_STATE_PARTITIONS):
-        catch_up(writer)
+    writer = sinks.daily_revenue(_ledger_stream(data_dir, warehouse, max_batch_bytes), warehouse)
+    catch_up(spark, writer, sinks.SMALL_STATE)
     return warehouse.read(sinks.DAILY_REVENUE)
 
 
-def stream_customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_customer_rfm(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Keep each registered customer's recency, frequency, monetary value and churn label current."""
     warehouse = Warehouse.for_job(spark, output_dir, "stream_customer_rfm")
-    catch_up(sinks.customer_rfm(_ledger_stream(spark, data_dir, warehouse), warehouse))
+    writer = sinks.customer_rfm(_ledger_stream(data_dir, warehouse, max_batch_bytes), warehouse)
+    catch_up(spark, writer, sinks.GROWING_STATE)
     return sinks.current_rfm(warehouse)
 
 
-def stream_activity_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_activity_spells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Track spells of activity that end after more than 90 quiet days; a late line can join two of them."""
     warehouse = Warehouse.for_job(spark, output_dir, "stream_activity_spells")
-    catch_up(sinks.activity_spells(_ledger_stream(spark, data_dir, warehouse), warehouse))
+    catch_up(spark, sinks.activity_spells(_ledger_stream(data_dir, warehouse, max_batch_bytes), warehouse))
     return sinks.current_spells(warehouse)
 
 
-def stream_churn_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each uploaded customer's churn score under the deployed model current as purchases come in."""
+def stream_churn_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    release_dir: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+) -> DataFrame:
+    """Keep each uploaded customer's churn score under the deployed model current as purchases come in.
+
+    With ``release_dir``, the model released there scores instead, and its own cutoff replaces 0.6.
+    """
     warehouse = Warehouse.for_job(spark, output_dir, "stream_churn_scoring")
-    upload_rows = read_table_stream(spark, data_dir, "scoring_uploads", warehouse)
-    dictionary, model = read_dictionary(spark, data_dir), load_deployed_model(spark, data_dir)
-    catch_up(sinks.churn_scoring(upload_rows, dictionary, model, warehouse))
+    upload_rows = read_table_stream(spark, data_dir, "scoring_uploads", warehouse, max_batch_bytes)
+    if release_dir:
+        model = load_release(Warehouse(spark, release_dir), LEAN_FEATURES)
+        threshold = model.threshold
+    else:
+        model, threshold = load_deployed_model(spark, data_dir), AT_RISK_THRESHOLD
+    catch_up(spark, sinks.churn_scoring(upload_rows, read_dictionary(spark, data_dir), model, warehouse, threshold))
     return warehouse.read(sinks.CUSTOMER_SCORES)

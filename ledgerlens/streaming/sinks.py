@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerlens.models.releases import Release
 from ledgerlens.models.trees import TreeEnsemble
 from ledgerlens.operators import cleaning, customers, quality, sales, spells, thresholds, uploads, visits
 from ledgerlens.operators.categories import CategoryDictionary
-from ledgerlens.runtime import broadcast_if_small, concurrently, materialize
+from ledgerlens.operators.features import LEAN_FEATURES
+from ledgerlens.runtime import concurrently, materialize
 from ledgerlens.sources.clean_table import CLEAN_TABLE, add_new_lines, clean_table
 from ledgerlens.sources.warehouse import Warehouse
 
@@ -24,6 +26,17 @@ CUSTOMER_ACTIVITY = "customer_activity"
 ACTIVITY_SPELLS = "activity_spells"
 CUSTOMER_SCORES = "customer_scores"
 
+# Settings to start `daily_revenue` with. Tasks add up their lines before the shuffle, which leaves one row
+# per day and country at any scale. Spark never merges state partitions, and each writes files in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": 8}
+# Settings to start `customer_rfm` with. Its state stays on disk, and a batch saves only what it changed.
+GROWING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _CUSTOMER = ["customer_id"]
 
 
@@ -72,20 +85,15 @@ def daily_revenue(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def customer_rfm(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each customer's totals, and the orders seen so far, so that a split invoice counts once."""
-    orders, activity = warehouse.table("orders_seen"), warehouse.table(CUSTOMER_ACTIVITY)
+    """Keep `CUSTOMER_ACTIVITY`. The state store holds the totals, and the orders seen, so that a split invoice
+    counts once. A batch writes the new totals of its own customers, and never reads the table.
+    """
+    table = warehouse.table(CUSTOMER_ACTIVITY)
 
-    def absorb(batch: DataFrame, label: str) -> None:
-        invoices = materialize(sales.invoice_parts(batch))
-        if not orders.is_at(label):
-            placed = materialize(customers.orders_placed(invoices))
-            orders.append_missing(placed, placed.columns, label=label)
-        if not activity.is_at(label):
-            changes = customers.new_activity(invoices, orders.last_written())
-            totals = customers.add_up_activity(activity.with_stored(changes, _CUSTOMER))
-            activity.upsert(totals, _CUSTOMER, label=label)
+    def absorb(totals: DataFrame, label: str) -> None:
+        table.upsert(totals, _CUSTOMER, label=label)
 
-    return _for_each_batch(ledger, warehouse, CUSTOMER_ACTIVITY, absorb)
+    return _for_each_batch(customers.activity_totals(ledger), warehouse, CUSTOMER_ACTIVITY, absorb).outputMode("update")
 
 
 def current_rfm(warehouse: Warehouse) -> DataFrame:
@@ -100,7 +108,7 @@ def current_rfm(warehouse: Warehouse) -> DataFrame:
 
 def activity_spells(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Rework the spells of each customer in a batch. They replace the stored ones, merged ones included."""
-    table = warehouse.table(ACTIVITY_SPELLS)
+    table = warehouse.table(ACTIVITY_SPELLS, bucket_by="customer_id")
 
     def absorb(batch: DataFrame, label: str) -> None:
         if not table.is_at(label):
@@ -117,24 +125,28 @@ def current_spells(warehouse: Warehouse) -> DataFrame:
 
 
 def churn_scoring(
-    upload_rows: DataFrame, dictionary: CategoryDictionary, model: TreeEnsemble, warehouse: Warehouse
+    upload_rows: DataFrame,
+    dictionary: CategoryDictionary,
+    model: TreeEnsemble | Release,
+    warehouse: Warehouse,
+    threshold: float = thresholds.AT_RISK_THRESHOLD,
 ) -> DataStreamWriter:
     """Keep `CUSTOMER_SCORES`. The customers of a batch are scored anew on their stored totals per invoice."""
-    quarantine, history = warehouse.table("unusable_uploads"), warehouse.table("upload_history")
-    scores = warehouse.table(CUSTOMER_SCORES)
+    quarantine, scores = warehouse.table("unusable_uploads"), warehouse.table(CUSTOMER_SCORES)
+    history = warehouse.table("upload_history", bucket_by="customer_id")
 
     def set_aside(batch: DataFrame, label: str) -> None:
         if not quarantine.is_at(label):
             quarantine.append(uploads.unusable_uploads(batch), label=label)
 
     def rescore(batch: DataFrame, label: str) -> None:
+        totals = materialize(visits.invoice_totals(uploads.upload_measures(batch, dictionary, max_columns=0)))
         if not history.is_at(label):
-            history.append(visits.invoice_totals(uploads.upload_measures(batch, dictionary)), label=label)
+            history.append(totals, label=label)
         if not scores.is_at(label):
-            in_batch = materialize(history.last_written().select(_CUSTOMER).distinct())
-            affected = history.read().join(broadcast_if_small(in_batch), _CUSTOMER, "left_semi")
-            scored = model.score(uploads.latest_features(affected)).drop(*model.features)
-            scores.upsert(thresholds.flag_at_risk(scored), _CUSTOMER, label=label)
+            latest = uploads.latest_features(history.read_matching(totals.select(_CUSTOMER).distinct()))
+            scored = model.score(latest).drop(*LEAN_FEATURES)
+            scores.upsert(thresholds.flag_at_risk(scored, threshold), _CUSTOMER, label=label)
 
     def absorb(batch: DataFrame, label: str) -> None:
         concurrently(warehouse.spark, [partial(step, batch, label) for step in (set_aside, rescore)])

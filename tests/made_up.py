@@ -219,6 +219,12 @@ def random_tree(rng: random.Random, features: Sequence[str], leaves: int) -> lis
     return nodes
 
 
+def training_feature_rows(rng: random.Random) -> list[tuple]:
+    """Features with coinciding deciles and values that are not finite. The last one has no values at all."""
+    values = [0.0] * 6 + [0.5, 1.0, 2.0, 7.301, 30.701, None, float("nan"), float("-inf")]
+    return [(row_id, *rng.choices(values, k=5), None) for row_id in range(73)]
+
+
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     """All input tables. No tree splits on the last feature."""
     rng = random.Random(seed)
@@ -231,4 +237,5 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "score_log": score_rows(rng),
         "category_keywords": KEYWORDS,
         "deployed_trees": [(i, random_tree(rng, LEAN_FEATURES[:-1], n)) for i, n in enumerate([1, 2, 9, 31, 70])],
+        "deployed_training_rows": training_feature_rows(rng),
     }

@@ -3,15 +3,16 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.errors import DataQualityError, SchemaError
 from ledgerlens.operators import quality
 from ledgerlens.runtime import broadcast_if_small, setting, shared_folder
-from ledgerlens.sources.tables import read_ledger, read_table
+from ledgerlens.sources.tables import in_batches, read_ledger, read_table
 from ledgerlens.sources.warehouse import Warehouse
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_rows, plan_of, rows_of
 from tests.made_up import frame
 
 
@@ -48,13 +49,13 @@ def test_append_missing_takes_nulls_as_equal(spark, warehouse, monkeypatch, max_
     monkeypatch.setattr("ledgerlens.sources.warehouse.MAX_BROADCAST_HASHES", max_hashes)
     table = warehouse.table("figures")
     table.append_missing(pairs(spark, ("a", 1), (None, None)), ["key", "value"])
-    table.append_missing(pairs(spark, ("a", 1), (None, None), ("", 0), ("a", None)), ["key", "value"])
-    assert_rows(table.last_written(), [("", 0), ("a", None)])
+    added = table.append_missing(pairs(spark, ("a", 1), (None, None), ("", 0), ("a", None)), ["key", "value"])
+    assert_rows(added, [("", 0), ("a", None)])
     assert table.read().count() == 4
 
 
 def test_an_upsert_replaces_all_rows_of_a_key_and_survives_compaction(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("ledgerlens.sources.warehouse.MAX_UPSERT_VERSIONS", 2)
+    monkeypatch.setattr("ledgerlens.sources.warehouse.MERGE_WIDTH", 3)
     table = warehouse.table("figures")
     table.upsert(pairs(spark, ("a", 1), ("a", 2), ("b", 3)), ["key"], label="one")
     table.upsert(pairs(spark, ("a", 4), ("c", 5)), ["key"], label="two")
@@ -66,6 +67,43 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_survives_compaction(spark, war
     assert table.is_at("three")
 
 
+def test_appends_are_merged_in_tiers_and_the_base_is_never_rewritten(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("ledgerlens.sources.warehouse.MERGE_WIDTH", 2)
+    table = warehouse.table("figures")
+    table.replace(pairs(spark, ("a", 0)))
+    base, folder_counts = table.folders(), []
+    for number in range(1, 6):
+        table.append(pairs(spark, ("a", number)), label=f"batch{number}")
+        folder_counts.append(len(table.folders()))
+        assert table.is_at(f"batch{number}")
+    assert folder_counts == [2, 2, 3, 2, 3]
+    assert table.folders()[:1] == base
+    assert_rows(warehouse.read("figures"), [("a", number) for number in range(6)])
+
+
+def test_one_key_is_read_from_a_small_part_of_a_bucketed_table(spark, warehouse):
+    table = warehouse.table("figures", bucket_by="key")
+    table.upsert(pairs(spark), ["key"])
+    assert warehouse.read("figures").columns == ["key", "value"]
+    table.upsert(pairs(spark, *((f"c{n}", n) for n in range(500))), ["key"])
+    warehouse.table("figures").compact()
+
+    files = list(Path(table.folders()[0]).rglob("*.parquet"))
+    others = [file for file in files if "c7" not in pq.ParquetFile(file).read()["key"].to_pylist()]
+    assert len(others) >= 0.9 * len(files)
+    for file in others:
+        file.write_bytes(b"Made unreadable, so that opening it would fail the test.")
+    assert_rows(table.with_stored(pairs(spark, ("c7", -1)), ["key"]), [("c7", -1), ("c7", 7)])
+
+
+@pytest.mark.parametrize(
+    "keys", [[(0, n) for n in range(9)], [(n, 0) for n in (*range(8), 10**15)]], ids=["tie", "outlier"]
+)
+def test_batches_are_equally_full_and_in_order(spark, keys):
+    batches = in_batches(frame(spark, keys, "time long, file long"), ["time", "file"], 3)
+    assert [rows_of(batch) for batch in batches] == [keys[:3], keys[3:6], keys[6:]]
+
+
 def test_uniqueness_is_not_fooled_by_equal_hashes(spark):
     # Spark's hashes skip nulls, so these two rows collide.
     rows = frame(spark, [("x", None), (None, "x")], "a string, b string")

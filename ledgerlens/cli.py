@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from functools import partial
 
 from ledgerlens.catalog import all_jobs
+from ledgerlens.plans.runs import score_customers
 from ledgerlens.schemas import INPUT_TABLES
 from ledgerlens.session import session_builder
 from ledgerlens.sources.csv_export import read_csv, write_csv
 from ledgerlens.sources.deliveries import read_delivered_files
-from ledgerlens.sources.tables import table_path
+from ledgerlens.sources.files import Location
+from ledgerlens.sources.tables import read_ledger, table_path
 from ledgerlens.sources.warehouse import Warehouse
 
 
@@ -24,6 +26,10 @@ def _run_job(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
     if "output_dir" in inspect.signature(job).parameters:
         job = partial(job, output_dir=arguments.output)
+    if arguments.release:
+        if "release_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{arguments.job} does not score with a release.")
+        job = partial(job, release_dir=arguments.release)
     result = job(spark, arguments.data_dir)
     if arguments.output:
         warehouse = Warehouse(spark, arguments.output)
@@ -33,6 +39,19 @@ def _run_job(arguments: argparse.Namespace) -> None:
     result.show()
 
 
+def _score(arguments: argparse.Namespace) -> None:
+    spark = session_builder("score").getOrCreate()
+    scored = score_customers(read_ledger(spark, arguments.data_dir, check=True), Warehouse(spark, arguments.forest_dir))
+    Warehouse(spark, arguments.output_dir).store("scored_customers", scored).show()
+
+
+def _list_outdated(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(session_builder("outdated").getOrCreate(), arguments.output_dir)
+    for name in Location(warehouse.spark, warehouse.root).names():
+        for folder in warehouse.output(name).outdated_folders():
+            print(folder)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     spark = session_builder("sql").getOrCreate()
     Warehouse(spark, arguments.output_dir).register_views()
@@ -58,8 +77,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder of the input tables")
     run.add_argument("--output", help="folder for the result and all that the job stores; reuse it to resume")
     run.add_argument("--csv", action="store_true", help="with --output, also export the result as CSV")
+    run.add_argument("--release", help="score with the model and cutoff released in this output folder")
     run.set_defaults(command=_run_job)
 
+    score = commands.add_parser("score", help="score the customers of a ledger with a saved forest")
+    score.add_argument("forest_dir", help="the output folder, or section, in which a job saved its forest")
+    score.add_argument("data_dir", help="folder of the table ledger_export")
+    score.add_argument("output_dir", help="folder for the table scored_customers")
+    score.set_defaults(command=_score)
+
+    outdated = commands.add_parser("outdated", help="list the folders of replaced and failed writes")
+    outdated.add_argument("output_dir", help="a job's output folder, or a section of it")
+    outdated.set_defaults(command=_list_outdated)
+
     sql = commands.add_parser("sql", help="query the tables that a job stored")
     sql.add_argument("output_dir", help="the job's output folder, or a section of it")
     sql.add_argument("query", help="Spark SQL, in which each table goes by its folder name")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import money
 from ledgerlens.operators import cleaning, customers, dashboards, products, quality, sales
+from ledgerlens.operators.categories import CategoryDictionary
 from ledgerlens.plans.ingest import store_clean_table
 from ledgerlens.runtime import materialize
 from ledgerlens.sources.tables import read_ledger, read_raw_lines
@@ -63,6 +64,19 @@ def losses_page(ledger: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def trends_page(ledger: DataFrame, dictionary: CategoryDictionary) -> dict[str, DataFrame]:
+    """The tables on when and on what customers spend, and on the most valuable of them."""
+    invoices = materialize(sales.invoice_parts(ledger))
+    lifetime_values = customers.customer_lifetime_value(invoices)
+    return {
+        "revenue_trend": sales.revenue_trend(invoices),
+        "sales_by_weekday": sales.sales_by_weekday(invoices),
+        "revenue_by_category": sales.revenue_by_category(ledger, dictionary),
+        "top_clv_customers": customers.top_clv_customers(lifetime_values),
+        "top_clv_bracket": customers.top_clv_bracket(lifetime_values),
+    }
+
+
 def sales_analysis_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from raw invoice lines to the six stored sales reports, and return an overview of their rows.
 

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import period_start
+from ledgerlens.models import calibration
 from ledgerlens.operators import evaluation, thresholds
+from ledgerlens.runtime import materialize
 from ledgerlens.sources.tables import in_batches, read_table
 from ledgerlens.sources.warehouse import Warehouse
 
@@ -46,6 +48,13 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(_outcomes(spark, data_dir), by=_MODEL)
 
 
+def calibrated_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct every score to the churn rate that followed such scores, so that 0.6 means the same for all models."""
+    scores = _scores(spark, data_dir)
+    steps = materialize(calibration.isotonic_steps(scores, _MODEL))
+    return calibration.calibrate(scores.select("score_id", *_RISK_KEY, evaluation.SCORE), steps, _MODEL)
+
+
 def score_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every point of each model's ROC curve."""
     return evaluation.roc_points(_curves(spark, data_dir), by=_MODEL)
@@ -104,7 +113,7 @@ def approx_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_scores(log_entries: DataFrame, warehouse: Warehouse) -> None:
     """Bring the risk table up to date with some log entries, in whatever order and however often they come."""
     latest = partial(thresholds.current_scores, by=_RISK_KEY)
-    table = warehouse.table(RISK_TABLE)
+    table = warehouse.table(RISK_TABLE, bucket_by="customer_id")
     winners = latest(table.with_stored(latest(log_entries), _RISK_KEY))
     table.upsert(thresholds.flag_at_risk(winners), _RISK_KEY)
 
@@ -114,6 +123,6 @@ def upsert_customer_risk(
 ) -> DataFrame:
     """Work the score log, batch by batch, into a table of each customer's current score per model."""
     warehouse = Warehouse.for_job(spark, output_dir, "upsert_customer_risk")
-    for log_entries in in_batches(read_table(spark, data_dir, "score_log"), "score_id", batches):
+    for log_entries in in_batches(read_table(spark, data_dir, "score_log"), ["score_id"], batches):
         apply_scores(log_entries, warehouse)
     return warehouse.read(RISK_TABLE)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import products, sales, sketches
+from ledgerlens.operators import baskets, products, sales, sketches
 from ledgerlens.sources.tables import read_dictionary, read_ledger
 
 
@@ -84,3 +84,13 @@ def most_returned_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare units returned with units sold per product, which exposes poor quality rather than volume."""
     return products.product_return_rates(read_ledger(spark, data_dir))
+
+
+def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each return with the purchase that it undoes, to give net revenue and the days until return."""
+    return products.returns_matched_to_sales(read_ledger(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for every stock code the ten most often ordered with it, as candidates for bundles."""
+    return baskets.bought_together(read_ledger(spark, data_dir))

@@ -1,14 +1,19 @@
-"""Jobs that apply the deployed model to uploaded purchase lists, and explain its scores."""
+"""Jobs that apply a saved model to uploaded purchase lists, explain its scores and watch its inputs."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.models import trees
-from ledgerlens.operators import thresholds, uploads
+from ledgerlens.models import releases, trees
+from ledgerlens.operators import drift, thresholds, uploads
 from ledgerlens.operators.features import LEAN_FEATURES
 from ledgerlens.runtime import materialize
 from ledgerlens.sources.tables import read_dictionary, read_table
 from ledgerlens.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 QUARANTINE_TABLE = "unusable_uploads"
 
 
@@ -19,7 +24,7 @@ def load_deployed_model(spark: SparkSession, data_dir: str) -> trees.TreeEnsembl
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_table(spark, data_dir, "scoring_uploads")
-    return uploads.upload_features(uploads.upload_measures(rows, read_dictionary(spark, data_dir))).drop("line_count")
+    return uploads.upload_features(uploads.upload_measures(rows, read_dictionary(spark, data_dir)))
 
 
 def _check_uploads(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> None:
@@ -33,13 +38,36 @@ def upload_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _features(spark, data_dir)
 
 
-def score_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score each uploaded customer and date with the deployed model, flag the riskiest 5% and store them."""
+def score_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, release_dir: str | None = None
+) -> DataFrame:
+    """Score each uploaded customer and date with the deployed model, flag the riskiest 5% and store them.
+
+    With ``release_dir``, the output folder of `lean_churn_release`, that release scores instead, and rows
+    are flagged at its ``threshold``, however many reach it.
+    """
     warehouse = Warehouse.for_job(spark, output_dir, "score_uploads")
-    model = load_deployed_model(spark, data_dir)
     _check_uploads(spark, data_dir, warehouse)
-    scored = materialize(model.score(_features(spark, data_dir)).drop(*LEAN_FEATURES))
-    return warehouse.store("scored_uploads", thresholds.flag_top_fraction(scored))
+    features = _features(spark, data_dir)
+    if release_dir:
+        flagged = releases.load_release(Warehouse(spark, release_dir), LEAN_FEATURES).flag(features)
+    else:
+        scored = load_deployed_model(spark, data_dir).score(features).drop(*LEAN_FEATURES)
+        flagged = thresholds.flag_top_fraction(materialize(scored))
+    return warehouse.store("scored_uploads", flagged)
+
+
+def feature_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare the uploads' features with those the deployed model learnt from, and report if retraining is due."""
+    warehouse = Warehouse.for_job(spark, output_dir, "feature_drift")
+    training_rows = read_table(spark, data_dir, "deployed_training_rows")
+    found = drift.feature_drift(training_rows, _features(spark, data_dir), LEAN_FEATURES)
+    stored = warehouse.store("feature_drift", found)
+    drifted = F.sort_array(F.collect_list(F.when(F.col("drifted"), F.col("feature_name"))))
+    verdict = stored.agg((F.size(drifted) > 0).alias("retraining_due"), drifted.alias("drifted_features"))
+    if names := warehouse.store("retraining", verdict).first().drifted_features:
+        log.warning("Retraining is due, as these features have drifted: %s", ", ".join(names))
+    return stored
 
 
 def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:

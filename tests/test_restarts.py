@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerlens.errors import DataQualityError
 from ledgerlens.models import recipes
 from ledgerlens.plans import dashboards, ingest, monitoring, runs
 from ledgerlens.sources.files import Location
 from ledgerlens.sources.tables import in_batches, read_table
-from ledgerlens.streaming import jobs
-from tests.comparing import assert_matches_definition, assert_rows, defined
+from ledgerlens.streaming import jobs, sinks
+from tests.comparing import assert_matches_definition, assert_rows, defined, rows_of
 from tests.made_up import START, add_part, few_trees, odd_tables, write_tables
 
 
@@ -52,6 +53,7 @@ def test_a_second_run_adds_no_rows(spark, odd_data, warehouse, job):
 def test_sql_can_query_the_clean_table_and_filling_is_on_record(spark, odd_data, warehouse):
     ingest.clean_transactions(spark, odd_data, warehouse.root)
     assert_matches_definition(spark.sql("SELECT * FROM clean_transactions"), "clean_transactions", odd_data)
+    assert_matches_definition(warehouse.read("clean_transactions"), "clean_transactions", odd_data)
     expected = [
         (name, missing, 0 if name in ("description", "customer_id") else missing)
         for name, _, _, missing in map(dict.values, defined("null_profile", odd_data).to_pylist())
@@ -72,12 +74,23 @@ def test_a_stopped_merge_leaves_the_table_whole_and_can_be_regrouped(spark, odd_
 
 
 def test_score_batches_may_come_backwards_and_twice(spark, odd_data, warehouse):
-    batches = in_batches(read_table(spark, odd_data, "score_log"), "score_id", 3)
+    batches = in_batches(read_table(spark, odd_data, "score_log"), ["score_id"], 3)
     for batch in [*reversed(batches), batches[1]]:
         monitoring.apply_scores(batch, warehouse)
     assert_matches_definition(warehouse.read(monitoring.RISK_TABLE), "upsert_customer_risk", odd_data)
 
 
+def test_a_stopped_score_batch_leaves_the_risk_table_whole(spark, odd_data, warehouse, stop_once):
+    stop_once(monitoring.RISK_TABLE, nth=2)
+    with pytest.raises(InterruptedError):
+        monitoring.upsert_customer_risk(spark, odd_data, warehouse.root)
+    undisturbed = warehouse.section("first_batch")
+    monitoring.apply_scores(in_batches(read_table(spark, odd_data, "score_log"), ["score_id"], 3)[0], undisturbed)
+    assert_rows(warehouse.read(monitoring.RISK_TABLE), rows_of(undisturbed.read(monitoring.RISK_TABLE)))
+    repeated = monitoring.upsert_customer_risk(spark, odd_data, warehouse.root)
+    assert_matches_definition(repeated, "upsert_customer_risk", odd_data)
+
+
 def test_a_run_resumes_after_its_last_finished_stage_until_the_inputs_change(spark, tmp_path, warehouse, stop_once):
     tables = odd_tables()
     add_part(tmp_path, "invoice_lines", tables["invoice_lines"][:400])
@@ -106,7 +119,13 @@ def test_the_full_run_stores_everything_and_redoes_only_a_failed_section(spark,
     clean = defined("merge_deliveries", odd_data).drop_columns("first_file_id").to_pandas()
     assert rows["lines/clean_transactions"] == len(clean)
     assert ingest.load_csv_export(warehouse.section("export")).count() == len(clean)
-    assert rows["line_model/scores"] == (clean.dropna().customer_id != "Guest").sum()
+    modelled = clean.dropna(subset=["invoice", "quantity", "invoice_date", "price"])
+    assert rows["line_model/scores"] == (modelled.customer_id != "Guest").sum()
+    left_out = dict(warehouse.read("lines/lines_left_out").collect())
+    assert (left_out["export"], left_out["line_model"]) == (0, len(clean) - len(modelled))
+    assert left_out["rfm_model"] == left_out["executive_page"] == clean.invoice_date.isna().sum()
+    assert_matches_definition(warehouse.read("rfm_model/customers").drop("is_test"), "files_to_rfm_run", odd_data)
+    assert all(rows[f"trends_page/{name}"] for name in ("top_clv_customers", "revenue_by_category", "sales_by_weekday"))
     pages = ["executive_page/executive_summary", "sales_performance_page/sales_performance", "rfm_model/scores"]
     assert all(rows[name] > 0 for name in [*pages, "sales_reports/top_product_by_month"])
 
@@ -116,7 +135,7 @@ def test_the_full_run_stores_everything_and_redoes_only_a_failed_section(spark,
     [
         (jobs.stream_clean_ingest, "clean_transactions", False),
         (jobs.stream_daily_revenue, "daily_revenue", True),
-        (jobs.stream_customer_rfm, "orders_seen", True),
+        (jobs.stream_customer_rfm, "customer_activity", False),
         (jobs.stream_customer_rfm, "customer_activity", True),
         (jobs.stream_activity_spells, "activity_spells", True),
         (jobs.stream_activity_spells, "activity_spells", False),
@@ -129,9 +148,53 @@ def test_a_stream_that_dies_in_its_second_batch_counts_every_row_once(
     stop_once(table, nth=2, published=published)
     with pytest.raises(StreamingQueryException):
         job(spark, odd_data, warehouse.root)
+    for name in warehouse.names():
+        warehouse.table(name).compact()
     assert_matches_definition(job(spark, odd_data, warehouse.root), job.__name__, odd_data)
 
 
+def test_alerts_of_a_batch_that_failed_half_way_are_raised_once(spark, tmp_path, warehouse):
+    ledger = odd_tables()["ledger_export"]
+    for start in range(9):
+        add_part(tmp_path, "ledger_export", ledger[start::9])
+    data_dir, damaged = write_tables(tmp_path, {}), tmp_path / "ledger_export.parquet" / "part4.parquet"
+    intact = damaged.read_bytes()
+    # Zeroed on purpose, so that one task of its batch fails while others write their alerts.
+    damaged.write_bytes(bytes(len(intact)))
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_irregular_order_alerts(spark, data_dir, warehouse.root)
+    assert sinks.raised_alerts(warehouse).count() > 0
+    damaged.write_bytes(intact)
+    alerts = jobs.stream_irregular_order_alerts(spark, data_dir, warehouse.root)
+    assert_matches_definition(alerts, "stream_irregular_order_alerts", data_dir)
+
+
+def test_a_grown_file_is_counted_in_full_and_a_shrunken_one_is_refused(spark, tmp_path, warehouse):
+    ledger = odd_tables()["ledger_export"]
+    for lines in (ledger[:300], ledger):
+        data_dir = write_tables(tmp_path, {"ledger_export": lines})
+        revenue = jobs.stream_daily_revenue(spark, data_dir, warehouse.root)
+        assert_matches_definition(revenue, "stream_daily_revenue", data_dir)
+    with pytest.raises(DataQualityError):
+        jobs.stream_daily_revenue(spark, write_tables(tmp_path, {"ledger_export": ledger[1:]}), warehouse.root)
+
+
+def test_batches_keep_to_their_bytes_and_leave_the_session_alone(spark, tmp_path, warehouse, monkeypatch):
+    ledger, session, seen = odd_tables()["ledger_export"], spark.newSession(), []
+    for start in range(7):
+        add_part(tmp_path, "ledger_export", ledger[start::7])
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    publish = Location.touch
+
+    def note_setting_and_publish(location, name):
+        seen.append(session.conf.get("spark.sql.shuffle.partitions"))
+        publish(location, name)
+
+    monkeypatch.setattr(Location, "touch", note_setting_and_publish)
+    jobs.stream_daily_revenue(session, str(tmp_path), warehouse.root, max_batch_bytes=1)
+    assert seen == ["3"] * 7
+
+
 def test_alerts_of_earlier_files_are_not_raised_again(spark, tmp_path, warehouse):
     ledger = odd_tables()["ledger_export"]
     for part in (ledger[:500], ledger[500:]):

@@ -1,18 +1,22 @@
 -- Each document's words that lie in an occurrence of a 13-word window, or a whole shorter item, of the benchmark.
-WITH texts AS (
+WITH texts AS MATERIALIZED (
     SELECT *, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT row_number() OVER () AS doc, doc_id, text FROM documents UNION ALL BY NAME FROM benchmark)
+), placed AS (
+    SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts WHERE doc IS NOT NULL
+), onwards AS (
+    SELECT doc, place,
+           list(word) OVER (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM placed
 ), item_windows AS (
     SELECT item_id::VARCHAR AS item_id, least(len(words), 13) AS width,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+           unnest([list_string_agg(words[i:i + width - 1]) FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM texts WHERE doc IS NULL AND len(words) > 0
 ), document_windows AS (
-    SELECT doc, width, unnest(range(1, len(words) - width + 2)) AS place,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
-    FROM texts JOIN (SELECT DISTINCT width FROM item_windows) ON width <= len(words)
-    WHERE doc IS NOT NULL
+    SELECT doc, place, width, list_string_agg(run[:width]) AS run
+    FROM onwards JOIN (SELECT DISTINCT width FROM item_windows) ON width <= len(run)
 ), hits AS (
     SELECT doc, count(DISTINCT word) AS words_hit, list_sort(list_distinct(list(item_id))) AS items
     FROM (SELECT doc, item_id, unnest(range(place, place + width)) AS word

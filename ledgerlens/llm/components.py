@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import stored
+from ledgerlens.runtime import group_totals
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -12,13 +13,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie the larger neighbours of each node to the smallest of that node and its neighbours."""
-    smallest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("smallest"))
+    smallest = group_totals(edges, [F.col("high").alias("low")], F.min("low").alias("smallest"))
     return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = group_totals(edges, ["high"], F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return edges.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 

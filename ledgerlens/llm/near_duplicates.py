@@ -28,7 +28,7 @@ from ledgerlens.llm.batches import BATCH_BYTES, stored, utf8
 from ledgerlens.llm.blocks import REQUESTS, Blocks, Tally, number_of
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.shingle_sets import ShingleSets, prefix_lengths, similar_sets
-from ledgerlens.runtime import broadcast_if_small
+from ledgerlens.runtime import broadcast_if_small, group_totals
 
 
 @dataclass(frozen=True)
@@ -104,24 +104,23 @@ def _cells(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     A set joins the smallest set that it shares a prefix shingle with. Too large a party is split by hash.
     """
     entries = sets.select("key", "n_shingles", F.explode("prefix").alias("shingle"))
-    holders = entries.groupBy("shingle").agg(F.min("key").alias("leader"), F.count("*").alias("holders"))
+    holders = group_totals(entries, ["shingle"], F.min("key").alias("leader"), F.count("*").alias("holders"))
     followers = stored(
         entries.join(holders.where(F.col("holders") > 1), "shingle")
         .groupBy("key", "n_shingles")
         .agg(F.min("leader").alias("leader"), F.collect_list("shingle").alias("shingles")),
         "shared-prefixes",
     )
-    parties = followers.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / join.cell_shingles).alias("cells"))
-    cell = F.xxhash64("leader", F.pmod("key", "cells"))
-    return stored(followers.join(parties, "leader").select("key", "n_shingles", cell.alias("cell"), "shingles"), "cells")
+    parties = group_totals(followers, ["leader"], F.ceil(F.sum("n_shingles") / join.cell_shingles).alias("cells"))
+    cell = F.xxhash64("leader", F.pmod("key", "cells")).alias("cell")
+    return stored(followers.join(parties, "leader").select("key", "n_shingles", cell, "shingles"), "cells")
 
 
 def _visits(cells: DataFrame, threshold: Fraction) -> DataFrame:
     """The tiles of each set: its own cell with every cell that has one of its shingles at a fitting size."""
     entries = cells.select("key", "n_shingles", "cell", F.explode("shingles").alias("shingle"))
-    hosts = entries.groupBy("shingle", F.col("cell").alias("host")).agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
-    )
+    extremes = F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
+    hosts = group_totals(entries, ["shingle", F.col("cell").alias("host")], *extremes)
     size, (numerator, denominator) = F.col("n_shingles"), threshold.as_integer_ratio()
     fits = (size * denominator >= F.col("smallest") * numerator) & (F.col("largest") * denominator >= size * numerator)
     tile = {"first_cell": F.least("cell", "host"), "second_cell": F.greatest("cell", "host")}
@@ -160,13 +159,12 @@ def _grouped(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     sets = _distinct_sets(profiles)
     links = _tile_links(sets, join)
     roots = connected_components(links.select("node", "peer"))
-    facts = (
+    parts = (
         sets.select("node", F.col("node").alias("root"), (F.col("copies") - 1).alias("links"))
         .unionByName(links.drop("peer"), allowMissingColumns=True)
         .unionByName(roots, allowMissingColumns=True)
-        .groupBy(F.col("node.digest").alias("digest"))
-        .agg(F.min("root").alias("root"), F.sum("links").alias("n_links"))
     )
+    facts = group_totals(parts, ["node.digest"], F.min("root").alias("root"), F.sum("links").alias("n_links"))
     rows = profiles.select("doc_id", "text_hash", "n_shingles", "digest")
     alone = rows.where(F.col("digest").isNull())
     return alone.unionByName(rows.join(facts, "digest"), allowMissingColumns=True).withColumns(

@@ -14,14 +14,25 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import bounds_of, opens_run
 from ledgerlens.llm.batches import BATCH_BYTES
 
-REQUESTS = "block long, bucket long, keys binary, counts binary"
-ANSWERS = "block long, bucket long, totals binary"
+REQUESTS = "block int, bucket int, keys binary, counts binary"
+ANSWERS = "block int, bucket int, totals binary"
+
+
+def numbered(hashed: Column, count: int) -> Column:
+    """A number below ``count`` for each value of a 64-bit hash."""
+    return F.pmod(hashed, F.lit(count)).cast("int")
+
+
+def by_number(rows: DataFrame, column: str) -> GroupedData:
+    """Group by a `numbered` column, dealing the groups to the tasks in turn. Hashing would give some twice as many."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(tasks, column).groupBy(column)
 
 
 @dataclass(frozen=True)
@@ -37,17 +48,17 @@ class Blocks:
         row_bytes = F.octet_length("text").cast("long") + 32
         total = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
         count = max(math.ceil(total / block_bytes), 2 * rows.sparkSession.sparkContext.defaultParallelism)
-        return cls(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), count)
+        return cls(rows.withColumn("block", numbered(F.xxhash64("doc_id", "text"), count)), count)
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``function`` on the rows of each block, which come in the same order every time."""
-        return self.rows.groupBy("block").applyInArrow(lambda block: function(_in_order(block)), schema)
+        return by_number(self.rows, "block").applyInArrow(lambda block: function(_in_order(block)), schema)
 
     def apply_with(
         self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """As `apply`, but ``function`` also gets the rows of ``other`` that carry the block's number."""
-        together = self.rows.groupBy("block").cogroup(other.groupBy("block"))
+        together = by_number(self.rows, "block").cogroup(by_number(other, "block"))
         return together.applyInArrow(lambda block, theirs: function(_in_order(block), theirs), schema)
 
 
@@ -81,12 +92,12 @@ class Tally:
 
     def request(self, block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """The `REQUESTS` of a block that holds the ascending, evenly spread ``keys`` ``counts`` times each."""
-        bucket = ((keys >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int64)
+        bucket = ((keys >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int32)
         firsts = np.flatnonzero(opens_run(bucket))
         bounds = np.append(firsts, len(keys))
         return pa.table(
             {
-                "block": np.full(len(firsts), block, np.int64),
+                "block": np.full(len(firsts), block, np.int32),
                 "bucket": bucket[firsts],
                 "keys": pack(keys.astype(self.key_type), bounds),
                 "counts": pack(counts.astype(self.count_type), bounds),
@@ -107,7 +118,7 @@ class Tally:
             bounds = bounds_of(pc.binary_length(bucket["counts"]).to_numpy()) // totals.itemsize
             return bucket.select(["block", "bucket"]).append_column("totals", pack(totals[asked], bounds))
 
-        return requests.groupBy("bucket").applyInArrow(answer_bucket, ANSWERS)
+        return by_number(requests, "bucket").applyInArrow(answer_bucket, ANSWERS)
 
     def totals(self, answers: pa.Table) -> np.ndarray:
         """From one block's answers, the corpus-wide count of each key that it asked for."""

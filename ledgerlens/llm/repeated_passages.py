@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.anchors import Pieces, anchored_pieces
 from ledgerlens.llm.arrays import bounds_of, merge_spans, owners_of, ranges
 from ledgerlens.llm.batches import BATCH_BYTES, stored, utf8
-from ledgerlens.llm.blocks import REQUESTS, Blocks, Tally, number_of
+from ledgerlens.llm.blocks import REQUESTS, Blocks, Tally, by_number, number_of, numbered
 from ledgerlens.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from ledgerlens.runtime import broadcast_if_small
 
@@ -76,13 +76,12 @@ def _candidate_pieces(blocks: Blocks, window: int, anchor: int) -> DataFrame:
     def select(block: pa.Table, answers: pa.Table) -> pa.Table:
         data, pieces = pieces_of(block)
         recurs = tally.totals(answers)[np.unique(pieces.anchors, return_inverse=True)[1]] > 1
-        chosen = np.column_stack([pieces.anchors.view(np.int64), pieces.starts, pieces.ends])[recurs]
         places = defaultdict(list)
-        for key, start, end in chosen.tolist():
+        for key, start, end in zip(pieces.anchors.view(np.int64)[recurs], pieces.starts[recurs], pieces.ends[recurs]):
             places[key, data[start:end]].append(start)
         return pa.table(
             {
-                "block": np.full(len(places), number_of(block)),
+                "block": np.full(len(places), number_of(block), np.int32),
                 "anchor": pa.array([key for key, _ in places], pa.int64()),
                 "text": pa.array([text for _, text in places], pa.binary()),
                 "places": pa.array(places.values(), pa.list_(pa.int64())),
@@ -90,7 +89,7 @@ def _candidate_pieces(blocks: Blocks, window: int, anchor: int) -> DataFrame:
         )
 
     answers = tally.answer(blocks.apply(ask, REQUESTS))
-    return blocks.apply_with(answers, select, "block long, anchor long, text binary, places array<long>")
+    return blocks.apply_with(answers, select, "block int, anchor long, text binary, places array<long>")
 
 
 def _digest() -> Column:
@@ -104,8 +103,8 @@ def _search_shards(pieces: DataFrame, shards: int, window: int) -> DataFrame:
         spans = shard_repeats(shard["text"].to_pylist(), shard["copies"].to_numpy(), window)
         return pa.table({"digest": shard["digest"], "spans": spans})
 
-    dealt = pieces.select(F.pmod("anchor", F.lit(shards)).alias("shard"), _digest().alias("digest"), "text", "copies")
-    return dealt.groupBy("shard").applyInArrow(search, f"digest binary, spans {_SPANS}")
+    dealt = pieces.select(numbered(F.col("anchor"), shards).alias("shard"), _digest().alias("digest"), "text", "copies")
+    return by_number(dealt, "shard").applyInArrow(search, f"digest binary, spans {_SPANS}")
 
 
 def _repeats_of_pieces(pieces: DataFrame, window: int, anchor: int, shard_bytes: int) -> DataFrame:

@@ -3,7 +3,10 @@
 Each source is a queue of its documents, shuffled anew for every pass. A document's virtual finish time
 is the words of its queue up to its end, divided by the source's target. Serving all queues in the
 order of these times keeps every stretch of the mix close to the target shares; the mix is that order
-cut off at the budget. Both running sums come from sorted ranges, so no task holds a whole source.
+cut off at the budget. All running sums come from sorted ranges, so no task holds a whole source.
+
+Documents are taken whole, and a long one at the cut would leave its source far short. So from the first
+document that would pass the target, a queue goes on shortest first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -82,8 +85,11 @@ def _queue(docs: DataFrame, recipe: Recipe) -> DataFrame:
         "mix_pass", F.explode(F.sequence(F.lit(1), F.lit(recipe.max_passes)))
     )
     shuffled = passes.withColumn("draw", F.xxhash64(F.lit(recipe.seed), "mix_pass", "doc_id", "text_hash"))
-    in_queue = ["mix_pass", "draw", "doc_id", "text_hash"]
-    timed = running_totals(shuffled.drop("target_source"), ["source"], in_queue, ["words"]).withColumns(
+    by_draw = ["draw", "doc_id", "text_hash"]
+    drawn = running_totals(shuffled.drop("target_source"), ["source"], ["mix_pass", *by_draw], ["words"])
+    drawn = drawn.withColumn("surplus", F.when(F.col("running_words") > F.col("target"), F.col("words")).otherwise(0))
+    in_queue = ["mix_pass", "surplus", *by_draw]
+    timed = running_totals(drawn.drop("running_words", "total_words"), ["source"], in_queue, ["words"]).withColumns(
         {"finish": F.try_divide("running_words", "target"), "entries": F.lit(1)}
     )
 
@@ -99,7 +105,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``.
 
     Sizes are in words, and ``taken`` is the size times the passes in which the document is served.
-    Documents are taken whole, so a source misses its target by about one document.
+    Documents are taken whole, so a source misses its target by about one of its shorter documents.
 
     Null and empty texts have size 0 and are never served. A null source is a source of its own, and a
     null id is an id like any other. Repeated rows all count, and are served together. Equal finish times

@@ -50,6 +50,12 @@ def test_sources_come_within_a_document_of_their_targets_in_any_row_order(spark)
     assert_rows(plan_mix(docs.repartition(3), RECIPE), rows)
 
 
+def test_a_long_document_at_the_cut_does_not_leave_its_source_short(spark):
+    rows = [(n, prose(n, 10 if n % 20 else 700), "ab"[n // 400]) for n in range(800)]
+    plan = plan_mix(frame(spark, rows, SCHEMA), Recipe(weights=(2, 1), budget_share=0.3))
+    assert all(abs(taken - target) <= 20 for target, taken in plan.groupBy("target").sum("taken").collect())
+
+
 def test_every_stretch_of_the_mix_has_the_target_shares(spark):
     docs = with_clashes(frame(spark, corpus(), SCHEMA), "mix_pass")
     mixed = mix(docs, RECIPE).orderBy("mix_position").collect()

@@ -21,7 +21,7 @@ from ledgerlens.llm.batches import per_text, stored
 from ledgerlens.llm.positive_unlabelled import SparseRows
 from ledgerlens.llm.tables import sample_texts
 from ledgerlens.llm.words import PUNCTUATION_AND_SPACE, Words, split_words
-from ledgerlens.runtime import broadcast_if_small
+from ledgerlens.operators.splits import sample_rows
 
 STEM_BYTES = (5, 7)
 THRESHOLD = 0.5
@@ -153,7 +153,8 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame, limits: TrainingLimits = T
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(is_toxic)
     toxic, judged = verdicts.agg(F.count_if("toxic"), F.count("*")).first()
     texts = docs.select("doc_id", "text")
-    positives = texts.join(broadcast_if_small(verdicts.where("toxic").select("doc_id")), "doc_id", "semi")
+    confirmed = sample_rows(verdicts.where("toxic").select("doc_id"), ["doc_id"], limits.max_positives, limits.seed)
+    positives = texts.join(F.broadcast(confirmed), "doc_id", "semi")
     return fit_toxicity(positives, texts, (toxic + 0.5) / (judged + 1), limits)
 
 

@@ -2,14 +2,16 @@
 
 import html
 import re
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlens.llm import jobs
+from ledgerlens.llm.__main__ import main
 from ledgerlens.llm.definitions import sql_definitions
 from tests.comparing import assert_rows, rows_of
-from tests.llm.made_up import by_sql
+from tests.llm.made_up import by_sql, documents, prose
 
 
 def table(data_dir: str, name: str):
@@ -49,3 +51,21 @@ def test_the_main_text_of_the_sample_pages_is_their_article(spark, medium_data):
     pages = rows_of(table(medium_data, "pages"))
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
     assert_rows(jobs.page_main_text(spark, medium_data), expected)
+
+
+def test_span_and_passage_digests_from_the_command_line(spark, tmp_path, warehouse):
+    # The addresses are made up for the test.
+    private, passage = "é 10.0.0.1@example.org or ann [at] example.org", prose(1, 100)
+    docs = documents(spark, [(1, private), (2, f"a{passage}b{passage}")])
+    pq.write_table(docs.toArrow(), tmp_path / "documents.parquet")
+    for job in ("personal_data_spans", "repeated_passage_removal"):
+        main([job, str(tmp_path), warehouse.root])
+
+    def digest(text: str) -> str:
+        return sha256(text.encode()).hexdigest()
+
+    plain = "email:2:22,ip:2:10"
+    spans = [(1, 1, 1, 0, 0, digest(plain), f"{plain},email:26:46"), (2, 0, 0, 0, 0, digest(""), "")]
+    assert_rows(warehouse.read("personal_data_spans"), spans)
+    passages = [(1, 47, 0, 0, digest(private)), (2, 2 * len(passage) + 2, 2 * len(passage), 2, digest("ab"))]
+    assert_rows(warehouse.read("repeated_passage_removal"), passages)

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -29,7 +29,8 @@ PART_WORDS = {
 
 PATH_BITS = {name: 1 << bit for bit, name in enumerate([*(f"<{tag}>" for tag in sorted(BLOCK_TAGS)), *PART_WORDS])}
 WORD_BUCKETS = 32
-N_FEATURES = len(PATH_BITS) + 12 + WORD_BUCKETS
+N_MEASURES = 17
+N_FEATURES = len(PATH_BITS) + N_MEASURES + WORD_BUCKETS
 
 _PART_OF_TAG = {tag: part for part, tags in PART_TAGS.items() for tag in tags}
 _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words}
@@ -60,36 +61,53 @@ def tag_paths(page: Page) -> list[int]:
     return [paths[block.element] for block in page.blocks]
 
 
-def _measures(page: Page) -> list[tuple[float, ...]]:
-    """Twelve numbers from 0 to 1 per block: its size and links, and its place among the page's containers."""
-    containers, depths = [0], [0]
+def _homes(page: Page) -> list[tuple[int, int, int]]:
+    """For each block, the nearest container that holds other blocks too, its depth, and the wrappers in between."""
+    held = Counter(block.element for block in page.blocks)
+    for index in range(len(page.elements) - 1, 0, -1):
+        held[page.elements[index].parent] += held[index]
+    homes = [(0, 0, 0)]
     for index, element in enumerate(page.elements[1:], 1):
+        home, depth, wrappers = homes[element.parent]
         is_container = element.tag in ("div", "section", "td", "body") or element.tag in _PART_OF_TAG
-        containers.append(index if is_container else containers[element.parent])
-        depths.append(depths[element.parent] + is_container)
-    homes = [containers[block.element] for block in page.blocks]
-    prose, blocks = Counter(), Counter(homes)
-    for block, home in zip(page.blocks, homes, strict=True):
+        is_home = is_container and held[index] > 1
+        homes.append((index, depth + 1, 0) if is_home else (home, depth, wrappers + is_container))
+    return [homes[block.element] for block in page.blocks]
+
+
+def _measures(page: Page) -> Iterator[tuple[float, ...]]:
+    """`N_MEASURES` from 0 to 1 per block: its size and links, and its place among the page's containers."""
+    places, prose, links, blocks, titled = _homes(page), Counter(), Counter(), Counter(), set()
+    for block, (home, _, _) in zip(page.blocks, places, strict=True):
         prose[home] += len(block.text) - block.link_chars
+        links[home] += block.link_chars
+        blocks[home] += 1
     most = max(prose.values(), default=0) or 1
-    titled = {home for block, home in zip(page.blocks, homes, strict=True) if page.elements[block.element].tag == "h1"}
-    return [
-        (
-            min(len(block.text).bit_length() / 10, 1),
+    longest = max((len(block.text) - block.link_chars for block in page.blocks), default=0) or 1
+    outside = (-1, 0, 0)
+    for block, place, before, after in zip(page.blocks, places, [outside, *places], [*places[1:], outside]):
+        (home, depth, wrappers), own_prose = place, len(block.text) - block.link_chars
+        if page.elements[block.element].tag == "h1":
+            titled.add(home)
+        yield (
+            min(len(block.text).bit_length() / 12, 1),
             block.link_chars / len(block.text),
             block.text[-1] in ".!?。",
             "©" in block.text,
+            own_prose / longest,
+            own_prose / most,
             prose[home] / most,
             prose[home] == most,
+            links[home] / (links[home] + prose[home]),
             1 / blocks[home],
             home in titled,
-            home == before,
-            home == after,
-            depths[home] > depths[before],
-            depths[home] < depths[before],
+            wrappers > 0,
+            place == before,
+            home == before[0],
+            home == after[0],
+            depth > before[1],
+            depth < before[1],
         )
-        for block, home, before, after in zip(page.blocks, homes, [0, *homes], [*homes[1:], 0])
-    ]
 
 
 def block_features(pages: Sequence[Page]) -> np.ndarray:
@@ -97,7 +115,7 @@ def block_features(pages: Sequence[Page]) -> np.ndarray:
     width = (len(PATH_BITS) + 7) // 8
     packed = b"".join(path.to_bytes(width, "little") for page in pages for path in tag_paths(page))
     paths = np.unpackbits(np.frombuffer(packed, np.uint8).reshape(-1, width), 1, len(PATH_BITS), "little")
-    measures = np.array([row for page in pages for row in _measures(page)], np.float32).reshape(-1, 12)
+    measures = np.array([row for page in pages for row in _measures(page)], np.float32).reshape(-1, N_MEASURES)
 
     words = split_words([block.text.encode() for page in pages for block in page.blocks], PUNCTUATION_AND_SPACE)
     cells = owners_of(words.lengths) * WORD_BUCKETS + (words.hashes() % WORD_BUCKETS).astype(np.int64)[words.ids]

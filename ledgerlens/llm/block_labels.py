@@ -13,15 +13,21 @@ from ledgerlens.llm.html_blocks import Page
 
 _FURNITURE = sum(PATH_BITS[part] for part in PART_WORDS if part not in ("main", "header"))
 _ARTICLE_MARK = "\x02"
+_PARAGRAPH_STYLES = (("<div>", "</div>"), ("<div><p>", "</div>"), ("<section><p>", "</section>"), ("", "<br><br>"))
 
 
 def marked_article(page: Page) -> list[bool]:
-    """Which blocks the markup places in the main part and in no other; of a header there, only the title."""
-    return [
-        bool(path & PATH_BITS["main"] and not path & _FURNITURE)
-        and bool(path & PATH_BITS["<h1>"] or not path & PATH_BITS["header"])
-        for path in tag_paths(page)
-    ]
+    """Which blocks the markup places in the main part and in no other, without lists of links.
+
+    The title counts too if it stands in a header of that part, or on its own right before it.
+    """
+    labels = [False]
+    for block, path in zip(page.blocks[::-1], tag_paths(page)[::-1], strict=True):
+        in_main, in_header, is_title, is_item = (path & PATH_BITS[name] for name in ("main", "header", "<h1>", "<li>"))
+        is_furniture = path & _FURNITURE or is_item and block.link_chars == len(block.text)
+        belongs = (is_title or not in_header) if in_main else is_title and not in_header and labels[-1]
+        labels.append(bool(belongs and not is_furniture))
+    return labels[:0:-1]
 
 
 class _Layout:
@@ -30,7 +36,8 @@ class _Layout:
     def __init__(self, texts: list[str], random: Random):
         self.texts, self.random = texts, random
         self.semantic = random.choice([0, 0.5, 1])
-        self.announced = random.choice([0, 0.5, 0.9, 1, 1])
+        self.announced = random.choice([0, 0, 0, 0.5, 0.9, 1, 1])
+        self.bare = random.choice(["<div>{}</div>"] * 4 + ["<section>{}</section>", "<table><tr><td>{}</table>"])
 
     def chance(self, probability: float) -> bool:
         return self.random.random() < probability
@@ -45,8 +52,8 @@ class _Layout:
 
     def part(self, part: str, content: str, announce: bool = False) -> str:
         if not announce and not self.chance(self.announced):
-            tag = self.random.choice(["div", "div", "div", "section"])
-            return f"<{tag}>{content}</{tag}>"
+            is_flat = part in ("main", "menu", "footer") and not self.announced and self.semantic > 0
+            return f"{content}<hr>" if is_flat and self.chance(0.5) else self.bare.format(content)
         if part in PART_TAGS and self.chance(self.semantic):
             tag = self.random.choice(PART_TAGS[part])
             return f"<{tag}>{content}</{tag}>"
@@ -74,11 +81,14 @@ class _Layout:
         elif part == "header":
             name = f"<h1>{self.words(3)}</h1>" if self.chance(0.3) else self.text(6)
             content = name + self.links() * self.chance(0.5)
+        elif part == "footer" and self.chance(0.5):
+            content = f"<p>&copy; {self.words(15)} {self.links() * self.chance(0.4)}</p>"
         elif part == "comments":
             signed = self.chance(0.6)
             content = self.heading() + "".join(self.comment(signed) for _ in self.some(1, 6))
         else:
-            texts = "".join(self.text(self.random.choice([8, 20, 60])) for _ in self.some(1, 2))
+            sizes = 8, 20, 25 + int(50 * self.announced)
+            texts = "".join(self.text(self.random.choice(sizes)) for _ in self.some(1, 2))
             content = self.heading() * (part == "sidebar") + texts + self.links() * self.chance(0.35)
         return self.part(part, content, announce)
 
@@ -97,18 +107,24 @@ class _Layout:
         return self.random.choice(forms).format(own(6), own(40))
 
     def article(self) -> str:
-        passages = [self.passage() for _ in self.some(1, self.random.choice([3, 10, 10, 40]))]
-        if self.chance(0.1):
-            passages = [passage.replace("<p>", "<div>").replace("</p>", "</div>") for passage in passages]
+        if self.chance(0.12):
+            return self.part("main", _ARTICLE_MARK + "<br><br>".join(self.words(200) for _ in self.some(3, 12)))
+        passages = [self.passage() for _ in self.some(1, self.random.choice([3, 10, 10, 30]))]
+        opening, closing = self.random.choice([("<p>", "</p>")] * 5 + list(_PARAGRAPH_STYLES))
+        passages = [opening + text[3:-4] + closing if text.startswith("<p>") else text for text in passages]
         for part in ("advert", "sidebar", "form", "notice", "menu"):
-            if self.chance(0.15):
-                passages.insert(self.random.randint(0, len(passages)), self.furniture(part, announce=True))
-        title = f"<h1>{_ARTICLE_MARK}{self.words(12)}</h1>" * self.chance(0.9)
-        if self.chance(0.15):
+            if self.chance(0.15 * max(self.announced, part == "menu")):
+                passages.insert(self.random.randint(0, len(passages)), self.furniture(part, announce=part != "menu"))
+        tag = self.random.choice(["h1", "h1", "h1", "h2", "div"])
+        title, body = f"<{tag}>{_ARTICLE_MARK}{self.words(12)}</{tag}>" * self.chance(0.8), "".join(passages)
+        if tag == "h1" and self.chance(0.25 * self.announced):
             title = self.part("header", title + self.text(5) * self.chance(0.5), announce=True)
-        body = self.part("main", "".join(passages)) if self.chance(0.25) else "".join(passages)
-        tail = "".join(self.furniture(part, announce=True) for part in ("footer", "comments") if self.chance(0.15))
-        return self.part("main", title + body + tail)
+        elif tag == "h1" and self.chance(0.15):
+            return self.bare.format(title + self.part("main", body))
+        if self.chance(0.2):
+            body = self.part("main", body)
+        tail = [part for part in ("footer", "comments") if self.chance(0.15 * self.announced)]
+        return self.part("main", title + body + "".join(self.furniture(part, announce=True) for part in tail))
 
     def page(self) -> str:
         def several(*parts: str) -> str:

@@ -27,7 +27,7 @@ def _parse(html: bytes) -> Page:
 
 
 def fit_block_labeller(
-    pages: DataFrame, max_pages: int = 400, layouts: int = 4, max_blocks: int = 100, updates: int = 300, seed: int = 42
+    pages: DataFrame, max_pages: int = 300, layouts: int = 8, max_blocks: int = 100, updates: int = 600, seed: int = 42
 ) -> Weights:
     """Train the labeller on at most ``max_pages`` distinct pages, each also set in ``layouts`` random layouts.
 

@@ -6,7 +6,7 @@ The features are words and their stems. Spark picks those that are most over-rep
 positives, the weights are fitted to a bounded sample, and scoring needs no shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from ledgerlens.llm.words import PUNCTUATION_AND_SPACE, Words, split_words
 from ledgerlens.operators.splits import sample_rows
 
 STEM_BYTES = (5, 7)
+PASSAGE_WORDS = 300
 THRESHOLD = 0.5
 
 
@@ -68,29 +69,45 @@ def _distinct_terms(texts: list[bytes]) -> list[np.ndarray]:
     return _by_row(counts, terms[counts.columns])
 
 
+def _columns(words: Words, terms: np.ndarray) -> np.ndarray:
+    hashes = _term_hashes(words)
+    return pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(hashes.shape)
+
+
+def _rate(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Per 400 words. Every text counts 100 words longer, to calm the rates of short ones."""
+    return counts * 400 / (n_words + 100)
+
+
 def _features(texts: list[bytes], terms: np.ndarray) -> SparseRows:
-    """Each term's count per 400 words. Every text counts 100 words longer, to calm the rates of short ones."""
     words = split_words(texts, PUNCTUATION_AND_SPACE)
-    hashes = _term_hashes(words)
-    columns = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy().reshape(hashes.shape)
-    counts = _term_counts(words, columns)
-    rates = counts.values * 400 / (words.lengths[counts.rows] + 100)
-    return SparseRows(counts.n_rows, counts.rows, counts.columns, rates)
+    counts = _term_counts(words, _columns(words, terms))
+    return replace(counts, values=_rate(counts.values, words.lengths[counts.rows]))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight for each of the hashed `terms`, and a bias."""
+    """A weight for the rate of each of the hashed `terms`, and a bias."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
 
+    def margins(self, texts: list[bytes]) -> np.ndarray:
+        """Each text's highest margin on any `PASSAGE_WORDS` in a row, so that harmless text cannot dilute it."""
+        words = split_words(texts, PUNCTUATION_AND_SPACE)
+        of_words = np.append(self.weights, 0.0)[_columns(words, self.terms)].sum(0)[words.ids]
+        hits = np.flatnonzero(of_words)
+        text, running = np.searchsorted(words.bounds, hits, "right") - 1, np.append(0.0, np.cumsum(of_words[hits]))
+        ends = np.searchsorted(hits, np.minimum(hits + PASSAGE_WORDS, words.bounds[text + 1]))
+        heaviest = np.zeros(len(texts))
+        # Rounding removes the trace that the other texts of the batch leave in the running sum.
+        np.maximum.at(heaviest, text, (running[ends] - running[:-1]).round(4))
+        return _rate(heaviest, words.lengths.clip(max=PASSAGE_WORDS)) + self.bias
+
     def score(self) -> Column:
         """The score of the column ``text``, from 0 to 1."""
-        return per_text(
-            lambda texts: sigmoid(_features(texts, self.terms).times(self.weights) + self.bias), "text", "double"
-        )
+        return per_text(lambda texts: sigmoid(self.margins(texts)), "text", "double")
 
 
 def _telling_terms(sample: DataFrame, positive_share: float, limits: TrainingLimits) -> pa.Table:
@@ -140,7 +157,8 @@ def fit_toxicity(
     columns, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("found.columns", "found.values"))
     examples = SparseRows(n_texts, owners_of(pc.list_value_length(rows["found.columns"]).to_numpy()), columns, values)
     penalties = limits.penalty * (limits.min_evidence / evidence) ** 2
-    return ToxicityModel(terms, *positive_unlabelled.fit(examples, rows["positive"].to_numpy(), prior, penalties))
+    weights, bias = positive_unlabelled.fit(examples, rows["positive"].to_numpy(), prior, penalties)
+    return ToxicityModel(terms, weights.round(4), bias)
 
 
 def fit_to_labels(docs: DataFrame, labels: DataFrame, limits: TrainingLimits = TrainingLimits()) -> ToxicityModel:

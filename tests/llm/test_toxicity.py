@@ -51,7 +51,7 @@ def test_unlabelled_and_unseen_documents_are_told_apart(spark, model):
 
 
 def test_odd_rows_are_scored_whole_and_clean_ones_stay_unchanged(spark, model):
-    toxic_tail = (1, prose("long", 20_000) + " grunk blarg" * 600)
+    toxic_tail = (1, prose("long", 20_000) + " grunk blarg" * 5)
     docs = with_clashes(documents(spark, [*odd_documents(), toxic_tail]), "score", "predicted")
     assert score_toxicity(docs, model).where("score BETWEEN 0 AND 1").count() == docs.count()
     assert_rows(drop_toxic(docs, model), rows_of(docs.where("NOT doc_id <=> 1")))

@@ -61,12 +61,15 @@ def _by_row(matrix: SparseRows, of_entries: np.ndarray) -> list[np.ndarray]:
     return np.split(of_entries, np.searchsorted(matrix.rows, np.arange(1, matrix.n_rows)))
 
 
-def _distinct_terms(texts: list[bytes]) -> list[np.ndarray]:
+def _terms_held(texts: list[bytes]) -> list[list[np.ndarray]]:
+    """For each text, all its terms, and those that it repeats at a `_rate` of 2 or more."""
     words = split_words(texts, PUNCTUATION_AND_SPACE)
     hashes = _term_hashes(words)
     terms, columns = np.unique(hashes, return_inverse=True)
     counts = _term_counts(words, np.where(hashes != 0, columns.reshape(hashes.shape), -1))
-    return _by_row(counts, terms[counts.columns])
+    is_dense = (counts.values > 1) & (_rate(counts.values, words.lengths[counts.rows]) >= 2)
+    held = zip(_by_row(counts, terms[counts.columns]), _by_row(counts, is_dense), strict=True)
+    return [[present, present[dense]] for present, dense in held]
 
 
 def _columns(words: Words, terms: np.ndarray) -> np.ndarray:
@@ -111,18 +114,21 @@ class ToxicityModel:
 
 
 def _telling_terms(sample: DataFrame, positive_share: float, limits: TrainingLimits) -> pa.Table:
-    """The ``term`` and ``evidence`` of the terms that are most surely commoner among the positives."""
-    terms = sample.select("positive", F.explode_outer(per_text(_distinct_terms, "text", "array<long>")).alias("term"))
-    counts = terms.groupBy("term").agg(F.count_if("positive").alias("positives"), F.count("*").alias("texts"))
+    """The ``term`` and ``evidence`` of the terms that positives most surely hold, and repeat, more often."""
+    held = sample.select("positive", F.posexplode_outer(per_text(_terms_held, "text", "array<array<long>>")))
+    terms = held.select("positive", F.col("pos").alias("how"), F.explode("col").alias("term"))
+    counts = terms.groupBy("term", "how").agg(F.count_if("positive").alias("positives"), F.count("*").alias("texts"))
     positives, texts = F.col("positives"), F.col("texts")
 
     def surprise(seen: Column, share: float) -> Column:
         return F.zeroifnull(seen * F.ln(seen / (texts * share)))
 
+    evidence = F.sum(surprise(positives, positive_share) + surprise(texts - positives, 1 - positive_share))
     return (
         counts.where((positives > 1) & (positives > texts * positive_share))
-        .withColumn("evidence", surprise(positives, positive_share) + surprise(texts - positives, 1 - positive_share))
-        .where((F.col("evidence") >= limits.min_evidence) & F.col("term").isNotNull())
+        .groupBy("term")
+        .agg(evidence.alias("evidence"))
+        .where(F.col("evidence") >= limits.min_evidence)
         .orderBy(F.desc("evidence"), "term")
         .limit(limits.max_terms)
         .toArrow()

@@ -9,6 +9,7 @@ import numpy as np
 from ledgerlens.llm.arrays import bounds_of, opens_run, ranges
 
 _UNFILLED = -1
+_FEW = 24
 
 
 def _is_smaller(symbols: np.ndarray) -> np.ndarray:
@@ -20,14 +21,19 @@ def _is_smaller(symbols: np.ndarray) -> np.ndarray:
 
 def _place(slots: np.ndarray, heads: np.ndarray, starts: np.ndarray, symbols: np.ndarray) -> None:
     """Append the suffixes ``starts``, in order, to the buckets of their first symbols."""
+    if len(starts) <= _FEW:
+        for start, bucket in zip(starts.tolist(), symbols[starts].tolist(), strict=True):
+            slots[heads[bucket]] = start
+            heads[bucket] += 1
+        return
     turns = np.arange(len(starts))
-    keys = symbols[starts].astype(np.int64) << 32 | turns
+    keys = np.left_shift(symbols.take(starts), 32, dtype=np.int64) | turns
     keys.sort()
     buckets = keys >> 32
-    opens = opens_run(buckets)
-    targets = heads[buckets] + turns - np.maximum.accumulate(turns * opens)
-    slots[targets] = starts[keys & 0xFFFFFFFF]
-    np.add.at(heads, buckets, 1)
+    # Heads rise with the symbol, so the running maximum carries each bucket's first offset through it.
+    targets = np.maximum.accumulate(heads.take(buckets) - turns) + turns
+    slots[targets] = starts.take(keys & 0xFFFFFFFF)
+    heads[buckets] = targets + 1
 
 
 def _induce(slots: np.ndarray, heads: np.ndarray, induces: np.ndarray, symbols: np.ndarray) -> None:
@@ -37,9 +43,7 @@ def _induce(slots: np.ndarray, heads: np.ndarray, induces: np.ndarray, symbols:
         stretch = slots[done : done + reach]
         stretch = stretch[: (stretch == _UNFILLED).argmax() or None]
         done, reach = done + len(stretch), min(2 * len(stretch) + 256, 1 << 15)
-        starts = stretch[induces[stretch]]
-        if len(starts):
-            _place(slots, heads, starts - 1, symbols)
+        _place(slots, heads, stretch.compress(induces.take(stretch)) - 1, symbols)
 
 
 def _names(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -74,7 +78,8 @@ def _sort(symbols: np.ndarray) -> np.ndarray:
         _place(slots, bounds[:-1] + larger_counts, seeds, symbols)
         _induce(slots, bounds[:-1].copy(), after_larger, symbols)
         slots[1:][holds_smaller[1:]] = _UNFILLED
-        _induce(slots[::-1], size - bounds[1:], after_smaller, symbols)
+        # The second scan is the first one mirrored, in both the slots and the alphabet.
+        _induce(slots[::-1], size - bounds[:0:-1], after_smaller, len(counts) - 1 - symbols)
         return slots
 
     is_leftmost = smaller & after_larger

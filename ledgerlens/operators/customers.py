@@ -13,7 +13,7 @@ from ledgerlens.functions.numbers import as_fraction, money, ratio, ratio_sort_k
 from ledgerlens.operators.cleaning import registered_only, valid_transactions
 from ledgerlens.operators.ranking import top_list, value_ranks
 from ledgerlens.operators.sales import order_totals, sales_totals
-from ledgerlens.runtime import materialize
+from ledgerlens.runtime import broadcast_if_small, materialize
 
 CHURN_DAYS = 180
 MIN_LIFESPAN_DAYS = 30
@@ -160,7 +160,7 @@ def top_clv_bracket(lifetime_values: DataFrame, fraction: float = 0.1) -> DataFr
     bracket = value_ranks(customers, "best_first").where(
         F.col("rows_below") * denominator < F.col("total_rows") * numerator
     )
-    return customers.join(bracket, "best_first").select(
+    return customers.join(broadcast_if_small(materialize(bracket)), "best_first").select(
         "customer_id", (F.col("rows_below") + 1).alias("clv_rank"), "clv", "revenue"
     )
 

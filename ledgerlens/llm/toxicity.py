@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import positive_unlabelled
 from ledgerlens.llm.adam import sigmoid
 from ledgerlens.llm.arrays import owners_of
-from ledgerlens.llm.batches import per_text, stored
+from ledgerlens.llm.batches import BATCH_BYTES, per_text, stored
 from ledgerlens.llm.positive_unlabelled import SparseRows
 from ledgerlens.llm.tables import sample_texts
 from ledgerlens.llm.words import PUNCTUATION_AND_SPACE, Words, split_words
@@ -115,7 +115,8 @@ class ToxicityModel:
 
 def _telling_terms(sample: DataFrame, positive_share: float, limits: TrainingLimits) -> pa.Table:
     """The ``term`` and ``evidence`` of the terms that positives most surely hold, and repeat, more often."""
-    held = sample.select("positive", F.posexplode_outer(per_text(_terms_held, "text", "array<array<long>>")))
+    lists = per_text(_terms_held, "text", "array<array<long>>", BATCH_BYTES // 4)
+    held = sample.select("positive", F.posexplode_outer(lists))
     terms = held.select("positive", F.col("pos").alias("how"), F.explode("col").alias("term"))
     counts = terms.groupBy("term", "how").agg(F.count_if("positive").alias("positives"), F.count("*").alias("texts"))
     positives, texts = F.col("positives"), F.col("texts")

@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrays import bounds_of, distinct, merge_spans, owners_of, ranges
+from ledgerlens.llm.arrays import bounds_of, distinct, opens_run, owners_of
 from ledgerlens.llm.batches import BATCH_BYTES, by_size, per_text, stored, utf8
 from ledgerlens.llm.suffix_search import SuffixIndex
 from ledgerlens.llm.words import PUNCTUATION_AND_SPACE, split_words
@@ -58,15 +58,17 @@ class _Shard:
         low, high = self.matches.window_range.T
         items_of_window = defaultdict(set)
         for suffix in np.flatnonzero(low < high):
-            items_of_window[low[suffix], high[suffix], self.windows[suffix]].add(item_ids[self.item_at[suffix]])
+            items_of_window[low[suffix], high[suffix]].add(item_ids[self.item_at[suffix]])
         items, spans = defaultdict(set), defaultdict(list)
-        for (first, end, _), names in items_of_window.items():
+        for (first, end), names in items_of_window.items():
             for doc in distinct(self.doc_at[self.suffixes[first:end]]).tolist():
                 items[doc] |= names - {None}
 
-        low, high, widths = np.array(list(items_of_window), np.int64).reshape(-1, 3).T
-        starts = self.suffixes[ranges(low, high - low)]
-        for start, end in zip(*merge_spans(starts, starts + np.repeat(widths, high - low)), strict=True):
+        matching = np.flatnonzero(self.matches.reach)
+        matching = matching[np.argsort(self.suffixes[matching])]
+        starts = self.suffixes[matching]
+        ends = np.maximum.accumulate(starts + self.matches.reach[matching])
+        for start, end in zip(starts[opens_run(ends)], ends[opens_run(ends)], strict=True):
             doc = self.doc_at[start]
             spans[doc].append((start - self.doc_starts[doc], end - self.doc_starts[doc]))
         return [(n_words, spans[doc], list(items[doc])) for doc, n_words in enumerate(self.doc_words.tolist())]
@@ -135,7 +137,7 @@ def find_contamination(
     """Add what each document's ``text`` shares with the ``benchmark`` (``item_id``, ``text``).
 
     A window is ``window`` consecutive words of an item, or all words of a shorter item. The new columns
-    are ``n_words``; ``hit_spans``, the half-open word ranges that lie in occurrences of windows;
+    are ``n_words``; ``matches``, the half-open word ranges of the maximal verbatim matches that hold a window;
     ``n_hit``, the words in them; ``item_ids``, those windows' items as sorted strings; and
     ``contaminated``, true if there are hits and they make up at least ``min_share`` of the words.
 
@@ -146,7 +148,7 @@ def find_contamination(
     """
     results = {
         "n_words": F.col("n_words"),
-        "hit_spans": F.sort_array("spans"),
+        "matches": F.sort_array("spans"),
         "n_hit": _covered_words(F.col("spans")),
         "item_ids": F.sort_array(F.array_distinct("items")),
         "contaminated": _is_contaminated(min_share),

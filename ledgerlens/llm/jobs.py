@@ -26,8 +26,9 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat 13-word windows of the benchmark, and of which items."""
+    """How many words of each document repeat 13-word windows of the benchmark, of which items, and where the most."""
     docs = on_all_cores(_texts(spark, data_dir), "doc_id")
+    by_length = F.expr("transform(matches, m -> named_struct('words', m.end - m.start, 'start', m.start))")
     return find_contamination(docs, read_text_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -35,6 +36,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        F.zeroifnull(F.array_max(by_length).words).alias("longest_match"),
+        F.array_max(by_length).start.alias("longest_match_start"),
     )
 
 

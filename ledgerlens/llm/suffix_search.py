@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from ledgerlens.llm.arrays import opens_run
+from ledgerlens.llm.arrays import distinct, opens_run, ranges
 
 
 def sort_suffixes(symbols: np.ndarray) -> np.ndarray:
@@ -40,11 +40,15 @@ class Matches:
 
     `longest` is the length of its longest match and `longest_range` has that match's occurrences.
     `window_range` has the occurrences of its first window, and is empty if there are none.
+
+    `reach` runs over the suffix array instead: how far the shard matches from there on, if that is at least a
+    window, else 0. It can fall short only inside a longer match.
     """
 
     longest: np.ndarray
     longest_range: np.ndarray
     window_range: np.ndarray
+    reach: np.ndarray
 
 
 class SuffixIndex:
@@ -73,17 +77,19 @@ class SuffixIndex:
         """Narrow a range for every suffix of ``patterns``, one symbol at a time, until nothing matches.
 
         A negative symbol matches nothing, and one ends each pattern. ``windows`` gives each suffix the
-        length at which its range is noted, or 0. Past the longest window, a suffix is left off once all
+        length from which its matches count. Past the longest window, a suffix is left off once all
         its occurrences continue those of the suffix before it, whose longer matches contain its own.
         """
         size, longest_window = len(patterns), windows.max(initial=0)
-        found = Matches(np.zeros(size, np.int64), np.zeros((size, 2), np.int64), np.zeros((size, 2), np.int64))
+        found = Matches(*(np.zeros(shape, np.int64) for shape in (size, (size, 2), (size, 2), len(self.suffixes))))
         active = np.flatnonzero(patterns >= 0)
         low, high = np.zeros(len(active), np.int64), np.full(len(active), len(self.suffixes))
         depth = 0
         while len(active):
-            wanted, before = patterns[active + depth], high - low
+            wanted, before, earlier_ranges = patterns[active + depth], high - low, low << 32 | high - low
             low, high = (self._first_not_below(symbol, depth, low, high) for symbol in (wanted, wanted + 1))
+            narrowed = distinct(earlier_ranges[(high - low < before) & (windows[active] <= depth)])
+            found.reach[ranges(narrowed >> 32, narrowed & 0xFFFFFFFF)] = depth
             depth += 1
             goes_on = low < high
             matched = active[goes_on]

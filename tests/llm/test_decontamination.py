@@ -24,7 +24,9 @@ def items(spark, rows):
 
 def digest_columns(found):
     digest = F.sha2(F.array_join("item_ids", ","), 256).alias("digest")
-    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids"), digest, "contaminated")
+    longest = F.expr("array_max(transform(matches, m -> array(m.end - m.start, m.start)))")
+    located = F.zeroifnull(longest[0]), longest[1]
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids"), digest, "contaminated", *located)
 
 
 @settings(max_examples=200, deadline=None, database=None)

@@ -9,6 +9,7 @@ import numpy as np
 from ledgerlens.llm.arrays import bounds_of, opens_run, ranges
 
 _UNFILLED = -1
+# Runs of equal symbols induce one or two suffixes at a time, for which a loop is faster than array calls.
 _FEW = 24
 
 

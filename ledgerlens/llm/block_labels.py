@@ -31,9 +31,9 @@ def marked_article(page: Page) -> list[bool]:
 
 
 class _Layout:
-    """Writes one random page around some of ``texts``. Each text of its article starts with the mark."""
+    """Writes one random page from ``texts``, given as lists of words. Each text of its article starts with the mark."""
 
-    def __init__(self, texts: list[str], random: Random):
+    def __init__(self, texts: list[list[str]], random: Random):
         self.texts, self.random = texts, random
         self.semantic = random.choice([0, 0.5, 1])
         self.announced = random.choice([0, 0, 0, 0.5, 0.9, 1, 1])
@@ -46,7 +46,7 @@ class _Layout:
         return range(self.random.randint(fewest, most))
 
     def words(self, most: int) -> str:
-        words = self.random.choice(self.texts).split()
+        words = self.random.choice(self.texts)
         count = self.random.randint(1 + most // 4, most)
         return escape(" ".join(words[-count:] if self.chance(0.7) else words[:count]))
 
@@ -143,7 +143,7 @@ def labelled_versions(page: Page, layouts: int, seed: int) -> list[tuple[Page, l
     labels, random = marked_article(page), Random(seed)
     versions = [(page, labels)] if any(labels) else []
     prose = labels if versions else [not block.link_chars for block in page.blocks]
-    texts = [block.text for block, is_prose in zip(page.blocks, prose, strict=True) if is_prose]
+    texts = [block.text.split() for block, is_prose in zip(page.blocks, prose, strict=True) if is_prose]
     for _ in range(layouts if texts else 0):
         relaid = Page(_Layout(texts, random).page())
         versions.append((relaid, [block.text.startswith(_ARTICLE_MARK) for block in relaid.blocks]))

@@ -70,8 +70,14 @@ def _bracketed(word: str) -> str:
 
 _DIGIT = "(?i:" + "|".join(DIGIT_NAMES) + ")"
 _DOT = _bracketed(r"(?i:dot)|\.") + r"|[ _-](?i:dot)[ _-](?=[A-Za-z0-9])"
-# A bare "at" is an everyday word, so it counts only in capitals or before a domain that is disguised too.
-_AT = _bracketed("(?i:at)|@") + rf"| @ | AT |[ _-](?i:at)[ _-](?=[A-Za-z0-9.-]{{1,255}}(?:{_DOT}))"
+_BRACKETED_AT, _BARE_AT = _bracketed("(?i:at)|@"), "[ _-](?i:at)[ _-]"
+_ADDRESS = (
+    rf"(?>{_DOT}|[A-Za-z0-9._%+-]){{1,64}}?(?:{_BRACKETED_AT}|{_BARE_AT}| ?@ ?)"
+    rf"[A-Za-z0-9-]{{1,63}}(?:{_DOT}|\.[A-Za-z])"
+)
+# A bare "at" is an everyday word. It counts only in capitals or before a domain that is disguised too, and
+# never where it introduces an address, as in "write to me at ann dot lee at example dot org".
+_AT = rf"{_BRACKETED_AT}|(?: @ | AT |{_BARE_AT}(?=[A-Za-z0-9.-]{{1,255}}(?:{_DOT})))(?!{_ADDRESS})"
 _LETTER = r"A-Za-z\xc0-\u024f"
 
 TRANSDUCERS = (

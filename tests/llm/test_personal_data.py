@@ -69,9 +69,15 @@ def test_everyday_text_is_left_alone(text):
     assert mask(text) == text
 
 
+@pytest.mark.parametrize("address", ["ann dot lee at example dot org", "ann.lee@example.org", "ann at example dot org"])
+@pytest.mark.parametrize("at", ["at", "AT"])
+def test_an_at_before_or_after_an_address_is_no_part_of_it(address, at):
+    assert mask(f"Reach me {at} {address} at noon") == f"Reach me {at} [EMAIL] at noon"
+
+
 def test_long_runs_take_linear_time():
     start = time.process_time()
-    for piece in ("a", "7", "1.", "a@", "+1 ", " at a", "one "):
+    for piece in ("a", "7", "1.", "a@", "+1 ", " at a", " at a_dot_", "one "):
         find_spans(piece * 30_000)
     assert time.process_time() - start < 10
 

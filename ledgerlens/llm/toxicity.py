@@ -38,7 +38,7 @@ class TrainingLimits:
 
     max_positives: int = 4_000
     max_unlabelled: int = 12_000
-    max_terms: int = 1_000
+    max_terms: int = 3_000
     min_evidence: float = 4.0
     penalty: float = 2e-4
     seed: int = 42

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 _WORD = r"[\p{L}\p{N}]"
 _SEPARATOR = r"[^\p{L}\p{N}]"
 _WORD_BREAK = "| "
+_BEYOND_LATIN_AND_CYRILLIC = r"[^\x00-\x{1C3}\x{400}-\x{52F}]"
 
 
-def _ascii_title_case(text: Column | str) -> Column:
+def _initial_capitals(text: Column | str) -> Column:
     """``initcap`` only starts words after a space, and would turn "TWO-TONE" into "Two-tone". So a break
     is put after every other separator and taken out again afterwards. A bar in the text gets its own
     break like any separator, which is why removing the breaks cannot touch the original text.
@@ -23,8 +24,8 @@ def _ascii_title_case(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Give every word an upper-case first character and a lower-case rest; the rest of the text stays.
 
-    ``initcap`` is faster, but right only for ASCII: elsewhere it gives title case, which for some letters
-    is not upper case, and it lowers signs that belong to no word.
+    ``initcap`` is faster, but safe only for plain Latin and Cyrillic text: it gives title case, which for
+    some other letters is not upper case, and it lowers signs that belong to no word.
     """
 
     def recased(run: Column) -> Column:
@@ -32,8 +33,8 @@ def title_case(text: Column | str) -> Column:
         return F.when(run.rlike(_WORD), capitalised).otherwise(run)
 
     runs = F.regexp_extract_all(text, F.lit(f"{_WORD}+|{_SEPARATOR}+"), 0)
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, _ascii_title_case(text)).otherwise(F.array_join(F.transform(runs, recased), ""))
+    is_plain = (F.octet_length(text) == F.length(text)) | ~F.regexp_like(text, F.lit(_BEYOND_LATIN_AND_CYRILLIC))
+    return F.when(is_plain, _initial_capitals(text)).otherwise(F.array_join(F.transform(runs, recased), ""))
 
 
 def has_word(text: Column | str, words: Iterable[str]) -> Column:

@@ -37,6 +37,7 @@ def test_title_case_starts_a_word_after_any_separator(spark):
         "a| b|c |  d": "A| B|C |  D",
         "ÉCRU ЛЕСНОЙ 小mug": "Écru Лесной 小mug",
         "$1 \\n": "$1 \\N",
+        "écru CAFÉS лесной": "Écru Cafés Лесной",
         "ǆem AⒷ": "Ǆem AⒷ",
         "": "",
         None: None,

@@ -3,13 +3,18 @@
 Joining every word or shingle with a table of counts would shuffle a row per occurrence, and send all
 occurrences of a common key to one task. Instead the documents are dealt into blocks of a few megabytes.
 Each block sends its distinct keys with their local counts, as packed arrays, to the buckets that own
-them. A bucket adds them up and answers every block in the order asked. However common a key is, it
-costs one entry per block, and the numbers of blocks and buckets grow with the corpus.
+them. A bucket adds them up and answers every block in the order asked.
+
+The numbers of blocks and buckets grow with the corpus. Among millions of each, a request would hold a
+single key, and the bucket of a common key would hear from every block. So beyond `MAX_FAN_OUT` buckets,
+requests pass through relays, each of which adds up one range of keys for some of the blocks. No task
+then hears from more than about twice that many senders, however large the corpus or common the key.
 """
 
+import itertools
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +23,11 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import bounds_of, opens_run
-from ledgerlens.llm.batches import BATCH_BYTES
+from ledgerlens.llm.batches import BATCH_BYTES, stored
 
 REQUESTS = "block int, bucket int, keys binary, counts binary"
 ANSWERS = "block int, bucket int, totals binary"
+MAX_FAN_OUT = 1 << 15
 
 
 def numbered(hashed: Column, count: int) -> Column:
@@ -80,45 +86,84 @@ def unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray
 
 @dataclass(frozen=True)
 class Tally:
-    """One exchange of counts between blocks and `buckets` buckets.
+    """One exchange of counts between blocks and at least `buckets` buckets, seen at its `hop`-th step.
 
-    The high half of a key picks its bucket. With `key_type` ``uint32`` only the low half is sent, so a
-    total can come out too high, but never too low. Totals stop at the largest value of `count_type`.
+    The high half of a key picks its bucket. With `key_type` ``uint32`` only the low half arrives there, so
+    a total can come out too high, but never too low. Totals stop at the largest value of `count_type`.
+    A relay is a bucket to those that ask it, and a block to those that it asks in turn.
     """
 
     buckets: int
     key_type: type = np.uint64
     count_type: type = np.int64
+    max_fan_out: int = MAX_FAN_OUT
+    hop: int = 1
+
+    @property
+    def hops(self) -> int:
+        """The steps from a block to a bucket; 1 if no relays are needed."""
+        return next(hops for hops in itertools.count(1) if self.max_fan_out**hops >= self.buckets)
+
+    @property
+    def _sent_keys(self) -> type:
+        return self.key_type if self.hop == self.hops else np.uint64
 
     def request(self, block: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
         """The `REQUESTS` of a block that holds the ascending, evenly spread ``keys`` ``counts`` times each."""
-        bucket = ((keys >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int32)
-        firsts = np.flatnonzero(opens_run(bucket))
+        fan_out = math.ceil(self.buckets ** (1 / self.hops))
+        key_range = (keys >> np.uint64(32)) * np.uint64(fan_out**self.hop) >> np.uint64(32)
+        per_range = fan_out ** (self.hops - self.hop)
+        firsts = np.flatnonzero(opens_run(key_range))
         bounds = np.append(firsts, len(keys))
         return pa.table(
             {
                 "block": np.full(len(firsts), block, np.int32),
-                "bucket": bucket[firsts],
-                "keys": pack(keys.astype(self.key_type), bounds),
+                "bucket": key_range[firsts].astype(np.int32) * per_range + block % per_range,
+                "keys": pack(keys.astype(self._sent_keys), bounds),
                 "counts": pack(counts.astype(self.count_type), bounds),
             }
         )
 
     def add_up(self, requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct keys of one bucket's requests, their totals, and which of them each entry asks for."""
-        keys, asked = np.unique(unpack(requests["keys"], self.key_type)[0], return_inverse=True)
+        keys, asked = np.unique(unpack(requests["keys"], self._sent_keys)[0], return_inverse=True)
         totals = np.bincount(asked, unpack(requests["counts"], self.count_type)[0]).astype(np.int64)
         return keys, np.minimum(totals, np.iinfo(self.count_type).max).astype(self.count_type), asked
 
+    def _relayed(self, requests: DataFrame) -> tuple["Tally", DataFrame]:
+        """The next step, and what the relays ask in it."""
+        onward = replace(self, hop=self.hop + 1)
+
+        def ask(relay: pa.Table) -> pa.Table:
+            return onward.request(relay["bucket"][0].as_py(), *self.add_up(relay)[:2])
+
+        return onward, by_number(requests, "bucket").applyInArrow(ask, REQUESTS)
+
+    def summarise(
+        self, requests: DataFrame, function: Callable[[np.ndarray, np.ndarray], pa.Table], schema: str
+    ) -> DataFrame:
+        """Run ``function`` on each bucket's ascending keys and their corpus-wide totals."""
+        if self.hop < self.hops:
+            onward, relayed = self._relayed(requests)
+            return onward.summarise(relayed, function, schema)
+        return by_number(requests, "bucket").applyInArrow(lambda bucket: function(*self.add_up(bucket)[:2]), schema)
+
     def answer(self, requests: DataFrame) -> DataFrame:
         """The `ANSWERS` to the requests of all blocks."""
 
-        def answer_bucket(bucket: pa.Table) -> pa.Table:
-            _, totals, asked = self.add_up(bucket)
+        def reply(bucket: pa.Table, answers: pa.Table | None) -> pa.Table:
+            _, own_totals, asked = self.add_up(bucket)
+            totals = own_totals if answers is None else self.totals(answers)
             bounds = bounds_of(pc.binary_length(bucket["counts"]).to_numpy()) // totals.itemsize
             return bucket.select(["block", "bucket"]).append_column("totals", pack(totals[asked], bounds))
 
-        return by_number(requests, "bucket").applyInArrow(answer_bucket, ANSWERS)
+        if self.hop == self.hops:
+            return by_number(requests, "bucket").applyInArrow(lambda bucket: reply(bucket, None), ANSWERS)
+        # A relay reads its requests twice: to pass them on, and to share out the answers.
+        requests = stored(requests, "relay-requests")
+        onward, relayed = self._relayed(requests)
+        together = by_number(requests, "bucket").cogroup(by_number(onward.answer(relayed), "block"))
+        return together.applyInArrow(reply, ANSWERS)
 
     def totals(self, answers: pa.Table) -> np.ndarray:
         """From one block's answers, the corpus-wide count of each key that it asked for."""

@@ -22,7 +22,7 @@ from ledgerlens.llm import gru
 from ledgerlens.llm.adam import Adam, Weights
 from ledgerlens.llm.arrays import scramble
 from ledgerlens.llm.batches import by_size, stored, utf8
-from ledgerlens.llm.blocks import REQUESTS, Blocks, Tally, by_number, number_of
+from ledgerlens.llm.blocks import REQUESTS, Blocks, Tally, number_of
 from ledgerlens.llm.words import split_words
 
 _ENDINGS = 256
@@ -94,8 +94,7 @@ class _Vocabulary:
 def _vocabulary(requests: DataFrame, tally: Tally, n_units: int) -> _Vocabulary:
     n_common = n_units - _ENDINGS
 
-    def summarise(bucket: pa.Table) -> pa.Table:
-        keys, totals, _ = tally.add_up(bucket)
+    def summarise(keys: np.ndarray, totals: np.ndarray) -> pa.Table:
         endings = (keys % _ENDINGS).astype(np.int64)
         common = np.union1d(np.argsort(-totals, kind="stable")[:n_common], np.flatnonzero(keys == _END_KEY))
         sums = (np.bincount(endings, values, _ENDINGS).astype(np.int64) for values in (totals, totals > 0))
@@ -105,7 +104,7 @@ def _vocabulary(requests: DataFrame, tally: Tally, n_units: int) -> _Vocabulary:
         return pa.concat_tables([by_ending, by_key], promote_options="default")
 
     schema = "ending long, tokens long, words long, key string"
-    summary = stored(by_number(requests, "bucket").applyInArrow(summarise, schema).where("tokens > 0"), "token-totals")
+    summary = stored(tally.summarise(requests, summarise, schema).where("tokens > 0"), "token-totals")
     endings = summary.dropna(subset="ending").groupBy("ending").agg(F.sum("tokens"), F.sum("words")).collect()
     ranked = summary.dropna(subset="key").orderBy(F.col("key") != f"{_END_KEY:016x}", F.desc("tokens"), "key")
     common = {int(_END_KEY): 0} | {int(row.key, 16): row.tokens for row in ranked.take(n_common)}

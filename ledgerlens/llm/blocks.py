@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import bounds_of, opens_run
 from ledgerlens.llm.batches import BATCH_BYTES, stored
+from ledgerlens.llm.copies import each_copy
+from ledgerlens.runtime import broadcast_if_small
 
 REQUESTS = "block int, bucket int, keys binary, counts binary"
 ANSWERS = "block int, bucket int, totals binary"
@@ -50,11 +52,22 @@ class Blocks:
 
     @classmethod
     def deal(cls, rows: DataFrame, block_bytes: int = BATCH_BYTES) -> "Blocks":
-        """Deal rows with ``doc_id`` and binary ``text`` into blocks of about ``block_bytes``."""
-        row_bytes = F.octet_length("text").cast("long") + 32
-        total = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+        """Deal rows with ``doc_id`` and binary ``text`` into blocks of about ``block_bytes``.
+
+        A row that is repeated often enough to fill a block has its copies numbered, and dealt one by one.
+        """
+        hashed = rows.withColumn("block", F.xxhash64("doc_id", "text"))
+        row_bytes, copies = F.octet_length("text").cast("long") + 32, F.count("*").alias("copies")
+        loads = hashed.groupBy("block").agg(F.sum(row_bytes).alias("bytes"), copies)
+        is_heavy = (F.col("copies") > 1) & (F.col("bytes") > block_bytes)
+        total, most_copies = loads.agg(F.zeroifnull(F.sum("bytes")), F.max(F.when(is_heavy, F.col("copies")))).first()
+        if most_copies:
+            heavy = broadcast_if_small(stored(loads.where(is_heavy).select("block"), "repeated-rows"))
+            counted = hashed.join(heavy, "block", "semi").groupBy(hashed.columns).agg(copies)
+            scattered = each_copy(counted, "copies", most_copies).withColumn("block", F.xxhash64("block", "copy"))
+            hashed = hashed.join(heavy, "block", "anti").unionByName(scattered.drop("copy"))
         count = max(math.ceil(total / block_bytes), 2 * rows.sparkSession.sparkContext.defaultParallelism)
-        return cls(rows.withColumn("block", numbered(F.xxhash64("doc_id", "text"), count)), count)
+        return cls(hashed.withColumn("block", numbered(F.col("block"), count)), count)
 
     def apply(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run ``function`` on the rows of each block, which come in the same order every time."""

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import stored
+from ledgerlens.llm.copies import each_copy
 from ledgerlens.llm.words import WORD_PATTERN
 from ledgerlens.operators.ranking import running_totals
 from ledgerlens.runtime import broadcast_if_small
@@ -72,13 +73,16 @@ def _text_hash() -> Column:
     return F.xxhash64("text")
 
 
-def _queue(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per distinct document and pass, with its ``position`` in the order and whether it is ``served``."""
+def _sized(docs: DataFrame) -> DataFrame:
+    """One row per distinct document, with its ``size``, its number of ``rows`` and the ``words`` of them all."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     measured = docs.select("source", "doc_id", _text_hash().alias("text_hash"), size.alias("size"))
     counted = measured.groupBy(*measured.columns).agg(F.count("*").alias("rows"))
-    sized = stored(counted.withColumn("words", F.col("size") * F.col("rows")), "mix-sizes")
+    return stored(counted.withColumn("words", F.col("size") * F.col("rows")), "mix-sizes")
+
 
+def _queue(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """One row per distinct document and pass, with its ``position`` in the order and whether it is ``served``."""
     targets = source_targets(sized.groupBy("source").agg(F.sum("words").alias("source_size")), recipe)
     targets = broadcast_if_small(targets.withColumnRenamed("source", "target_source"))
     passes = sized.join(targets, F.col("source").eqNullSafe(F.col("target_source"))).withColumn(
@@ -113,8 +117,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     rows give no rows.
     """
     taken = F.sum(F.when(F.col("served"), F.col("size")).otherwise(0)).alias("taken")
-    documents = _queue(docs, recipe).groupBy(*_DOCUMENT, "size", "source_size", "target", "rows").agg(taken)
-    each_row = documents.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    sized = _sized(docs)
+    documents = _queue(sized, recipe).groupBy(*_DOCUMENT, "size", "source_size", "target", "rows").agg(taken)
+    each_row = each_copy(documents, "rows", sized.agg(F.zeroifnull(F.max("rows"))).first()[0])
     return each_row.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -123,7 +128,7 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
     Input columns with those two names are replaced; all others pass through.
     """
-    served = _queue(docs, recipe).where("served").groupBy(F.struct(*_DOCUMENT).alias("document"))
+    served = _queue(_sized(docs), recipe).where("served").groupBy(F.struct(*_DOCUMENT).alias("document"))
     turns = served.agg(F.collect_list(F.struct("mix_pass", F.col("position").alias("mix_position"))).alias("turns"))
     rows = docs.drop("mix_pass", "mix_position").alias("docs")
     document = F.struct("source", "doc_id", _text_hash().alias("text_hash"))

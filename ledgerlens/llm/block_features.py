@@ -1,65 +1,19 @@
 """Describing each block of a page by its tag path, its hashed words and a few measures."""
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from ledgerlens.llm.arrays import owners_of
-from ledgerlens.llm.html_blocks import BLOCK_TAGS, Element, Page
+from ledgerlens.llm.html_blocks import Page
+from ledgerlens.llm.tag_paths import PART_OF_TAG, PATH_BITS, tag_paths
 from ledgerlens.llm.words import PUNCTUATION_AND_SPACE, split_words
 
-# The parts of a page, each with the tags and the words of class names, ids and ARIA roles that announce it.
-PART_TAGS = {
-    "main": ("article", "main"), "menu": ("nav", "menu"), "header": ("header",), "footer": ("footer",),
-    "sidebar": ("aside",), "notice": ("dialog",), "form": ("form",),
-}
-PART_WORDS = {
-    "main": ("article", "main", "content", "post", "entry", "story", "prose"),
-    "menu": ("nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "topbar", "toolbar"),
-    "header": ("header", "masthead", "banner", "logo"),
-    "footer": ("footer", "foot", "contentinfo", "copyright", "legal", "colophon"),
-    "sidebar": ("sidebar", "side", "aside", "complementary", "widget", "related", "recommended", "trending"),
-    "notice": ("cookie", "cookies", "consent", "gdpr", "notice", "alert", "popup", "modal", "dialog", "disclaimer"),
-    "advert": ("ad", "ads", "advert", "adverts", "advertisement", "promo", "sponsor", "sponsored"),
-    "form": ("form", "newsletter", "subscribe", "signup", "login", "search", "share", "social"),
-    "comments": ("comment", "comments", "reply", "replies", "responses", "discussion"),
-}
-
-PATH_BITS = {name: 1 << bit for bit, name in enumerate([*(f"<{tag}>" for tag in sorted(BLOCK_TAGS)), *PART_WORDS])}
 WORD_BUCKETS = 32
 N_MEASURES = 17
 N_FEATURES = len(PATH_BITS) + N_MEASURES + WORD_BUCKETS
 
-_PART_OF_TAG = {tag: part for part, tags in PART_TAGS.items() for tag in tags}
-_PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# What follows these words describes an element's neighbours or topic, as in "has-sidebar" and "tag-social".
-_QUALIFIERS = frozenset({"has", "with", "without", "no", "and", "tag", "category"})
-
-
-def _own_bits(element: Element) -> int:
-    bits = PATH_BITS.get(f"<{element.tag}>", 0) | PATH_BITS.get(_PART_OF_TAG.get(element.tag), 0)
-    for name in element.names.split() if element.tag not in ("html", "body") else ():
-        for word in map(str.lower, _NAME_WORD.findall(name)):
-            if word in _QUALIFIERS:
-                break
-            bits |= PATH_BITS.get(_PART_OF_WORD.get(word), 0)
-    return bits
-
-
-def tag_paths(page: Page) -> list[int]:
-    """For each block, the `PATH_BITS` of all elements around it.
-
-    Whatever holds a ``main`` element only wraps the page, and so does a form that holds an article.
-    """
-    inherited = {"main": 0, "article": ~(PATH_BITS["form"] | PATH_BITS["<form>"])}
-    paths = [0]
-    for element in page.elements[1:]:
-        paths.append(_own_bits(element) | paths[element.parent] & inherited.get(element.tag, -1))
-    return [paths[block.element] for block in page.blocks]
-
 
 def _homes(page: Page) -> list[tuple[int, int, int]]:
     """For each block, the nearest container that holds other blocks too, its depth, and the wrappers in between."""
@@ -69,7 +23,7 @@ def _homes(page: Page) -> list[tuple[int, int, int]]:
     homes = [(0, 0, 0)]
     for index, element in enumerate(page.elements[1:], 1):
         home, depth, wrappers = homes[element.parent]
-        is_container = element.tag in ("div", "section", "td", "body") or element.tag in _PART_OF_TAG
+        is_container = element.tag in ("div", "section", "td", "body") or element.tag in PART_OF_TAG
         is_home = is_container and held[index] > 1
         homes.append((index, depth + 1, 0) if is_home else (home, depth, wrappers + is_container))
     return [homes[block.element] for block in page.blocks]

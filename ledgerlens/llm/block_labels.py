@@ -8,10 +8,9 @@ fully semantic markup to bare ``div`` elements, where the labels are known by co
 from html import escape
 from random import Random
 
-from ledgerlens.llm.block_features import PART_TAGS, PART_WORDS, PATH_BITS, tag_paths
 from ledgerlens.llm.html_blocks import Page
+from ledgerlens.llm.tag_paths import FURNITURE, PART_TAGS, PART_WORDS, PATH_BITS, tag_paths
 
-_FURNITURE = sum(PATH_BITS[part] for part in PART_WORDS if part not in ("main", "header"))
 _ARTICLE_MARK = "\x02"
 _PARAGRAPH_STYLES = (("<div>", "</div>"), ("<div><p>", "</div>"), ("<section><p>", "</section>"), ("", "<br><br>"))
 
@@ -24,7 +23,7 @@ def marked_article(page: Page) -> list[bool]:
     labels = [False]
     for block, path in zip(page.blocks[::-1], tag_paths(page)[::-1], strict=True):
         in_main, in_header, is_title, is_item = (path & PATH_BITS[name] for name in ("main", "header", "<h1>", "<li>"))
-        is_furniture = path & _FURNITURE or is_item and block.link_chars == len(block.text)
+        is_furniture = path & FURNITURE or is_item and block.link_chars == len(block.text)
         belongs = (is_title or not in_header) if in_main else is_title and not in_header and labels[-1]
         labels.append(bool(belongs and not is_furniture))
     return labels[:0:-1]
@@ -37,6 +36,7 @@ class _Layout:
         self.texts, self.random = texts, random
         self.semantic = random.choice([0, 0.5, 1])
         self.announced = random.choice([0, 0, 0, 0.5, 0.9, 1, 1])
+        self.flat = 0 if self.announced else random.choice([0, 0.5, 1])
         self.bare = random.choice(["<div>{}</div>"] * 4 + ["<section>{}</section>", "<table><tr><td>{}</table>"])
 
     def chance(self, probability: float) -> bool:
@@ -52,8 +52,8 @@ class _Layout:
 
     def part(self, part: str, content: str, announce: bool = False) -> str:
         if not announce and not self.chance(self.announced):
-            is_flat = part in ("main", "menu", "footer") and not self.announced and self.semantic > 0
-            return f"{content}<hr>" if is_flat and self.chance(0.5) else self.bare.format(content)
+            is_flat = part in ("main", "menu", "footer") and self.chance(self.flat)
+            return f"{content}<hr>" if is_flat else self.bare.format(content)
         if part in PART_TAGS and self.chance(self.semantic):
             tag = self.random.choice(PART_TAGS[part])
             return f"<{tag}>{content}</{tag}>"
@@ -81,7 +81,7 @@ class _Layout:
         elif part == "header":
             name = f"<h1>{self.words(3)}</h1>" if self.chance(0.3) else self.text(6)
             content = name + self.links() * self.chance(0.5)
-        elif part == "footer" and self.chance(0.5):
+        elif part == "footer" and self.chance(max(0.5, self.flat)):
             content = f"<p>&copy; {self.words(15)} {self.links() * self.chance(0.4)}</p>"
         elif part == "comments":
             signed = self.chance(0.6)
@@ -131,7 +131,7 @@ class _Layout:
             return "".join(self.furniture(part) for part in self.random.sample(parts, len(parts)) if self.chance(0.5))
 
         middle = several("advert", "sidebar") * self.chance(0.5) + self.article()
-        middle += several("comments", "sidebar", "advert", "form")
+        middle += several("comments", "sidebar", "advert", "form") * self.chance(1 - 0.8 * self.flat)
         if self.chance(0.4):
             middle = self.part("main", middle) if self.announced == 1 else f"<div>{middle}</div>"
         page = several("header", "menu", "menu", "notice") + middle + several("footer", "footer", "notice")

@@ -1,9 +1,12 @@
 """Blocks, the labeller's gradients, and extraction from layouts it never saw. All pages are made up."""
 
+from itertools import compress
+
 import numpy as np
 import pytest
 
 from ledgerlens.llm import lstm
+from ledgerlens.llm.block_labels import marked_article
 from ledgerlens.llm.html_blocks import Page
 from ledgerlens.llm.main_text import extract_main_text, fit_block_labeller, main_texts
 from tests.comparing import assert_rows
@@ -24,7 +27,18 @@ UNSEEN_LAYOUTS = {
     "bare": f"""<div>{MENU}</div><div><div>{{}}</div><div><h3>More</h3>{MENU}</div></div>
         <div>&copy; {prose(7, 6)}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{{}}<td>{MENU}</table>",
+    "flat": f"{MENU}{{}}<p>&copy; {prose(8, 6)}</p>",
+}
+MISLEADING_LAYOUTS = {
+    "page-wide form": f"<form>{MENU}<div id=content>{{}}</div><div class=footer>{prose(9, 9)}</div></form>",
+    "unclosed header": f"<div class=header>{MENU}<div class=content>{{}}</div><footer>{prose(10, 9)}</footer>",
+    "named wrapper": f"<div class=sidebar-right><article>{{}}</article><div class=sidebar>{prose(11, 40)}</div></div>",
+    "teasers": "<div class=post>{}</div>" + f"<article><h3><a href=/>Next</a></h3><p>{prose(12, 40)}.</article>" * 3,
+    "nameless comments": f"<main><article>{{}}</article><div><h3>Said</h3><p>{prose(13, 50)}.</div></main>",
+    "site title": "<header><div class=content><h1>Daily</h1><p>All the news</div></header><article>{}</article>",
+    "titled dialog": f"<dialog><div class=content><h1>Join</h1><p>{prose(14, 9)}.</div></dialog><main>{{}}</main>",
 }
+UNSEEN_LAYOUTS |= MISLEADING_LAYOUTS
 
 
 def article(seed: int, paragraphs: int) -> tuple[str, str]:
@@ -70,6 +84,13 @@ def test_backpropagation_gives_the_slope_of_the_loss_and_context_flows_both_ways
     assert np.flatnonzero(changed).tolist() == [3, 4, 5, 6, 7, 8]
 
 
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS)
+def test_misleading_markup_teaches_no_wrong_labels(layout):
+    html, text = article(1, 5)
+    page = Page(MISLEADING_LAYOUTS[layout].format(html))
+    assert " ".join(block.text for block in compress(page.blocks, marked_article(page))) == text
+
+
 @pytest.mark.parametrize("layout", UNSEEN_LAYOUTS)
 def test_articles_are_found_in_layouts_that_were_not_learnt_from(labeller, layout):
     articles = [article(1000 + n, 3 + n % 12) for n in range(40)]

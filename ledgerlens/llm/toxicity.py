@@ -2,8 +2,8 @@
 
 Moderation yields confirmed positives, but hardly ever a fair sample of negatives. So no document is taken
 as clean here: `positive_unlabelled.fit` corrects for the toxic share of the unlabelled text instead.
-The features are words and their stems. Spark picks those that are most over-represented among the
-positives, the weights are fitted to a bounded sample, and scoring needs no shuffle.
+The features are words and their stems. Spark picks all that are over-represented among the positives,
+the weights are fitted to a bounded sample with one text per group of copies, and scoring needs no shuffle.
 """
 
 from dataclasses import dataclass, replace
@@ -18,10 +18,10 @@ from ledgerlens.llm import positive_unlabelled
 from ledgerlens.llm.adam import sigmoid
 from ledgerlens.llm.arrays import owners_of
 from ledgerlens.llm.batches import BATCH_BYTES, per_text, stored
+from ledgerlens.llm.copy_groups import copy_groups, sample_groups
 from ledgerlens.llm.positive_unlabelled import SparseRows
-from ledgerlens.llm.tables import sample_texts
 from ledgerlens.llm.words import PUNCTUATION_AND_SPACE, Words, split_words
-from ledgerlens.operators.splits import sample_rows
+from ledgerlens.runtime import broadcast_if_small
 
 STEM_BYTES = (5, 7)
 PASSAGE_WORDS = 300
@@ -30,7 +30,7 @@ THRESHOLD = 0.5
 
 @dataclass(frozen=True)
 class TrainingLimits:
-    """The bounds on what a classifier is fitted to: distinct texts of each kind, and terms.
+    """The bounds on what a classifier is fitted to: texts of each kind, one per group of copies.
 
     A term needs a log-likelihood ratio of `min_evidence` for being commoner among the positives. Its
     weight is penalised by `penalty` at that level, and less the more evidence it has.
@@ -38,7 +38,6 @@ class TrainingLimits:
 
     max_positives: int = 4_000
     max_unlabelled: int = 12_000
-    max_terms: int = 3_000
     min_evidence: float = 4.0
     penalty: float = 2e-4
     seed: int = 42
@@ -114,7 +113,7 @@ class ToxicityModel:
 
 
 def _telling_terms(sample: DataFrame, positive_share: float, limits: TrainingLimits) -> pa.Table:
-    """The ``term`` and ``evidence`` of the terms that positives most surely hold, and repeat, more often."""
+    """The ``term`` and ``evidence`` of all terms that positives surely hold, and repeat, more often."""
     lists = per_text(_terms_held, "text", "array<array<long>>", BATCH_BYTES // 4)
     held = sample.select("positive", F.posexplode_outer(lists))
     terms = held.select("positive", F.col("pos").alias("how"), F.explode("col").alias("term"))
@@ -130,22 +129,14 @@ def _telling_terms(sample: DataFrame, positive_share: float, limits: TrainingLim
         .groupBy("term")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= limits.min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(limits.max_terms)
         .toArrow()
+        .sort_by("term")
     )
 
 
-def fit_toxicity(
-    positives: DataFrame, unlabelled: DataFrame, prior: float, limits: TrainingLimits = TrainingLimits()
+def _fit_to_samples(
+    of_positives: DataFrame, of_unlabelled: DataFrame, prior: float, limits: TrainingLimits
 ) -> ToxicityModel:
-    """Fit a model to the ``text`` of confirmed ``positives`` and of ``unlabelled`` rows, of which ``prior`` are toxic.
-
-    The prior lies strictly between 0 and 1. Copies of a text count once. Without rows of either kind,
-    or a term that tells them apart, there is nothing to learn, and the model scores every text 0.
-    """
-    of_positives = sample_texts(positives, "text", limits.max_positives, limits.seed)
-    of_unlabelled = sample_texts(unlabelled, "text", limits.max_unlabelled, limits.seed + 1)
     both = of_positives.withColumn("positive", F.lit(True)).union(of_unlabelled.withColumn("positive", F.lit(False)))
     sample = stored(both, "toxicity-sample")
     n_positives, n_texts = sample.agg(F.count_if("positive"), F.count("*")).first()
@@ -168,19 +159,36 @@ def fit_toxicity(
     return ToxicityModel(terms, weights.round(4), bias)
 
 
+def fit_toxicity(
+    positives: DataFrame, unlabelled: DataFrame, prior: float, limits: TrainingLimits = TrainingLimits()
+) -> ToxicityModel:
+    """Fit a model to the ``text`` of confirmed ``positives`` and of ``unlabelled`` rows, of which ``prior`` are toxic.
+
+    Exact and near copies of a text count once, and should in the prior too, which lies strictly between 0
+    and 1. Without rows of either kind, or a term that tells them apart, there is nothing to learn, and the
+    model scores every text 0.
+    """
+    of_positives = sample_groups(positives, copy_groups(positives), limits.max_positives, limits.seed)
+    of_unlabelled = sample_groups(unlabelled, copy_groups(unlabelled), limits.max_unlabelled, limits.seed + 1)
+    return _fit_to_samples(of_positives, of_unlabelled, prior, limits)
+
+
 def fit_to_labels(docs: DataFrame, labels: DataFrame, limits: TrainingLimits = TrainingLimits()) -> ToxicityModel:
     """Fit a model with all ``docs`` as unlabelled text, and those whose label ``toxic`` is 1 as positives.
 
-    The other labels only serve to estimate the prior. Null labels and ids are ignored, and a document with
-    several labels is a positive if any of them says so.
+    The other labels only serve to estimate the prior. Null labels, and ids that are null or not in ``docs``,
+    are ignored, and a document with several labels is a positive if any of them says so. A group of exact or
+    near copies gives at most one text to each sample, and adds the mean of its labels to the prior once.
     """
     is_toxic = F.bool_or(F.col("toxic") == 1).alias("toxic")
     verdicts = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(is_toxic)
-    toxic, judged = verdicts.agg(F.count_if("toxic"), F.count("*")).first()
-    texts = docs.select("doc_id", "text")
-    confirmed = sample_rows(verdicts.where("toxic").select("doc_id"), ["doc_id"], limits.max_positives, limits.seed)
-    positives = texts.join(F.broadcast(confirmed), "doc_id", "semi")
-    return fit_toxicity(positives, texts, (toxic + 0.5) / (judged + 1), limits)
+    members = copy_groups(docs, "doc_id")
+    labelled = stored(members.join(broadcast_if_small(verdicts), "doc_id"), "toxicity-labels")
+    shares = labelled.groupBy("group").agg(F.avg(F.col("toxic").cast("int")).cast("decimal(10,9)").alias("share"))
+    toxic, judged = shares.agg(F.zeroifnull(F.sum("share")).cast("double"), F.count("*")).first()
+    of_positives = sample_groups(docs, labelled.where("toxic"), limits.max_positives, limits.seed)
+    of_unlabelled = sample_groups(docs, members, limits.max_unlabelled, limits.seed + 1)
+    return _fit_to_samples(of_positives, of_unlabelled, (toxic + 0.5) / (judged + 1), limits)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from ledgerlens.llm.adam import sigmoid
 from ledgerlens.llm.positive_unlabelled import risk_slopes
 from ledgerlens.llm.tables import sample_texts
-from ledgerlens.llm.toxicity import drop_toxic, fit_to_labels, score_toxicity
+from ledgerlens.llm.toxicity import TrainingLimits, drop_toxic, fit_to_labels, score_toxicity
 from tests.comparing import assert_rows, rows_of
 from tests.llm.gradients import assert_gradients
 from tests.llm.made_up import documents, odd_documents, prose, with_clashes
@@ -57,6 +57,27 @@ def test_odd_rows_are_scored_whole_and_clean_ones_stay_unchanged(spark, model):
     assert_rows(drop_toxic(docs, model), rows_of(docs.where("NOT doc_id <=> 1")))
 
 
+@pytest.mark.parametrize("limits", [TrainingLimits(), TrainingLimits(61, 901)], ids=["roomy", "one place per group"])
+def test_near_copies_of_a_long_toxic_text_count_once(spark, limits):
+    words = f"{prose('copied', 3500, vocabulary=50_000)} {prose('common', 200, vocabulary=300)} grunk blarg".split()
+    copies = [(2000 + n, " ".join([*words[:n], f"edit{n}", *words[n + 1 :]])) for n in range(450)]
+    docs = documents(spark, [(n, text_of(n)) for n in range(900)] + copies)
+    labels = [(n, int(n % 5 == 0)) for n in range(300)] + [(doc_id, 1) for doc_id, _ in copies]
+    model = fit_to_labels(docs, frame(spark, labels, LABELS), limits)
+    scored = score_toxicity(documents(spark, [(n, text_of(n)) for n in range(700, 1100)]), model)
+    assert_rows(scored.select("doc_id", "predicted"), [(n, int(n % 5 == 0)) for n in range(700, 1100)])
+
+
+def test_every_term_with_enough_evidence_is_kept(spark):
+    # Each of 4,000 words stands in five of the 100 positives, in another order in each.
+    held = [[f"x{word}" for word in range(n % 20, 4000, 20)] for n in range(100)]
+    toxic = [(n, " ".join(random.Random(n).sample(words, len(words)))) for n, words in enumerate(held)]
+    docs = documents(spark, toxic + [(n, prose(n, 50)) for n in range(100, 2000)])
+    model = fit_to_labels(docs, frame(spark, [(n, int(n < 100)) for n in range(2000)], LABELS))
+    assert len(model.terms) == 4000
+    assert_rows(drop_toxic(docs, model).select("doc_id"), [(n,) for n in range(100, 2000)])
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]], ids=["no positives", "no telling terms"])
 def test_with_nothing_to_learn_nothing_is_rejected(spark, labels):
     docs = documents(spark, [(1, "a"), (2, "b"), (3, None)])

@@ -4,6 +4,7 @@ Sequences lie end to end in the rows of one matrix. The input and forget gates a
 the cells within ±1, so the network behaves on very long sequences as it did on the short ones it learnt from.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -95,10 +96,24 @@ class Labelling:
         return gradients | {"dense": self.features.T @ of_sums, "dense_bias": of_sums.sum(0)}
 
 
-def train(weights: Weights, examples: Sequence[tuple[np.ndarray, np.ndarray]], updates: int, seed: int) -> None:
-    """Fit ``weights`` in place to random batches of ``examples``, each the features and labels of a sequence."""
+def train(
+    weights: Weights, examples: Sequence[tuple[np.ndarray, np.ndarray]], window: int, updates: int, seed: int
+) -> None:
+    """Fit ``weights`` in place to random batches of ``examples``, each the features and labels of a sequence.
+
+    A sequence is cut evenly into windows of at most ``window`` elements, and gives any one of them each time
+    it is drawn. So a very long one neither slows an update nor crowds out the others.
+    """
     random, optimiser = np.random.default_rng(seed), Adam(weights)
+
+    def window_of(index: int) -> tuple[np.ndarray, np.ndarray]:
+        features, labels = examples[index]
+        count = math.ceil(len(labels) / window)
+        drawn = random.integers(count)
+        rows = slice(len(labels) * drawn // count, len(labels) * (drawn + 1) // count)
+        return features[rows], labels[rows]
+
     for update in range(updates):
-        features, labels = zip(*(examples[index] for index in random.integers(len(examples), size=24)), strict=True)
+        features, labels = zip(*map(window_of, random.integers(len(examples), size=24)), strict=True)
         labelling = Labelling(weights, np.vstack(features), [len(sequence) for sequence in labels])
         optimiser.step(labelling.gradients(np.concatenate(labels)), 0.02 * min(1, 2 - 2 * update / updates))

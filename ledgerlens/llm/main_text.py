@@ -31,17 +31,13 @@ def fit_block_labeller(
 ) -> Weights:
     """Train the labeller on at most ``max_pages`` distinct pages, each also set in ``layouts`` random layouts.
 
-    Versions of more than ``max_blocks`` blocks are not learnt from, which bounds what is gathered. If no
-    sampled page has any text, the labeller keeps every block.
+    A version of more than ``max_blocks`` blocks is described whole, and learnt from in consecutive windows of
+    at most that many. If no sampled page has any text, the labeller keeps every block.
     """
 
     def examples_of(html: bytes) -> list[bytes]:
         versions = labelled_versions(_parse(html), layouts, zlib.crc32(html, seed))
-        return [
-            np.column_stack([block_features([page]), labels]).tobytes()
-            for page, labels in versions
-            if len(labels) <= max_blocks
-        ]
+        return [np.column_stack([block_features([page]), labels]).tobytes() for page, labels in versions]
 
     examples = per_text(lambda batch: list(map(examples_of, batch)), "html", "array<binary>")
     rows = sample_texts(pages, "html", max_pages, seed).select(F.explode(examples).alias("example")).toArrow()
@@ -49,7 +45,7 @@ def fit_block_labeller(
     weights = lstm.initial_weights(N_FEATURES, width=32, hidden=16, seed=seed)
     if not tables:
         return {name: np.zeros_like(values) for name, values in weights.items()}
-    lstm.train(weights, [(table[:, :-1], table[:, -1]) for table in tables], updates, seed)
+    lstm.train(weights, [(table[:, :-1], table[:, -1]) for table in tables], max_blocks, updates, seed)
     return weights
 
 

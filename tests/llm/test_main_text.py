@@ -107,6 +107,15 @@ def test_odd_rows_and_a_very_long_article(spark, labeller):
     assert_rows(found.select("page_id", "url", "text", "n_chars"), expected)
 
 
+def test_pages_of_many_blocks_are_learnt_from_in_their_own_markup(spark):
+    comments = "".join(f"<p>{prose(n, 20)}." for n in range(120))
+    layout = f"<nav>{MENU * 50}</nav><article>{{}}</article><section id=comments>{comments}</section>"
+    rows = [(n, None, layout.format(article(n, 1 + n % 9)[0])) for n in range(20)]
+    labeller = fit_block_labeller(frame(spark, rows, PAGES), layouts=0, updates=100)
+    html, text = article(1000, 6)
+    assert main_texts([layout.format(html).encode()], labeller) == [text]
+
+
 def test_tables_with_nothing_to_learn_from(spark):
     assert_rows(extract_main_text(frame(spark, [], PAGES)), [])
     assert_rows(extract_main_text(frame(spark, [(1, None, None)], PAGES)), [(1, None, None, "", 0)])

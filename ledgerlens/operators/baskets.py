@@ -1,51 +1,133 @@
 """Products that are ordered together, and the offers that follow from them."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import ratio
 from ledgerlens.operators.cleaning import goods_sold
-from ledgerlens.operators.ranking import top_list
-from ledgerlens.runtime import broadcast_if_small, materialize
+from ledgerlens.operators.ranking import running_totals, top_list
+from ledgerlens.runtime import broadcast_if_small, materialize, tasks_for
 
 CHUNK_CODES = 200
+PAIRS_AT_ONCE = 6_000_000
 
 _PARTNER = "partner_stockcode"
+# How many packed pairs, and how many offers, take about the memory of one invoice line.
+_PAIRS_PER_ROW = 50
+_OFFERS_PER_ROW = 3
 
 
-def _shared_orders(items: DataFrame, k: int, chunk_codes: int) -> DataFrame:
-    """The exact ``shared_orders`` of all pairs that can be among a stock code's first ``k``.
+def _numbered_codes(lines: DataFrame) -> DataFrame:
+    """Each stock code with its ``code``, a number that sorts like the text and is far cheaper to pair."""
+    distinct = materialize(lines.select("stockcode").dropna().distinct().withColumn("code", F.lit(1)))
+    numbered = running_totals(distinct, [], ["stockcode"], ["code"])
+    return materialize(numbered.select("stockcode", F.col("running_code").cast("int").alias("code")))
 
-    Orders are packed into chunks. Each code meets the chunks of its orders, and the pairs are counted
-    inside the task that forms them. A code does not meet its largest order if that takes several chunks:
-    its partners from other orders are looked up in it instead. Those it has only there all tie on one
-    order, so the order's first ``k + 1`` codes stand for them. One huge order thus costs linear work.
-    """
-    sizes = items.groupBy("invoice").agg(F.ceil(F.count("*") / chunk_codes).alias("chunks"))
+
+def _packed_orders(lines: DataFrame, numbered: DataFrame, chunk_codes: int) -> DataFrame:
+    """The distinct ``codes`` of each order, in one row per chunk. An order ``is_large`` if it takes several."""
+    sizes = lines.groupBy("invoice").agg(F.ceil(F.count("*") / chunk_codes).alias("chunks"))
     large = broadcast_if_small(materialize(sizes.where(F.col("chunks") > 1)))
-    in_large = materialize(items.join(large, "invoice"))
-    homes = materialize(in_large.groupBy("stockcode").agg(F.max(F.struct("chunks", "invoice")).invoice.alias("home")))
-    residents = in_large.select(F.col("invoice").alias("home"), F.col("stockcode").alias(_PARTNER))
-
-    sized = items.join(large, "invoice", "left").fillna({"chunks": 1})
-    own_chunk = F.pmod(F.xxhash64("stockcode"), "chunks").alias("chunk")
-    chunks = sized.groupBy("invoice", own_chunk).agg(F.collect_list("stockcode").alias("codes"))
-    visitors = (
-        sized.join(broadcast_if_small(homes), "stockcode", "left")
-        .where(~F.col("invoice").eqNullSafe(F.col("home")))
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    )
-    met = visitors.join(chunks, ["invoice", "chunk"]).select(
-        "stockcode", "home", F.explode("codes").alias(_PARTNER), F.lit(1).alias("orders")
+    sized = lines.join(broadcast_if_small(numbered), "stockcode", "left").join(large, "invoice", "left")
+    chunk = F.pmod(F.xxhash64("code"), "chunks").alias("chunk")
+    packed = sized.groupBy("invoice", chunk).agg(F.collect_set("code").alias("codes"))
+    return materialize(packed.select("invoice", F.isnotnull("chunk").alias("is_large"), "codes"))
+
+
+def _pair_counts(meetings: DataFrame, pairs_at_once: int = PAIRS_AT_ONCE) -> DataFrame:
+    """Pair the ``visitors`` of each row with its ``codes``, and count about ``pairs_at_once`` pairs at a time.
+
+    Each such count gives one row per visiting ``code``, with its ``partners`` and their ``orders``.
+    """
+
+    def paired(rows: pa.RecordBatch) -> np.ndarray:
+        visitors = rows["visitors"]
+        met = rows["codes"].take(np.repeat(np.arange(len(rows)), visitors.value_lengths()))
+        firsts = visitors.flatten().to_numpy().astype(np.int64) << 32
+        return np.repeat(firsts, met.value_lengths()) | met.flatten().to_numpy()
+
+    def counted(pairs: np.ndarray) -> pa.RecordBatch:
+        pairs, orders = np.unique(pairs, return_counts=True)
+        codes = (pairs >> 32).astype(np.int32)
+        bounds = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1], True])
+        lists = (pa.ListArray.from_arrays(bounds, values.astype(np.int32)) for values in (pairs, orders))
+        return pa.record_batch([codes[bounds[:-1]], *lists], ["code", "partners", "orders"])
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, room = [], pairs_at_once
+        for rows in batches:
+            while len(rows):
+                ends = np.cumsum(np.multiply(rows["visitors"].value_lengths(), rows["codes"].value_lengths()))
+                taken = int(np.searchsorted(ends, room)) + 1
+                held.append(paired(rows[:taken]))
+                rows, room = rows[taken:], room - len(held[-1])
+                if room <= 0:
+                    pairs, held, room = np.concatenate(held), [], pairs_at_once
+                    yield counted(pairs)
+        if room < pairs_at_once:
+            yield counted(np.concatenate(held))
+
+    return meetings.mapInArrow(count_pairs, "code int, partners array<int>, orders array<int>")
+
+
+def _leading_partners(counts: DataFrame, k: int) -> DataFrame:
+    """Add up `_pair_counts` into ``elsewhere``, for the partners that one more order could put in the first ``k``."""
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partners, orders = np.empty(0, np.int32), np.empty(0, np.int64)
+        for rows in batches:
+            code = rows["code"][0]
+            partners, places = np.unique(np.append(partners, rows["partners"].flatten()), return_inverse=True)
+            orders = np.bincount(places, np.append(orders, rows["orders"].flatten())).astype(np.int64)
+        others = partners != code.as_py()
+        kept = others & (orders + 1 >= min(np.sort(orders[others])[-k:], default=0))
+        yield pa.record_batch(
+            {"code": pa.repeat(code, int(kept.sum())), "partner": partners[kept], "elsewhere": orders[kept]}
+        )
+
+    return counts.groupBy("code").applyInArrow(leaders, "code int, partner int, elsewhere long")
+
+
+def _shared_orders(chunks: DataFrame, k: int) -> DataFrame:
+    """The exact ``shared_orders`` of all pairs that can be among a code's first ``k``.
+
+    Each code meets the chunks of its orders, and the pairs are counted inside the task that forms them.
+    A code does not meet its largest order if that takes several chunks: its partners from other orders
+    are looked up in it instead. Those it has only there all tie on one order, so the order's first
+    ``k + 1`` codes stand for them. One huge order thus costs linear work.
+    """
+    large = materialize(chunks.where("is_large"))
+    sizes = large.groupBy("invoice").agg(F.sum(F.size("codes")).alias("size"))
+    in_large = large.join(sizes, "invoice").select("invoice", "size", F.explode("codes").alias("code"))
+    homes = materialize(in_large.groupBy("code").agg(F.max(F.struct("size", "invoice")).invoice.alias("home")))
+    homes = broadcast_if_small(homes)
+    residents = large.select(F.col("invoice").alias("home"), F.explode("codes").alias("partner"))
+
+    away = (
+        large.select("invoice", F.array_min("codes").alias("chunk"), F.explode("codes").alias("code"))
+        .join(homes, "code")
+        .where(F.col("invoice") != F.col("home"))
+        .groupBy("invoice", "chunk")
+        .agg(F.collect_list("code").alias("visitors"))
     )
-    stand_ins = homes.join(top_list(residents, [_PARTNER], k + 1, by=["home"]).drop("list_position"), "home")
+    # Sized by the pairs that may come out, which the few bytes that go in do not show.
+    pair_count = chunks.agg(F.sum(F.size("codes").cast("long") * F.size("codes"))).first()[0] or 0
+    pair_count += away.join(sizes, "invoice").agg(F.sum(F.size("visitors") * F.col("size"))).first()[0] or 0
+    tasks = tasks_for(chunks.sparkSession, pair_count // _PAIRS_PER_ROW)
+    within_small = chunks.where(~F.col("is_large")).select("invoice", F.col("codes").alias("visitors"), "codes")
+    across_chunks = away.join(large, "invoice").select(within_small.columns)
+    meetings = within_small.union(across_chunks).repartition(tasks, *within_small.columns).drop("invoice")
+    stand_ins = homes.join(top_list(residents, ["partner"], k + 1, by=["home"]), "home")
+    counts = _pair_counts(meetings).union(stand_ins.select("code", F.array("partner"), F.array(F.lit(0))))
     return (
-        met.unionByName(stand_ins, allowMissingColumns=True)
-        .where(F.col("stockcode") != F.col(_PARTNER))
-        .groupBy("stockcode", "home", _PARTNER)
-        .agg(F.count("orders").alias("elsewhere"))
-        .join(broadcast_if_small(residents.withColumn("at_home", F.lit(1))), ["home", _PARTNER], "left")
-        .select("stockcode", _PARTNER, (F.col("elsewhere") + F.zeroifnull("at_home")).alias("shared_orders"))
+        _leading_partners(counts.repartition(tasks, "code"), k)
+        .join(homes, "code", "left")
+        .join(broadcast_if_small(residents.withColumn("at_home", F.lit(1))), ["home", "partner"], "left")
+        .select("code", "partner", (F.col("elsewhere") + F.zeroifnull("at_home")).alias("shared_orders"))
     )
 
 
@@ -55,16 +137,21 @@ def bought_together(ledger: DataFrame, k: int = 10, chunk_codes: int = CHUNK_COD
     ``confidence`` is the share of the code's orders that hold the partner, and ``lift`` is that share over
     the partner's share of all orders.
     """
-    items = materialize(goods_sold(ledger).select("invoice", "stockcode").distinct())
-    orders = broadcast_if_small(materialize(items.groupBy("stockcode").agg(F.count("*").alias("orders"))))
-    all_orders = items.agg(F.count_distinct("invoice")).scalar()
-    listed = top_list(_shared_orders(items, k, chunk_codes), [F.desc("shared_orders"), _PARTNER], k, by=["stockcode"])
+    lines = goods_sold(ledger).select("invoice", "stockcode")
+    numbered = _numbered_codes(lines)
+    chunks = _packed_orders(lines, numbered, chunk_codes)
+    holding = chunks.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count("*").alias("orders"))
+    orders = broadcast_if_small(materialize(numbered.join(holding, "code")))
+    all_orders = chunks.agg(F.count_distinct("invoice")).scalar()
+    shared = _shared_orders(chunks.dropna(subset="invoice"), k)
+    listed = top_list(shared, [F.desc("shared_orders"), "partner"], k, by=["code"])
     confidence = ratio(F.col("shared_orders"), F.col("orders"))
     lift = confidence / ratio(F.col("partner_orders"), all_orders)
+    shown = "stockcode", "list_position", _PARTNER, "shared_orders"
     return (
-        listed.join(orders, "stockcode")
-        .join(orders.toDF(_PARTNER, "partner_orders"), _PARTNER)
-        .select(*listed.columns, confidence.alias("confidence"), lift.alias("lift"))
+        listed.join(orders, "code")
+        .join(orders.toDF("partner", _PARTNER, "partner_orders"), "partner")
+        .select(*shown, confidence.alias("confidence"), lift.alias("lift"))
     )
 
 

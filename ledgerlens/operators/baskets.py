@@ -163,11 +163,19 @@ def recommendations(customers: DataFrame, ledger: DataFrame, partners: DataFrame
     """
     wanted = broadcast_if_small(customers.select("customer_id"))
     bought = goods_sold(ledger).join(wanted, "customer_id", "semi").select("customer_id", "stockcode").distinct()
+    bought = materialize(bought)
+    offer = F.struct(F.col(_PARTNER).alias("stockcode"), "shared_orders", F.lit(False).alias("is_bought"))
+    offers = broadcast_if_small(materialize(partners.groupBy("stockcode").agg(F.collect_list(offer).alias("offers"))))
+    own = F.array(F.struct("stockcode", F.lit(0).cast("long").alias("shared_orders"), F.lit(True).alias("is_bought")))
+    # A customer has at most one row per product, so their offers can be formed, summed and ranked in one task.
     candidates = (
-        bought.join(partners, "stockcode")
-        .groupBy("customer_id", F.col(_PARTNER).alias("stockcode"))
-        .agg(F.sum("shared_orders").alias("affinity"))
-        .join(bought, ["customer_id", "stockcode"], "anti")
+        bought.repartition(tasks_for(ledger.sparkSession, bought.count() * k // _OFFERS_PER_ROW), "customer_id")
+        .join(offers, "stockcode", "left")
+        .select("customer_id", F.inline(F.coalesce(F.concat("offers", own), own)))
+        .groupBy("customer_id", "stockcode")
+        .agg(F.sum("shared_orders").alias("affinity"), F.bool_or("is_bought").alias("is_bought"))
+        .where(~F.col("is_bought"))
+        .drop("is_bought")
     )
     best = top_list(candidates, [F.desc("affinity"), "stockcode"], k, by=["customer_id"])
     return customers.join(best, "customer_id", "left").fillna({"list_position": 1})

@@ -29,3 +29,12 @@ def test_a_large_order_lifts_a_partner_that_is_one_behind(spark):
     ledger = sales_of(spark, [(invoice, "x", code) for invoice, codes in orders.items() for code in [*codes, None]])
     partners = baskets.bought_together(ledger, k=1, chunk_codes=3)
     assert_rows(partners.where("stockcode = 'a'"), [("a", 1, "y", 2, 2 / 5, 4 / 5)])
+
+
+def test_offers_are_summed_and_ranked_after_one_shuffle_of_the_purchases(spark):
+    ledger = sales_of(spark, [("I1", "x", "a"), ("I1", "x", "b"), ("I2", "x", "d")])
+    listed = [("a", "b", 5), ("a", "c", 2), ("b", "c", 1), ("b", "d", 9)]
+    partners = frame(spark, listed, "stockcode string, partner_stockcode string, shared_orders long")
+    offers = baskets.recommendations(frame(spark, ["x"], "customer_id string"), ledger, partners)
+    assert not re.search(r"hashpartitioning\([^)]*stockcode", plan_of(offers))
+    assert_rows(offers, [("x", 1, "c", 3)])

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgerlens.errors import DataQualityError
 from ledgerlens.functions.flags import decode_flag, flag_rules
 from ledgerlens.functions.numbers import line_value, money, ratio, sum_money
-from ledgerlens.operators.cleaning import DEFAULTS, clean, fill_defaults, standardize, valid_transactions
+from ledgerlens.operators.cleaning import DEFAULTS, LINE_ORDER, clean, fill_defaults, standardize, valid_transactions
 from ledgerlens.operators.ranking import top_list, value_ranks
-from ledgerlens.runtime import broadcast_if_small, materialize
+from ledgerlens.runtime import broadcast_if_small, count_copies, materialize
 from ledgerlens.schemas import FLAG_COLUMNS, LINE_COLUMNS, UNKNOWN_DESCRIPTION
 
 HIGH_PRICE = 1000
@@ -51,7 +51,7 @@ def filling_report(raw_lines: DataFrame) -> DataFrame:
 
 def duplicate_report(raw_lines: DataFrame) -> DataFrame:
     """The standardized lines that occur more than once, with their number of ``copies``."""
-    counted = standardize(raw_lines).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    counted = count_copies(raw_lines.select(*LINE_COLUMNS), LINE_ORDER, standardize)
     return counted.where(F.col("copies") > 1)
 
 

@@ -48,3 +48,10 @@ def test_no_task_cleans_many_more_lines_than_the_limit(spark):
     clean = cleaning.clean(lines_of(spark, 3000))
     assert clean.count() == 3000
     assert largest_task(clean) < 2 * LIMIT
+
+
+def test_a_frequent_line_is_counted_exactly_and_apart_from_the_ranges(spark):
+    report = quality.duplicate_report(lines_of(spark, 4000, "if(id < 2000, id div 2, 0)"))
+    assert_rows(report.groupBy("copies").count(), [(2, 999), (2002, 1)])
+    assert "Union" in plan_of(report)
+    assert largest_task(report) < LIMIT

@@ -68,7 +68,7 @@ def line_sequence(lines: DataFrame, shown: Sequence[str] = TIE_BREAKERS[:2]) ->
     kept = [CUSTOMER, TIME, *shown]
     # The hash lets a cut fall between interchangeable lines, without their text going through the shuffle.
     narrow = lines.select(*kept, F.hash(*TIE_BREAKERS).alias("_rest"))
-    ranges = sorted_ranges(narrow, narrow.columns).drop("_rest")
+    ranges = sorted_ranges(narrow, narrow.columns, lines.count()).drop("_rest")
     in_range = Window.partitionBy(CUSTOMER, RANGE).orderBy(TIME, *shown)
     in_visit = Window.partitionBy(CUSTOMER, RANGE, TIME).orderBy("line_seq")
     informed = one_range_per_task(ranges, ranges).join(_handovers(ranges), [CUSTOMER, RANGE], "left")

@@ -55,3 +55,9 @@ def test_a_frequent_line_is_counted_exactly_and_apart_from_the_ranges(spark):
     assert_rows(report.groupBy("copies").count(), [(2, 999), (2002, 1)])
     assert "Union" in plan_of(report)
     assert largest_task(report) < LIMIT
+
+
+def test_no_task_labels_many_more_lines_than_the_limit(spark):
+    labels = timeline.next_purchase_labels(lines_of(spark, 3000))
+    assert_rows(labels.groupBy("days_to_next").count(), [(None, 1), (0, 2700), (1, 299)])
+    assert largest_task(labels) < 2 * LIMIT

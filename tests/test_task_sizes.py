@@ -61,3 +61,10 @@ def test_no_task_labels_many_more_lines_than_the_limit(spark):
     labels = timeline.next_purchase_labels(lines_of(spark, 3000))
     assert_rows(labels.groupBy("days_to_next").count(), [(None, 1), (0, 2700), (1, 299)])
     assert largest_task(labels) < 2 * LIMIT
+
+
+def test_clean_lines_reach_few_files_per_month_without_a_second_shuffle(spark, warehouse, no_rebalancing):
+    assert ingest.store_clean_table(lines_of(spark, 3000), warehouse).count() == 3000
+    files = list(Path(clean_table(warehouse).path).rglob("*.parquet"))
+    assert len({file.parent for file in files}) == 10
+    assert len(files) < 10 + max(3000 // LIMIT, spark.sparkContext.defaultParallelism)

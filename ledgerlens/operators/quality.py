@@ -10,7 +10,7 @@ from ledgerlens.functions.flags import decode_flag, flag_rules
 from ledgerlens.functions.numbers import line_value, money, ratio, sum_money
 from ledgerlens.operators.cleaning import DEFAULTS, LINE_ORDER, clean, fill_defaults, standardize, valid_transactions
 from ledgerlens.operators.ranking import top_list, value_ranks
-from ledgerlens.runtime import broadcast_if_small, count_copies, materialize
+from ledgerlens.runtime import broadcast_if_small, count_copies, materialize, tasks_for
 from ledgerlens.schemas import FLAG_COLUMNS, LINE_COLUMNS, UNKNOWN_DESCRIPTION
 
 HIGH_PRICE = 1000
@@ -110,7 +110,8 @@ def require_unique(rows: DataFrame, columns: Sequence[str]) -> None:
     """
     hashed = rows.withColumn("_hash", F.xxhash64(*columns))
     repeated = F.col("count") > 1
-    suspects = hashed.groupBy("_hash").count().where(repeated)
+    hashes = hashed.select("_hash").repartition(tasks_for(rows.sparkSession, rows.count()), "_hash")
+    suspects = hashes.groupBy("_hash").count().where(repeated)
     if suspects.isEmpty():
         return
     if not hashed.join(suspects, "_hash", "left_semi").groupBy(*columns).count().where(repeated).isEmpty():

@@ -68,3 +68,10 @@ def test_clean_lines_reach_few_files_per_month_without_a_second_shuffle(spark, w
     files = list(Path(clean_table(warehouse).path).rglob("*.parquet"))
     assert len({file.parent for file in files}) == 10
     assert len(files) < 10 + max(3000 // LIMIT, spark.sparkContext.defaultParallelism)
+
+
+def test_the_check_for_repeats_groups_its_hashes_in_bounded_tasks(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(type(spark.range(0)), "isEmpty", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or True)
+    quality.require_unique(spark.range(3000), ["id"])
+    assert tasks[0] >= 3000 // LIMIT

@@ -75,3 +75,10 @@ def test_the_check_for_repeats_groups_its_hashes_in_bounded_tasks(spark, monkeyp
     monkeypatch.setattr(type(spark.range(0)), "isEmpty", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or True)
     quality.require_unique(spark.range(3000), ["id"])
     assert tasks[0] >= 3000 // LIMIT
+
+
+def test_new_lines_are_compared_and_written_in_the_same_ranges(spark, warehouse, no_rebalancing):
+    table, lines = clean_table(warehouse), lines_of(spark, 900)
+    for batch in (lines.where(F.col("invoice") < "5"), lines, lines):
+        add_new_lines(table, cleaning.clean(batch))
+    assert_rows(table.read(), rows_of(cleaning.clean(lines)))

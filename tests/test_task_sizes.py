@@ -82,3 +82,7 @@ def test_new_lines_are_compared_and_written_in_the_same_ranges(spark, warehouse,
     for batch in (lines.where(F.col("invoice") < "5"), lines, lines):
         add_new_lines(table, cleaning.clean(batch))
     assert_rows(table.read(), rows_of(cleaning.clean(lines)))
+
+
+def test_merging_starts_its_table_without_a_second_shuffle(spark, odd_data, no_rebalancing):
+    assert_matches_definition(ingest.merge_deliveries(spark, odd_data), "merge_deliveries", odd_data)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, quality, timeline
 from ledgerlens.plans import ingest
-from ledgerlens.runtime import ROWS_PER_TASK, setting
+from ledgerlens.runtime import ROWS_PER_TASK, materialize, setting
 from ledgerlens.sources.clean_table import add_new_lines, clean_table
 from tests.comparing import assert_matches_definition, assert_rows, plan_of, rows_of
 
@@ -28,7 +28,7 @@ def no_rebalancing(spark, monkeypatch):
 def lines_of(spark, count: int, number: str = "id"):
     """Made-up raw lines, ten to an invoice and a day. Those with the same ``number`` differ only in letter case."""
     numbered = spark.range(count, numPartitions=2).selectExpr("id", f"int({number}) AS n")
-    return numbered.selectExpr(
+    lines = numbered.selectExpr(
         "string(n div 10) AS invoice",
         "string(nullif(n % 10, 0)) AS stockcode",
         "if(id % 2 = 0, 'RED MUG', 'red mug') AS description",
@@ -38,6 +38,8 @@ def lines_of(spark, count: int, number: str = "id"):
         "'busy' AS customer_id",
         "string(NULL) AS country",
     )
+    # Stored like real lines, or Spark would fold the constant columns out of the grouping and shuffle anew.
+    return materialize(lines)
 
 
 def largest_task(rows) -> int:

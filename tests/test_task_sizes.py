@@ -88,3 +88,31 @@ def test_new_lines_are_compared_and_written_in_the_same_ranges(spark, warehouse,
 
 def test_merging_starts_its_table_without_a_second_shuffle(spark, odd_data, no_rebalancing):
     assert_matches_definition(ingest.merge_deliveries(spark, odd_data), "merge_deliveries", odd_data)
+
+
+@pytest.fixture
+def many_lines(spark, tmp_path):
+    """A data folder with lines for three tasks per core, in a session that may split even such small files."""
+    lines = lines_of(spark, 3 * LIMIT * spark.sparkContext.defaultParallelism)
+    lines.write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    with setting(spark, "spark.sql.files.openCostInBytes", 1):
+        yield str(tmp_path)
+
+
+def scan_tasks_per_core(monkeypatch, operator: str) -> list[float]:
+    """A list that gets, for each call of the cleaning operator, the tasks per core that read its lines."""
+    seen, original = [], getattr(cleaning, operator)
+
+    def noted(lines):
+        seen.append(lines.select("*").rdd.getNumPartitions() / lines.sparkSession.sparkContext.defaultParallelism)
+        return original(lines)
+
+    monkeypatch.setattr(cleaning, operator, noted)
+    return seen
+
+
+def test_the_export_reads_more_lines_in_more_tasks(spark, many_lines, monkeypatch):
+    tasks = scan_tasks_per_core(monkeypatch, "clean")
+    assert ingest.export_clean_csv(spark, many_lines).count() == 3 * LIMIT * spark.sparkContext.defaultParallelism
+    assert min(tasks) >= 3
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, quality, timeline
-from ledgerlens.plans import ingest
+from ledgerlens.plans import dashboards, ingest
 from ledgerlens.runtime import ROWS_PER_TASK, materialize, setting
 from ledgerlens.sources.clean_table import add_new_lines, clean_table
 from tests.comparing import assert_matches_definition, assert_rows, plan_of, rows_of
@@ -116,3 +116,10 @@ def test_the_export_reads_more_lines_in_more_tasks(spark, many_lines, monkeypatc
     assert ingest.export_clean_csv(spark, many_lines).count() == 3 * LIMIT * spark.sparkContext.defaultParallelism
     assert min(tasks) >= 3
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_the_sales_reports_read_raw_and_clean_lines_in_more_tasks(spark, many_lines, monkeypatch):
+    raw, clean = scan_tasks_per_core(monkeypatch, "clean"), scan_tasks_per_core(monkeypatch, "complete_lines")
+    dashboards.sales_analysis_reports(spark, many_lines)
+    assert min(raw) >= 3
+    assert min(clean) >= 3

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, quality, timeline
-from ledgerlens.plans import dashboards, ingest
+from ledgerlens.plans import dashboards, ingest, runs
 from ledgerlens.runtime import ROWS_PER_TASK, materialize, setting
-from ledgerlens.sources.clean_table import add_new_lines, clean_table
+from ledgerlens.sources.clean_table import CLEAN_TABLE, add_new_lines, clean_table
 from tests.comparing import assert_matches_definition, assert_rows, plan_of, rows_of
 
 LIMIT = 200
@@ -103,9 +103,9 @@ def scan_tasks_per_core(monkeypatch, operator: str) -> list[float]:
     """A list that gets, for each call of the cleaning operator, the tasks per core that read its lines."""
     seen, original = [], getattr(cleaning, operator)
 
-    def noted(lines):
+    def noted(lines, *settings):
         seen.append(lines.select("*").rdd.getNumPartitions() / lines.sparkSession.sparkContext.defaultParallelism)
-        return original(lines)
+        return original(lines, *settings)
 
     monkeypatch.setattr(cleaning, operator, noted)
     return seen
@@ -123,3 +123,11 @@ def test_the_sales_reports_read_raw_and_clean_lines_in_more_tasks(spark, many_li
     dashboards.sales_analysis_reports(spark, many_lines)
     assert min(raw) >= 3
     assert min(clean) >= 3
+
+
+def test_the_earlier_and_the_later_ledger_come_from_one_cleaning(spark, odd_data, warehouse, monkeypatch):
+    cleanings = scan_tasks_per_core(monkeypatch, "clean")
+    runs.later_ledger_scoring(spark, odd_data, warehouse.root)
+    assert len(cleanings) == 1
+    earlier = warehouse.read(CLEAN_TABLE).where("is_earlier").drop("is_earlier")
+    assert_matches_definition(earlier, "clean_transactions", odd_data)

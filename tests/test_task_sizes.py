@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, quality, timeline
-from ledgerlens.plans import dashboards, ingest, runs
+from ledgerlens.operators import cleaning, quality, sales, timeline
+from ledgerlens.plans import dashboards, ingest, runs, training
 from ledgerlens.runtime import ROWS_PER_TASK, materialize, setting
 from ledgerlens.sources.clean_table import CLEAN_TABLE, add_new_lines, clean_table
+from ledgerlens.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_definition, assert_rows, plan_of, rows_of
 
 LIMIT = 200
@@ -131,3 +132,14 @@ def test_the_earlier_and_the_later_ledger_come_from_one_cleaning(spark, odd_data
     assert len(cleanings) == 1
     earlier = warehouse.read(CLEAN_TABLE).where("is_earlier").drop("is_earlier")
     assert_matches_definition(earlier, "clean_transactions", odd_data)
+
+
+def test_the_full_run_sums_its_invoices_once_and_not_again_when_finished(spark, odd_data, warehouse, monkeypatch):
+    summed, invoice_parts = [], sales.invoice_parts
+    monkeypatch.setattr(sales, "invoice_parts", lambda ledger: summed.append(ledger) or invoice_parts(ledger))
+    monkeypatch.setattr(Warehouse, "store_all", lambda *_: None)
+    for fit in ("release_model", "train_and_store_forest"):
+        monkeypatch.setattr(training, fit, lambda *_: None)
+    for _ in range(2):
+        runs.full_analysis_run(spark, odd_data, warehouse.root)
+    assert len(summed) == 1

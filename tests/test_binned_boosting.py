@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from ledgerlens.models import boosting, training, trees
+from ledgerlens.models import boosting, recipes, training, trees
 from ledgerlens.runtime import setting
 from tests.comparing import assert_rows, rows_of
 
@@ -45,3 +45,10 @@ def test_binned_boosting_of_one_class_grows_only_roots(spark, monkeypatch):
     model = train_binned(spark, monkeypatch, rows, trees=3)
     assert model.stages[-1].totalNumNodes == 3
     assert_rows(training.score(model, rows), expected)
+
+
+@pytest.mark.parametrize("recipe", [recipes.BOOSTED, recipes.TUNED, recipes.LEAN], ids=lambda recipe: recipe.name)
+def test_no_recipe_bounds_the_rows_it_learns_from(spark, monkeypatch, recipe):
+    monkeypatch.setattr(training, "_fit", lambda estimator, rows, features, label, max_rows: max_rows)
+    rows = spark.range(1).withColumns({name: F.lit(0) for name in (*recipe.features, "churn_label")})
+    assert recipe.train(rows) is None

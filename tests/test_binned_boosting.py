@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from ledgerlens.models import boosting, recipes, training, trees
@@ -52,3 +53,10 @@ def test_no_recipe_bounds_the_rows_it_learns_from(spark, monkeypatch, recipe):
     monkeypatch.setattr(training, "_fit", lambda estimator, rows, features, label, max_rows: max_rows)
     rows = spark.range(1).withColumns({name: F.lit(0) for name in (*recipe.features, "churn_label")})
     assert recipe.train(rows) is None
+
+
+def test_binned_boosting_builds_no_vectors_and_still_refuses_a_missing_feature(spark, monkeypatch):
+    monkeypatch.setattr(VectorAssembler, "transform", lambda *_: pytest.fail("The features were packed."))
+    rows = examples(spark, 100).withColumn("many", F.nullif("id", F.lit(7)))
+    with pytest.raises(Exception, match="Features must be finite"):
+        train_binned(spark, monkeypatch, rows, trees=1)

@@ -60,3 +60,11 @@ def test_binned_boosting_builds_no_vectors_and_still_refuses_a_missing_feature(s
     rows = examples(spark, 100).withColumn("many", F.nullif("id", F.lit(7)))
     with pytest.raises(Exception, match="Features must be finite"):
         train_binned(spark, monkeypatch, rows, trees=1)
+
+
+def test_a_long_model_scores_equal_features_once_and_returns_every_row(spark, monkeypatch):
+    rows, scored, score = examples(spark, 200).drop("id"), [], training.score
+    model = training.train_boosted(rows, FEATURES, "y", trees=2)
+    monkeypatch.setattr(training, "score", lambda model, some: scored.append(some.count()) or score(model, some))
+    assert_rows(recipes.LEAN.score(model, rows), rows_of(score(model, rows)), tolerance=0)
+    assert scored == [150]

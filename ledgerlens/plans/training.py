@@ -146,9 +146,12 @@ def weighted_boosted_churn(
     warehouse = Warehouse.for_job(spark, output_dir, "weighted_boosted_churn")
     trained = train_and_store(recipe, _split_feature_table(spark, data_dir, warehouse), warehouse)
     held_out = splits.held_out_rows(trained.scored)
-    warehouse.report("class_weight", splits.balancing_weight(splits.training_rows(trained.scored), LABEL))
-    warehouse.report("class_metrics", evaluation.class_metrics(held_out, thresholds.AT_RISK_THRESHOLD))
-    warehouse.report("first_feasible_threshold", thresholds.threshold_first_feasible(trained.curve))
+    reports = {
+        "class_weight": splits.balancing_weight(splits.training_rows(trained.scored), LABEL),
+        "class_metrics": evaluation.class_metrics(held_out, thresholds.AT_RISK_THRESHOLD),
+        "first_feasible_threshold": thresholds.threshold_first_feasible(trained.curve),
+    }
+    concurrently(spark, [partial(warehouse.report, name, figures) for name, figures in reports.items()])
     return trained.scored
 
 

@@ -68,3 +68,9 @@ def test_a_long_model_scores_equal_features_once_and_returns_every_row(spark, mo
     monkeypatch.setattr(training, "score", lambda model, some: scored.append(some.count()) or score(model, some))
     assert_rows(recipes.LEAN.score(model, rows), rows_of(score(model, rows)), tolerance=0)
     assert scored == [150]
+
+
+def test_binned_boosting_follows_the_class_weight(spark, monkeypatch):
+    rows, settings = examples(spark, 900), {"trees": 2, "depth": 3, "balanced": True}
+    expected = rows_of(training.score(training.train_boosted(rows, FEATURES, "y", **settings), rows))
+    assert_rows(recipes.WEIGHTED.score(train_binned(spark, monkeypatch, rows, **settings), rows), expected)
